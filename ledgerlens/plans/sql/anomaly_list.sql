@@ -37,14 +37,14 @@ latest AS (
 ),
 scored_clean AS (
   SELECT ticker, year,
-    CASE WHEN isfinite(current_assets) THEN current_assets END AS ca,
-    CASE WHEN isfinite(current_liabilities) THEN current_liabilities END AS cl,
-    CASE WHEN isfinite(total_assets) THEN total_assets END AS ta,
-    CASE WHEN isfinite(retained_earnings) THEN retained_earnings END AS re,
-    CASE WHEN isfinite(ebit) THEN ebit END AS eb,
-    CASE WHEN isfinite(market_cap) THEN market_cap END AS mc,
-    CASE WHEN isfinite(total_liabilities) THEN total_liabilities END AS tl,
-    CASE WHEN isfinite(total_revenue) THEN total_revenue END AS tr
+    CASE WHEN isfinite(current_assets) AND lower(CAST(current_assets AS VARCHAR)) <> 'nan' THEN current_assets END AS ca,
+    CASE WHEN isfinite(current_liabilities) AND lower(CAST(current_liabilities AS VARCHAR)) <> 'nan' THEN current_liabilities END AS cl,
+    CASE WHEN isfinite(total_assets) AND lower(CAST(total_assets AS VARCHAR)) <> 'nan' THEN total_assets END AS ta,
+    CASE WHEN isfinite(retained_earnings) AND lower(CAST(retained_earnings AS VARCHAR)) <> 'nan' THEN retained_earnings END AS re,
+    CASE WHEN isfinite(ebit) AND lower(CAST(ebit AS VARCHAR)) <> 'nan' THEN ebit END AS eb,
+    CASE WHEN isfinite(market_cap) AND lower(CAST(market_cap AS VARCHAR)) <> 'nan' THEN market_cap END AS mc,
+    CASE WHEN isfinite(total_liabilities) AND lower(CAST(total_liabilities AS VARCHAR)) <> 'nan' THEN total_liabilities END AS tl,
+    CASE WHEN isfinite(total_revenue) AND lower(CAST(total_revenue AS VARCHAR)) <> 'nan' THEN total_revenue END AS tr
   FROM latest
 ),
 scored_factors AS (

@@ -37,16 +37,16 @@ latest AS (
 ),
 filled AS (
   SELECT ticker, year, report_date,
-    CASE WHEN total_revenue IS NULL OR isnan(total_revenue) THEN 0.0 ELSE total_revenue END AS total_revenue,
-    CASE WHEN net_income IS NULL OR isnan(net_income) THEN 0.0 ELSE net_income END AS net_income,
-    CASE WHEN current_assets IS NULL OR isnan(current_assets) THEN 0.0 ELSE current_assets END AS current_assets,
-    CASE WHEN current_liabilities IS NULL OR isnan(current_liabilities) THEN 0.0 ELSE current_liabilities END AS current_liabilities,
-    CASE WHEN total_assets IS NULL OR isnan(total_assets) THEN 0.0 ELSE total_assets END AS total_assets,
-    CASE WHEN total_liabilities IS NULL OR isnan(total_liabilities) THEN 0.0 ELSE total_liabilities END AS total_liabilities,
-    CASE WHEN stockholders_equity IS NULL OR isnan(stockholders_equity) THEN 0.0 ELSE stockholders_equity END AS stockholders_equity,
-    CASE WHEN interest_expense IS NULL OR isnan(interest_expense) THEN 0.0 ELSE interest_expense END AS interest_expense,
-    CASE WHEN ebit IS NULL OR isnan(ebit) THEN 0.0 ELSE ebit END AS ebit,
-    CASE WHEN close_price IS NULL OR isnan(close_price) THEN 0.0 ELSE close_price END AS close_price
+    CASE WHEN total_revenue IS NULL OR lower(CAST(total_revenue AS VARCHAR)) = 'nan' THEN 0.0 ELSE total_revenue END AS total_revenue,
+    CASE WHEN net_income IS NULL OR lower(CAST(net_income AS VARCHAR)) = 'nan' THEN 0.0 ELSE net_income END AS net_income,
+    CASE WHEN current_assets IS NULL OR lower(CAST(current_assets AS VARCHAR)) = 'nan' THEN 0.0 ELSE current_assets END AS current_assets,
+    CASE WHEN current_liabilities IS NULL OR lower(CAST(current_liabilities AS VARCHAR)) = 'nan' THEN 0.0 ELSE current_liabilities END AS current_liabilities,
+    CASE WHEN total_assets IS NULL OR lower(CAST(total_assets AS VARCHAR)) = 'nan' THEN 0.0 ELSE total_assets END AS total_assets,
+    CASE WHEN total_liabilities IS NULL OR lower(CAST(total_liabilities AS VARCHAR)) = 'nan' THEN 0.0 ELSE total_liabilities END AS total_liabilities,
+    CASE WHEN stockholders_equity IS NULL OR lower(CAST(stockholders_equity AS VARCHAR)) = 'nan' THEN 0.0 ELSE stockholders_equity END AS stockholders_equity,
+    CASE WHEN interest_expense IS NULL OR lower(CAST(interest_expense AS VARCHAR)) = 'nan' THEN 0.0 ELSE interest_expense END AS interest_expense,
+    CASE WHEN ebit IS NULL OR lower(CAST(ebit AS VARCHAR)) = 'nan' THEN 0.0 ELSE ebit END AS ebit,
+    CASE WHEN close_price IS NULL OR lower(CAST(close_price AS VARCHAR)) = 'nan' THEN 0.0 ELSE close_price END AS close_price
   FROM latest
 ),
 ratios AS (
@@ -71,7 +71,7 @@ labelled2 AS (
 ),
 classified AS (
   SELECT *, CASE WHEN next_year IS NULL THEN 'no_next_report'
-                 WHEN ticker IS NULL OR year IS NULL OR report_date IS NULL OR total_revenue IS NULL OR net_income IS NULL OR current_assets IS NULL OR current_liabilities IS NULL OR total_assets IS NULL OR total_liabilities IS NULL OR stockholders_equity IS NULL OR interest_expense IS NULL OR ebit IS NULL OR close_price IS NULL OR current_ratio IS NULL OR net_profit_margin IS NULL OR roe IS NULL OR roa IS NULL OR debt_to_equity IS NULL OR debt_to_assets IS NULL OR next_year_price IS NULL OR yearly_return IS NULL OR label IS NULL OR isnan(total_revenue) OR isnan(net_income) OR isnan(current_assets) OR isnan(current_liabilities) OR isnan(total_assets) OR isnan(total_liabilities) OR isnan(stockholders_equity) OR isnan(interest_expense) OR isnan(ebit) OR isnan(close_price) OR isnan(current_ratio) OR isnan(net_profit_margin) OR isnan(roe) OR isnan(roa) OR isnan(debt_to_equity) OR isnan(debt_to_assets) OR isnan(next_year_price) OR isnan(yearly_return) OR isnan(label) THEN 'undefined_value' END AS reason
+                 WHEN ticker IS NULL OR year IS NULL OR report_date IS NULL OR total_revenue IS NULL OR net_income IS NULL OR current_assets IS NULL OR current_liabilities IS NULL OR total_assets IS NULL OR total_liabilities IS NULL OR stockholders_equity IS NULL OR interest_expense IS NULL OR ebit IS NULL OR close_price IS NULL OR current_ratio IS NULL OR net_profit_margin IS NULL OR roe IS NULL OR roa IS NULL OR debt_to_equity IS NULL OR debt_to_assets IS NULL OR next_year_price IS NULL OR yearly_return IS NULL OR label IS NULL OR coalesce(lower(CAST(total_revenue AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(net_income AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(current_assets AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(current_liabilities AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(total_assets AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(total_liabilities AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(stockholders_equity AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(interest_expense AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(ebit AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(close_price AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(current_ratio AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(net_profit_margin AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(roe AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(roa AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(debt_to_equity AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(debt_to_assets AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(next_year_price AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(yearly_return AS VARCHAR)) = 'nan', false) OR coalesce(lower(CAST(label AS VARCHAR)) = 'nan', false) THEN 'undefined_value' END AS reason
   FROM labelled2
 ),
 training AS (
