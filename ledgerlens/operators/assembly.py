@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.prices import daily_close, resolve_close_price, yearly_mean_price
-from ledgerlens.operators.statements import joined_statements, period_summary
+from ledgerlens.operators.statements import (
+    companies_with_both_statements,
+    joined_statements,
+    period_summary,
+)
 from ledgerlens.schema import REPORT_FIELDS
 
 
@@ -18,7 +22,7 @@ def assemble_reports(lines: DataFrame, prints: DataFrame) -> DataFrame:
     of input rows.
     """
     closes = daily_close(prints)
-    periods = joined_statements(period_summary(lines))
+    periods = joined_statements(period_summary(lines), companies_with_both_statements(lines))
     priced = resolve_close_price(periods, closes, yearly_mean_price(closes))
     return priced.select(*REPORT_FIELDS)
 

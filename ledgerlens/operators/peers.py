@@ -8,7 +8,7 @@ over a whole peer group of rows:
   depends on row order or partitioning;
 * top-k boards filter on ``rank()``, which Spark plans as a map-side ``WindowGroupLimit`` that
   keeps only k rows (plus ties) per group and partition before the shuffle;
-* full ranks are computed over the distinct (group, score) pairs, not over rows, and joined back.
+* full ranks are a distributed prefix sum over the distinct (group, score) pairs, joined back.
 
 Small results (statistics, rank tables) are broadcast only after their row count is checked.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import round_half_up_ratio
 from ledgerlens.operators.scoring import health_zone_expr
 from ledgerlens.schema import LEADERBOARD_FIELDS
+from ledgerlens.workspace import ensure_checkpoint_dir
 
 # Largest table broadcast to every task without a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
@@ -124,16 +125,36 @@ def peer_ranks(
     """Adds ``Rank`` = 1 + the number of rows of the same group with a strictly better score.
 
     Equal scores share a rank and leave a gap; NULL scores are worse than any score and share
-    the rank after the last scored row. The running count runs over distinct (group, score)
-    pairs, which the two-decimal rounding keeps far smaller than the rows, and is joined back.
+    the rank after the last scored row.
+
+    The count of better rows is a distributed prefix sum, so no task ever holds a whole peer
+    group: the (group, score) counts are range-partitioned in rank order and checkpointed, which
+    fixes each count's partition; running counts are taken within (partition, group), and each
+    partition's offset is the total of the earlier partitions of the same group, from a table of
+    partitions times groups.
     """
+    spark = scored.sparkSession
+    ensure_checkpoint_dir(spark)
     order = F.asc_nulls_last("Z_Score") if ascending else F.desc_nulls_last("Z_Score")
     counts = scored.groupBy(*by, "Z_Score").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
+    placed = (
+        counts.repartitionByRange(*[F.col(b).asc_nulls_first() for b in by], order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_pid", *by).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = placed.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    totals = placed.groupBy("_pid", *by).agg(F.sum("_n").alias("_total"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *by, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
+    )
+    ranks = _null_safe_join(local, bounded_broadcast(offsets), ["_pid", *by]).select(
         *by,
         "Z_Score",
-        (F.lit(1) + F.coalesce(F.sum("_n").over(before), F.lit(0))).cast("int").alias("Rank"),
+        (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias("Rank"),
     )
     return _null_safe_join(scored, bounded_broadcast(ranks), [*by, "Z_Score"])
 

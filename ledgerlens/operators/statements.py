@@ -69,37 +69,39 @@ def period_summary(lines: DataFrame) -> DataFrame:
     """One row per (ticker, period_end) with statement presence, badness and mapped amounts.
 
     Columns: ``ticker``, ``period_end`` (date), ``has_income``, ``has_balance``, ``bad_value``
-    (a mapped label of either statement holds unconvertible text), and one parsed amount column
-    per (statement, mapped label) pair, NULL when the line is absent or NULL.
+    (the current line of a mapped label, in either statement, holds unconvertible text), and one
+    parsed amount column per (statement, mapped label) pair, NULL when the line is absent or NULL.
+
+    Each line's text is converted before aggregating, so every aggregation buffer is a number,
+    a flag or a timestamp and Spark can use hash aggregation with map-side combine.
     """
-    valid = valid_statement_lines(lines)
+    value, bad = parse_amount_text(F.col("value"))
+    valid = valid_statement_lines(lines).select(
+        "ticker", "statement", "period_date", "line_item", "filed_at",
+        value.alias("num"), bad.alias("bad"),
+    )
     aggs = []
+    bad_slots = []
     for statement in STATEMENTS:
         aggs.append(F.max(F.col("statement") == statement).alias(f"has_{statement}"))
         for label in MAPPED_LABELS:
             hit = (F.col("statement") == statement) & (F.col("line_item") == label)
-            aggs.append(
-                F.max_by(F.when(hit, F.col("value")), F.when(hit, F.col("filed_at"))).alias(
-                    _slot(statement, label)
-                )
-            )
+            filed = F.when(hit, F.col("filed_at"))
+            slot = _slot(statement, label)
+            aggs.append(F.max_by(F.when(hit, F.col("num")), filed).alias(slot))
+            aggs.append(F.max_by(F.when(hit, F.col("bad")), filed).alias(f"{slot}__bad"))
+            bad_slots.append(f"{slot}__bad")
     summary = valid.groupBy("ticker", F.col("period_date").alias("period_end")).agg(*aggs)
-
-    parsed = []
-    bad_flags = []
-    for statement in STATEMENTS:
-        for label in MAPPED_LABELS:
-            value, bad = parse_amount_text(F.col(_slot(statement, label)))
-            parsed.append(value.alias(_slot(statement, label)))
-            bad_flags.append(bad)
-    any_bad = F.coalesce(F.greatest(*[b.cast("int") for b in bad_flags]) == 1, F.lit(False))
+    any_bad = F.coalesce(
+        F.greatest(*[F.col(c).cast("int") for c in bad_slots]) == 1, F.lit(False)
+    )
     return summary.select(
         "ticker",
         "period_end",
         F.coalesce("has_income", F.lit(False)).alias("has_income"),
         F.coalesce("has_balance", F.lit(False)).alias("has_balance"),
         any_bad.alias("bad_value"),
-        *parsed,
+        *[_slot(st, label) for st in STATEMENTS for label in MAPPED_LABELS],
     )
 
 
@@ -127,20 +129,26 @@ def rejected_periods(lines: DataFrame, summary: DataFrame | None = None) -> Data
     return bad_value.unionByName(bad_date)
 
 
-def companies_with_both_statements(summary: DataFrame) -> DataFrame:
-    """Tickers with at least one income line and one balance line of a valid period."""
+def companies_with_both_statements(lines: DataFrame) -> DataFrame:
+    """Tickers with at least one income line and one balance line of a valid period.
+
+    One small aggregate by ticker straight from the lines; lines with NULL or bad values count.
+    """
     return (
-        summary.groupBy("ticker")
-        .agg(F.max("has_income").alias("i"), F.max("has_balance").alias("b"))
+        valid_statement_lines(lines)
+        .groupBy("ticker")
+        .agg(
+            F.max(F.col("statement") == "income").alias("i"),
+            F.max(F.col("statement") == "balance").alias("b"),
+        )
         .where("i AND b")
         .select("ticker")
     )
 
 
-def _report_rows(summary: DataFrame) -> DataFrame:
+def _report_rows(summary: DataFrame, both: DataFrame) -> DataFrame:
     """Summary rows of the periods that give a report: an income statement, no bad mapped
-    value, and a company that has both statements."""
-    both = companies_with_both_statements(summary)
+    value, and a company that has both statements (``both``)."""
     return summary.where(F.col("has_income") & ~F.col("bad_value")).join(both, "ticker", "left_semi")
 
 
@@ -153,13 +161,13 @@ def _period_keys() -> list[F.Column]:
     ]
 
 
-def report_periods(summary: DataFrame) -> DataFrame:
+def report_periods(summary: DataFrame, both: DataFrame) -> DataFrame:
     """Periods that give a report, one per company and income-statement period end.
 
     ``report_date`` is the ISO text of the period end, ``year`` its calendar year whatever the
     fiscal year end.
     """
-    return _report_rows(summary).select(*_period_keys())
+    return _report_rows(summary, both).select(*_period_keys())
 
 
 def _field(statement: str, field: str, label: str) -> F.Column:
@@ -210,14 +218,14 @@ def statement_pivot(summary: DataFrame) -> DataFrame:
     )
 
 
-def joined_statements(summary: DataFrame) -> DataFrame:
+def joined_statements(summary: DataFrame, both: DataFrame) -> DataFrame:
     """Each report period's income amounts with the balance amounts of exactly the same date.
 
     With no balance sheet of that date, the five balance amounts are 0.0 and retained earnings
     and market cap are NULL, which is what the absent-line rule gives as well. Balance-only
     periods give nothing.
     """
-    return _report_rows(summary).select(
+    return _report_rows(summary, both).select(
         *_period_keys(),
         *[_field("income", f, label) for f, label in INCOME_ITEMS.items()],
         *[_field("balance", f, label) for f, label in BALANCE_ITEMS.items()],

@@ -39,12 +39,15 @@ def rejected_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def companies_with_both_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Companies with both an income statement and a balance sheet."""
-    return statements.companies_with_both_statements(_summary(spark, folder))
+    return statements.companies_with_both_statements(_lines(spark, folder))
 
 
 def report_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Fiscal periods that give a report."""
-    return statements.report_periods(_summary(spark, folder))
+    lines = _lines(spark, folder)
+    return statements.report_periods(
+        statements.period_summary(lines), statements.companies_with_both_statements(lines)
+    )
 
 
 def statement_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +57,11 @@ def statement_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 def joined_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Income amounts with the same-date balance amounts, per report period."""
-    return statements.joined_statements(_summary(spark, folder)).drop("period_end")
+    lines = _lines(spark, folder)
+    joined = statements.joined_statements(
+        statements.period_summary(lines), statements.companies_with_both_statements(lines)
+    )
+    return joined.drop("period_end")
 
 
 def daily_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +77,7 @@ def yearly_mean_price(spark: SparkSession, folder: str) -> DataFrame:
 def resolved_close_price(spark: SparkSession, folder: str) -> DataFrame:
     """The price of each report period and where it came from."""
     closes = _closes(spark, folder)
-    periods = statements.report_periods(_summary(spark, folder))
+    periods = report_periods(spark, folder)
     resolved = prices.resolve_close_price(periods, closes, prices.yearly_mean_price(closes))
     return resolved.select("ticker", "period_end", "close_price", "price_source")
 

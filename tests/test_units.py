@@ -205,3 +205,25 @@ def test_results_ignore_partitioning(spark, sf001):
         scoring.z_scores(reports.latest_reports(decode_reports(msgs.repartition(7))))
     )
     assert one.collect() == many.collect()
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_peer_ranks_match_brute_force_on_hot_group(spark, partitions):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        year = 2020 if i < 2000 else rng.choice([2019, 2021, None])
+        score = None if rng.random() < 0.05 else round(rng.uniform(-3, 8), 1)
+        rows.append((f"T{i}", year, score))
+    df = spark.createDataFrame(rows, "ticker string, year int, Z_Score double").repartition(partitions)
+    got = {r.ticker: r.Rank for r in peers.peer_ranks(df).collect()}
+
+    def better(a, b):
+        return b is not None and (a is None or b > a)
+
+    expected = {}
+    for t, y, z in rows:
+        expected[t] = 1 + sum(1 for _, y2, z2 in rows if y2 == y and better(z, z2))
+    assert got == expected
