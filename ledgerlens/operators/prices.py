@@ -61,3 +61,15 @@ def resolve_close_price(periods: DataFrame, closes: DataFrame, yearly: DataFrame
             .otherwise(F.lit("none")),
         }
     ).drop("exact_close", "year_close", "price_year")
+
+
+def price_sources_by_year(resolved: DataFrame) -> DataFrame:
+    """Per report year: reports, how many were priced from the exact-date close, the yearly
+    mean or not at all, and the exact share."""
+    counts = resolved.groupBy("year").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(F.col("price_source") == "exact", 1)).alias("exact"),
+        F.count(F.when(F.col("price_source") == "year_mean", 1)).alias("year_mean"),
+        F.count(F.when(F.col("price_source") == "none", 1)).alias("none"),
+    )
+    return counts.withColumn("exact_share", F.col("exact") / F.col("reports"))

@@ -230,3 +230,26 @@ def joined_statements(summary: DataFrame, both: DataFrame) -> DataFrame:
         *[_field("income", f, label) for f, label in INCOME_ITEMS.items()],
         *[_field("balance", f, label) for f, label in BALANCE_ITEMS.items()],
     )
+
+
+def period_outcomes(summary: DataFrame, both: DataFrame) -> DataFrame:
+    """What became of each company period with valid statement lines: ``report``, or the reason
+    it gave none: ``missing_statement`` (the company lacks a whole statement), ``bad_value`` (an
+    unconvertible mapped amount) or ``balance_only`` (no income statement for that date)."""
+    flagged = summary.join(
+        both.withColumn("_both", F.lit(True)), "ticker", "left"
+    )
+    outcome = (
+        F.when(F.col("_both").isNull(), F.lit("missing_statement"))
+        .when(F.col("bad_value"), F.lit("bad_value"))
+        .when(~F.col("has_income"), F.lit("balance_only"))
+        .otherwise(F.lit("report"))
+    )
+    return flagged.select(
+        "ticker",
+        "period_end",
+        F.year("period_end").alias("year"),
+        "has_income",
+        "has_balance",
+        outcome.alias("outcome"),
+    )

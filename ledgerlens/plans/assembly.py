@@ -129,3 +129,19 @@ def filings_to_csv(spark: SparkSession, folder: str, target: str | None = None)
     target = target or run_dir(spark, "filing_reports_csv")
     write_reports_csv(filing_reports(spark, folder), target)
     return read_reports_csv(spark, target)
+
+
+def price_source_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, how report prices were found: exact-date close, yearly mean or none."""
+    closes = _closes(spark, folder)
+    periods = report_periods(spark, folder)
+    resolved = prices.resolve_close_price(periods, closes, prices.yearly_mean_price(closes))
+    return prices.price_sources_by_year(resolved)
+
+
+def period_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company period with statement lines and whether it became a report, or why not."""
+    lines = _lines(spark, folder)
+    return statements.period_outcomes(
+        statements.period_summary(lines), statements.companies_with_both_statements(lines)
+    )

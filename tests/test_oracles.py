@@ -55,6 +55,8 @@ KEYS = {
     "report_store_upsert": ["ticker", "year"],
     "scored_report_stream": ["partition", "offset"],
     "csv_live_leaderboard": ["year", "ticker"],
+    "period_outcomes": ["ticker", "period_end"],
+    "price_source_by_year": ["year"],
 }
 
 # Means are floating-point averages in both engines; everything else is exact.
