@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import round_half_up_ratio
-from ledgerlens.operators.scoring import health_zone_expr
 from ledgerlens.schema import LEADERBOARD_FIELDS
 from ledgerlens.workspace import ensure_checkpoint_dir
 
@@ -256,7 +255,3 @@ def sector_benchmark(scored: DataFrame, companies: DataFrame) -> DataFrame:
     return peer_comparison(
         with_sector, ("year", "sector"), avg_name="Sector_Avg_Z", std_name="Sector_StdDev"
     )
-
-
-def zone_of(score: str = "Z_Score") -> Column:
-    return health_zone_expr(F.col(score))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import safe_div, zero_if_missing
-from ledgerlens.schema import RATIO_FIELDS, TRAINING_AMOUNTS, TRAINING_FIELDS
+from ledgerlens.schema import TRAINING_AMOUNTS, TRAINING_FIELDS
 
 GROWTH_THRESHOLD = 0.05
 
@@ -67,14 +67,6 @@ def growth_labels(df: DataFrame, consecutive: bool = False) -> DataFrame:
     return df.withColumns(_label_exprs(nxt)).drop("_next_close")
 
 
-def _undefined(columns: list[str]) -> Column:
-    """True when any column is NULL or (for doubles) NaN."""
-    flags = []
-    for c in columns:
-        flags.append(F.col(c).isNull())
-    return F.greatest(*[f.cast("int") for f in flags]) == 1
-
-
 def labelled_reports(reports: DataFrame) -> DataFrame:
     """All current reports with the 22 training columns, before any row is dropped.
 
@@ -85,11 +77,6 @@ def labelled_reports(reports: DataFrame) -> DataFrame:
     return growth_labels(base.withColumns(ratio_exprs()))
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
-    doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
-    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles})
-
-
 def split_training_rows(labelled: DataFrame) -> DataFrame:
     """Adds ``reject_reason``: ``no_next_report`` for a ticker's last report, else
     ``undefined_value`` when a training column is NULL or NaN (a zero divisor, a zero close, a

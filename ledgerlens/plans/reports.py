@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import peers, reports, scoring
 from ledgerlens.operators.assembly import select_universe
-from ledgerlens.schema import LOG_POSITION, REPORT_FIELDS
+from ledgerlens.schema import LOG_POSITION
 from ledgerlens.sources.messages import decode_reports as decode, encode_reports, read_message_table
 from ledgerlens.sources.tables import read_table
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators import ml, training
 from ledgerlens.plans.reports import current_reports
+from ledgerlens.schema import RATIO_FIELDS
 from ledgerlens.sources.report_files import read_training_set, write_training_set
 from ledgerlens.workspace import run_dir
 
@@ -20,7 +21,7 @@ log = logging.getLogger("ledgerlens")
 def financial_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Six ratios of every current report, missing amounts as zero."""
     return training.financial_ratios(current_reports(spark, folder)).select(
-        "ticker", "year", *training.RATIO_FIELDS
+        "ticker", "year", *RATIO_FIELDS
     )
 
 

@@ -28,7 +28,6 @@ from ledgerlens.sources.messages import decode_reports
 from ledgerlens.workspace import ensure_checkpoint_dir
 
 KEYS = ["ticker", "year"]
-STORE_FIELDS = REPORT_FIELDS + LOG_POSITION
 
 
 def newest_report_state(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION) -> DataFrame:

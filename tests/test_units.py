@@ -6,11 +6,10 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions import cell_amount, cell_label, parse_amount_text, round_half_up_ratio
 from ledgerlens.operators import peers, reports, scoring, training
-from ledgerlens.schema import REPORT_FIELDS, REPORT_SCHEMA
+from ledgerlens.schema import RATIO_FIELDS, REPORT_FIELDS, REPORT_SCHEMA
 from ledgerlens.sources.messages import decode_reports, encode_reports
 from ledgerlens.sources.filings import filing_line_items
 
@@ -149,7 +148,7 @@ def test_formula_and_ratios(spark):
     assert [round(x, 12) for x in (z.X1, z.X2, z.X3, z.X4, z.X5)] == [0.2, 0.3, 0.1, 3.0, 1.2]
     assert z.Z_Score == 3.99 and z.Health_Zone == "Safe (Green)"
     r = training.financial_ratios(df).first()
-    assert [round(r[c], 12) for c in training.RATIO_FIELDS] == [2.0, 0.05, 0.12, 0.06, 1.0, 0.5]
+    assert [round(r[c], 12) for c in RATIO_FIELDS] == [2.0, 0.05, 0.12, 0.06, 1.0, 0.5]
 
 
 def test_missing_amounts_give_null_score(spark):
