@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.prices import daily_close, resolve_close_price, yearly_mean_price
+from ledgerlens.operators.prices import daily_close, resolve_close_price
 from ledgerlens.operators.statements import (
     companies_with_both_statements,
     joined_statements,
@@ -21,9 +21,8 @@ def assemble_reports(lines: DataFrame, prints: DataFrame) -> DataFrame:
     skipped; the job never stops on them. The result does not depend on the order or repetition
     of input rows.
     """
-    closes = daily_close(prints)
     periods = joined_statements(period_summary(lines), companies_with_both_statements(lines))
-    priced = resolve_close_price(periods, closes, yearly_mean_price(closes))
+    priced = resolve_close_price(periods, daily_close(prints))
     return priced.select(*REPORT_FIELDS)
 
 
@@ -36,9 +35,7 @@ def select_universe(reports: DataFrame, watchlist: DataFrame, list_name: str) ->
     return reports.join(members, "ticker", "left_semi")
 
 
-def reports_from_filings(
-    filings: DataFrame, items: DataFrame, closes: DataFrame, yearly: DataFrame
-) -> DataFrame:
+def reports_from_filings(filings: DataFrame, items: DataFrame, closes: DataFrame) -> DataFrame:
     """One report per counted income filing, with the counted balance filing of the same ticker
     and period end. Only the latest filing per (ticker, statement, period_end) counts. An absent
     or NULL item is 0.0, except retained earnings and market cap, which stay NULL; with no
@@ -71,4 +68,4 @@ def reports_from_filings(
             "year": F.year("period_end"),
         }
     )
-    return resolve_close_price(periods, closes, yearly).select(*REPORT_FIELDS)
+    return resolve_close_price(periods, closes).select(*REPORT_FIELDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,24 +36,33 @@ def yearly_mean_price(closes: DataFrame) -> DataFrame:
     )
 
 
-def resolve_close_price(periods: DataFrame, closes: DataFrame, yearly: DataFrame) -> DataFrame:
+def resolve_close_price(periods: DataFrame, closes: DataFrame) -> DataFrame:
     """Price of each report period: the close on exactly the period end (``exact``), else the
     mean close of that calendar year (``year_mean``; days after the report included), else 0.0
     (``none``). The last close before the date is never used.
 
-    ``periods`` needs ``ticker``, ``period_end`` and ``year``; its other columns are kept.
+    ``periods`` needs ``ticker`` and ``period_end``; its other columns are kept. The daily
+    closes are read once: each report key meets the closes of its ticker and calendar year, and
+    one aggregate per report yields both the yearly mean and the exact-date close, so the trade
+    prints behind ``closes`` are shuffled a single time. ``periods`` (one row per report) is
+    persisted because it is read twice, for the keys and for the result.
     """
-    exact = closes.select(
-        "ticker", F.col("trade_date").alias("period_end"), F.col("close").alias("exact_close")
+    periods = periods.persist(StorageLevel.MEMORY_AND_DISK)
+    keys = periods.select("ticker", "period_end", F.year("period_end").alias("price_year"))
+    days = closes.select(
+        "ticker", F.year("trade_date").alias("price_year"), "trade_date", "close"
     )
-    mean = yearly.select(
-        "ticker", F.col("year").alias("price_year"), F.col("mean_close").alias("year_close")
-    )
-    joined = (
-        periods.withColumn("price_year", F.year("period_end"))
-        .join(exact, ["ticker", "period_end"], "left")
-        .join(mean, ["ticker", "price_year"], "left")
+    prices = (
+        keys.join(days, ["ticker", "price_year"], "left")
+        .groupBy("ticker", "period_end")
+        .agg(
+            F.max(F.when(F.col("trade_date") == F.col("period_end"), F.col("close"))).alias(
+                "exact_close"
+            ),
+            F.avg("close").alias("year_close"),
+        )
     )
+    joined = periods.join(prices, ["ticker", "period_end"], "left")
     return joined.withColumns(
         {
             "close_price": F.coalesce("exact_close", "year_close", F.lit(0.0)),
@@ -60,7 +70,7 @@ def resolve_close_price(periods: DataFrame, closes: DataFrame, yearly: DataFrame
             .when(F.col("year_close").isNotNull(), F.lit("year_mean"))
             .otherwise(F.lit("none")),
         }
-    ).drop("exact_close", "year_close", "price_year")
+    ).drop("exact_close", "year_close")
 
 
 def price_sources_by_year(resolved: DataFrame) -> DataFrame:

@@ -62,13 +62,15 @@ def restatement_audit(messages: DataFrame) -> DataFrame:
 
     ``versions`` counts distinct raw values; ``changed`` is true when two messages differ in any
     of the fifteen decoded fields, NaN equal to NaN and NULL to NULL. Comparing the least and
-    greatest field tuple answers that without a second distinct aggregate.
+    greatest field tuple answers that without a second distinct aggregate. Raw values are
+    compared by their SHA-256 digest, so the distinct count shuffles 32 bytes per message
+    instead of whole message bodies, some of which carry long notes.
     """
     decoded = keyed_reports(decode_reports(messages, keep=["timestamp", "value"]))
     fields = F.struct(*REPORT_FIELDS)
     audit = decoded.groupBy("ticker", "year").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("value").alias("versions"),
+        F.count_distinct(F.sha2(F.col("value"), 256)).alias("versions"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
         F.min(fields).alias("lo"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import assembly, prices, statements
 from ledgerlens.sources.filings import filing_line_items as parse_filings
@@ -76,9 +77,7 @@ def yearly_mean_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolved_close_price(spark: SparkSession, folder: str) -> DataFrame:
     """The price of each report period and where it came from."""
-    closes = _closes(spark, folder)
-    periods = report_periods(spark, folder)
-    resolved = prices.resolve_close_price(periods, closes, prices.yearly_mean_price(closes))
+    resolved = prices.resolve_close_price(report_periods(spark, folder), _closes(spark, folder))
     return resolved.select("ticker", "period_end", "close_price", "price_source")
 
 
@@ -118,10 +117,7 @@ def filing_line_items(spark: SparkSession, folder: str) -> DataFrame:
 def filing_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Annual reports built from the counted HTML filings and trade prints."""
     filings = read_table(spark, folder, "filings")
-    closes = _closes(spark, folder)
-    return assembly.reports_from_filings(
-        filings, parse_filings(filings), closes, prices.yearly_mean_price(closes)
-    )
+    return assembly.reports_from_filings(filings, parse_filings(filings), _closes(spark, folder))
 
 
 def filings_to_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -133,10 +129,8 @@ def filings_to_csv(spark: SparkSession, folder: str, target: str | None = None)
 
 def price_source_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, how report prices were found: exact-date close, yearly mean or none."""
-    closes = _closes(spark, folder)
-    periods = report_periods(spark, folder)
-    resolved = prices.resolve_close_price(periods, closes, prices.yearly_mean_price(closes))
-    return prices.price_sources_by_year(resolved)
+    resolved = prices.resolve_close_price(report_periods(spark, folder), _closes(spark, folder))
+    return prices.price_sources_by_year(resolved.withColumn("year", F.year("period_end")))
 
 
 def period_outcomes(spark: SparkSession, folder: str) -> DataFrame:
