@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,17 +25,19 @@ from ledgerlens.schema import LEADERBOARD_FIELDS
 from ledgerlens.workspace import ensure_checkpoint_dir
 
 # Largest table broadcast to every task without a shuffle join.
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+    """``df`` as a broadcast table when it has at most ``max_rows`` rows, else unchanged.
 
-    The table is persisted first, so counting it and joining it evaluate it once.
+    At most ``max_rows + 1`` rows are read to decide. A table within the bound is rebuilt from
+    those rows, so the join neither evaluates it again nor depends on a cache; a larger one is
+    returned as it is and joined with a shuffle.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
+    head = df.limit(max_rows + 1).collect()
+    if len(head) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
     return df
 
 
