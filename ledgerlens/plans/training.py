@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +13,6 @@ from ledgerlens.schema import RATIO_FIELDS
 from ledgerlens.sources.report_files import read_training_set, write_training_set
 from ledgerlens.workspace import run_dir
 
-log = logging.getLogger("ledgerlens")
-
-
 def financial_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Six ratios of every current report, missing amounts as zero."""
     return training.financial_ratios(current_reports(spark, folder)).select(
@@ -116,15 +111,16 @@ def _fitted(spark: SparkSession, folder: str):
 
 
 def forest_fit_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the 50-tree forest; return split sizes and test accuracy, and log them with the
+    """Fit the 50-tree forest; return split sizes and test accuracy, and print them with the
     feature importances."""
     model, train, test = _fitted(spark, folder)
     predictions = ml.predict(model, test)
     train_rows, test_rows = train.count(), test.count()
     acc = ml.accuracy(predictions) if test_rows else 0.0
-    log.info("train rows %d, test rows %d, accuracy %.2f%%", train_rows, test_rows, 100 * acc)
+    print(f"train rows: {train_rows}, test rows: {test_rows}")
+    print(f"test accuracy: {100 * acc:.2f}%")
     for position, feature, importance in ml.feature_importances(model):
-        log.info("importance %d %s %.4f", position, feature, importance)
+        print(f"importance {position} {feature}: {importance:.4f}")
     schema = T.StructType(
         [
             T.StructField("train_rows", T.LongType()),
