@@ -40,11 +40,10 @@ def cell_label(cell: Column) -> Column:
 def cell_amount(cell: Column) -> Column:
     """Amount in a table cell as a double.
 
-    Tags, white space, currency signs and thousands separators are removed. ``(250)`` and
-    ``-250`` are negative; a lone dash is zero; any other text is NULL.
+    Tags, white space, currency signs and thousands separators are removed; entities are not
+    decoded. ``(250)`` and ``-250`` are negative; a lone dash is zero; any other text is NULL.
     """
     text = F.regexp_replace(cell, r"(?s)<[^>]*>", "")
-    text = _decode_entities(text)
     text = F.regexp_replace(text, r"[\s $£€¥,]", "")
     number = r"([0-9]+(\.[0-9]+)?)"
     magnitude = F.regexp_extract(text, rf"^[(-]?{number}\)?$", 1).try_cast("double")

@@ -21,9 +21,8 @@ labelled AS (
       c1, '(?is)<sup\b[^>]*>.*?</sup\s*>', '', 'g'), '(?s)<[^>]*>', '', 'g'),
       '(?i)&nbsp;|&#160;|&#xa0;', ' ', 'g'), '(?i)&amp;|&#38;', '&', 'g'),
       '[\s\x{a0}]+', ' ', 'g'), '^ | $', '', 'g') AS label,
-    regexp_replace(regexp_replace(regexp_replace(regexp_replace(
-      c2, '(?s)<[^>]*>', '', 'g'), '(?i)&nbsp;|&#160;|&#xa0;', ' ', 'g'), '(?i)&amp;|&#38;', '&', 'g'),
-      '[\s\x{a0}$£€¥,]', '', 'g') AS amount
+    regexp_replace(regexp_replace(
+      c2, '(?s)<[^>]*>', '', 'g'), '[\s\x{a0}$£€¥,]', '', 'g') AS amount
   FROM cells2
 ),
 canon AS (

@@ -101,6 +101,8 @@ def test_amount_text(spark, text, value, bad):
         ("—", None, 0.0),
         ("-", None, 0.0),
         ("n/a", None, None),
+        ("$&nbsp;12", None, None),
+        ("<span>1,000</span>", None, 1000.0),
     ],
 )
 def test_html_cells(spark, cell, label, amount):
