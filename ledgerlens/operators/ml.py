@@ -75,9 +75,22 @@ def split_side(seed: int = SEED, test_share: float = TEST_SHARE) -> F.Column:
     )
 
 
-def train_test_split(scaled: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
-    """Every row once with its ``side``."""
-    return scaled.withColumn("side", split_side(seed, test_share))
+def train_test_split(
+    scaled: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE, method: str = "hash"
+) -> DataFrame:
+    """Every row once with its ``side``.
+
+    ``method="hash"`` (the default) decides by a seeded hash of (ticker, year) and is the same
+    under any layout; ``method="random"`` draws a seeded uniform number per row, which, like
+    ``randomSplit``, repeats only for the same partitioning and row order.
+    """
+    if method == "random":
+        side = F.when(F.rand(seed) < F.lit(test_share), F.lit("test")).otherwise(F.lit("train"))
+    elif method == "hash":
+        side = split_side(seed, test_share)
+    else:
+        raise ValueError(f"unknown split method {method!r}")
+    return scaled.withColumn("side", side)
 
 
 def _as_vectors(df: DataFrame, n_features: int) -> DataFrame:

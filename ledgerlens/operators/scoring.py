@@ -49,14 +49,18 @@ def z_score_expr() -> Column:
     return F.round(total, 2)
 
 
-def health_zone_expr(score: Column, low: float = DISTRESS_BELOW, high: float = SAFE_ABOVE) -> Column:
-    """Safe above ``high``; grey from ``low`` to ``high`` inclusive; otherwise distress, NULL
-    scores included."""
-    return (
-        F.when(score > F.lit(high), F.lit(SAFE))
-        .when(score >= F.lit(low), F.lit(GREY))
-        .otherwise(F.lit(DISTRESS))
-    )
+def health_zone_expr(
+    score: Column,
+    low: float = DISTRESS_BELOW,
+    high: float = SAFE_ABOVE,
+    null_label: str | None = None,
+) -> Column:
+    """Safe above ``high``; grey from ``low`` to ``high`` inclusive; otherwise distress. A NULL
+    score is distress too, unless ``null_label`` names a zone of its own for it."""
+    zone = F.when(score > F.lit(high), F.lit(SAFE)).when(score >= F.lit(low), F.lit(GREY))
+    if null_label is not None:
+        zone = zone.when(score.isNull(), F.lit(null_label))
+    return zone.otherwise(F.lit(DISTRESS))
 
 
 def z_scores(reports: DataFrame, keep: list[str] | None = None) -> DataFrame:

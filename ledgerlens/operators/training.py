@@ -39,21 +39,24 @@ def financial_ratios(reports: DataFrame) -> DataFrame:
     return fill_missing(reports).withColumns(ratio_exprs())
 
 
-def _label_exprs(next_price: Column) -> dict[str, Column]:
+def _label_exprs(next_price: Column, threshold: float) -> dict[str, Column]:
     ret = F.when(next_price.isNotNull(), safe_div(next_price - F.col("close_price"), F.col("close_price")))
     return {
         "next_year_price": next_price,
         "yearly_return": ret,
-        "label": F.when(ret > F.lit(GROWTH_THRESHOLD), F.lit(1.0)).otherwise(F.lit(0.0)),
+        "label": F.when(ret > F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0)),
     }
 
 
-def growth_labels(df: DataFrame, consecutive: bool = False) -> DataFrame:
+def growth_labels(
+    df: DataFrame, consecutive: bool = False, threshold: float = GROWTH_THRESHOLD
+) -> DataFrame:
     """Adds ``next_year_price``, ``yearly_return`` and ``label``.
 
     The next price is the close of the same ticker's next report by year (the next existing
     year, whatever the gap), or with ``consecutive=True`` only that of ``year + 1``. The label is
-    1.0 when the return is strictly above 5%, else 0.0, also when the return is NULL. Also adds
+    1.0 when the return is strictly above ``threshold`` (5%), else 0.0, also when the return is
+    NULL. Also adds
     ``next_year``, the year the look-ahead reached.
     """
     w = Window.partitionBy("ticker").orderBy("year")
@@ -64,7 +67,7 @@ def growth_labels(df: DataFrame, consecutive: bool = False) -> DataFrame:
         nxt = F.when(F.col("next_year") == F.col("year") + 1, F.col("_next_close"))
     else:
         nxt = F.col("_next_close")
-    return df.withColumns(_label_exprs(nxt)).drop("_next_close")
+    return df.withColumns(_label_exprs(nxt, threshold)).drop("_next_close")
 
 
 def labelled_reports(reports: DataFrame) -> DataFrame:

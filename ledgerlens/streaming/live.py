@@ -99,7 +99,9 @@ class LiveOutputs:
     """The ``foreachBatch`` handler: merges a micro-batch into the store and refreshes outputs.
 
     ``board`` and ``stats`` are year-partitioned tables of the current board and statistics;
-    ``snapshots`` receives the whole board after every micro-batch, one folder per batch id.
+    ``snapshots`` receives the whole board after every micro-batch, one folder per batch id;
+    ``console`` also prints the whole board, untruncated, after every micro-batch (the board
+    holds k rows plus ties per year, so it is small).
     """
 
     def __init__(
@@ -109,8 +111,10 @@ class LiveOutputs:
         stats: str | None = None,
         snapshots: str | None = None,
         k: int = 5,
+        console: bool = False,
     ):
         self.store, self.board, self.stats, self.snapshots, self.k = store, board, stats, snapshots, k
+        self.console = console
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(batch.sparkSession)
@@ -125,9 +129,13 @@ class LiveOutputs:
             _overwrite_years(board_of(merged, self.k), self.board)
         if self.stats:
             _overwrite_years(stats_of(merged), self.stats)
-        if self.snapshots and self.board:
+        if self.board and (self.snapshots or self.console):
             whole = batch.sparkSession.read.parquet(self.board)
-            whole.write.mode("overwrite").parquet(f"{self.snapshots}/batch_id={batch_id}")
+            if self.snapshots:
+                whole.write.mode("overwrite").parquet(f"{self.snapshots}/batch_id={batch_id}")
+            if self.console:
+                rows = whole.count()
+                whole.orderBy("year", "Rank", "ticker").show(rows, truncate=False)
 
 
 def start_live(

@@ -228,3 +228,24 @@ def test_peer_ranks_match_brute_force_on_hot_group(spark, partitions):
     for t, y, z in rows:
         expected[t] = 1 + sum(1 for _, y2, z2 in rows if y2 == y and better(z, z2))
     assert got == expected
+
+
+def test_zone_null_label_and_threshold(spark):
+    from ledgerlens.operators.scoring import health_zone_expr
+
+    df = spark.createDataFrame([(None,), (3.0,), (1.0,)], "z double")
+    zones = [r.zone for r in df.select(health_zone_expr(F.col("z"), null_label="Unscored").alias("zone")).collect()]
+    assert zones == ["Unscored", "Safe (Green)", "Distress (Red)"]
+    prices = spark.createDataFrame([("A", 1, 100.0), ("A", 2, 104.0)], "ticker string, year int, close_price double")
+    labels = {r.year: r.label for r in training.growth_labels(prices, threshold=0.03).collect()}
+    assert labels[1] == 1.0
+
+
+def test_random_split_method_keeps_every_row(spark, sf001):
+    from ledgerlens.operators import ml
+    from ledgerlens.plans import training as jobs
+
+    scaled = ml.scaled_features(jobs.training_set(spark, sf001))
+    split = ml.train_test_split(scaled, method="random")
+    assert split.count() == scaled.count()
+    assert set(r.side for r in split.select("side").distinct().collect()) == {"train", "test"}
