@@ -52,3 +52,12 @@ def stream_reports_csv(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(path)
+
+
+def publish_board(board: DataFrame, path: str | None = None) -> None:
+    """Publish a whole board: overwrite the Parquet table at ``path``, or, without a path, print
+    every row untruncated. A board holds k rows plus ties per group, so printing it is cheap."""
+    if path:
+        board.write.mode("overwrite").parquet(path)
+    else:
+        board.show(board.count(), truncate=False)

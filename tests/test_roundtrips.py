@@ -76,3 +76,12 @@ def test_snapshots_end_with_the_board(spark, sf001):
     assert sorted(tuple(r[c] for c in cols) for r in final.collect()) == sorted(
         tuple(r[c] for c in cols) for r in board.collect()
     )
+
+
+def test_published_board_reads_back(spark, sf001, tmp_path):
+    from ledgerlens.sources.report_files import publish_board
+
+    board = reports.leaderboard_batch(spark, sf001)
+    publish_board(board, str(tmp_path / "board"))
+    back = spark.read.parquet(str(tmp_path / "board"))
+    assert sorted(back.collect()) == sorted(board.collect())
