@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.prices import daily_close, resolve_close_price
+from ledgerlens.operators.prices import daily_close_price, resolve_close_price
 from ledgerlens.operators.statements import (
     companies_with_both_statements,
     joined_statements,
@@ -22,7 +22,7 @@ def assemble_reports(lines: DataFrame, prints: DataFrame) -> DataFrame:
     of input rows.
     """
     periods = joined_statements(period_summary(lines), companies_with_both_statements(lines))
-    priced = resolve_close_price(periods, daily_close(prints))
+    priced = resolve_close_price(periods, daily_close_price(prints))
     return priced.select(*REPORT_FIELDS)
 
 

@@ -7,28 +7,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _good_prints(prints: DataFrame) -> DataFrame:
+    return prints.where(~F.isnan("price")).select(
+        "ticker",
+        F.to_date("trade_ts").alias("trade_date"),
+        "trade_ts",
+        "print_id",
+        "price",
+    )
+
+
+def _last_price() -> F.Column:
+    return F.max_by("price", F.struct("trade_ts", "print_id")).alias("close")
+
+
 def daily_close(prints: DataFrame) -> DataFrame:
-    """Closing price per (ticker, trade_date) from trade prints.
+    """Closing price and print count per (ticker, trade_date) from trade prints.
 
     The close is the price of the last print of the day by trade time, ties broken by the
     greater print id; bad ticks (NaN prices) are skipped. ``prints`` counts distinct print ids,
     so a print delivered twice counts once. Delivery time plays no part: a late print counts on
-    its trade date. The key includes the day, so even a ticker with a large share of all prints
-    spreads over many groups, and both aggregates combine on the map side.
+    its trade date.
+
+    Copies of a print are first collapsed by a hash aggregate keyed by (ticker, day, print id),
+    which spreads even a ticker with a large share of all prints evenly over tasks. The day's
+    close and count then combine on the map side, so the second shuffle carries about one row
+    per ticker, day and task.
     """
-    good = prints.where(~F.isnan("price")).select(
-        "ticker",
-        F.to_date("trade_ts").alias("trade_date"),
-        "trade_ts",
-        "print_id",
-        "price",
+    unique = _good_prints(prints).groupBy("ticker", "trade_date", "print_id").agg(
+        F.max("trade_ts").alias("trade_ts"), F.max("price").alias("price")
     )
-    return good.groupBy("ticker", "trade_date").agg(
-        F.max_by("price", F.struct("trade_ts", "print_id")).alias("close"),
-        F.count_distinct("print_id").alias("prints"),
+    return unique.groupBy("ticker", "trade_date").agg(
+        _last_price(), F.count(F.lit(1)).alias("prints")
     )
 
 
+def daily_close_price(prints: DataFrame) -> DataFrame:
+    """Closing price per (ticker, trade_date), without the print count.
+
+    Copies of a print cannot change the close, so no de-duplication is needed: the aggregate
+    combines on the map side and the shuffle carries about one row per ticker, day and task.
+    """
+    return _good_prints(prints).groupBy("ticker", "trade_date").agg(_last_price())
+
+
 def yearly_mean_price(closes: DataFrame) -> DataFrame:
     """Mean daily close per (ticker, calendar year), each trading day once, and the day count."""
     return closes.groupBy("ticker", F.year("trade_date").alias("year")).agg(

@@ -70,7 +70,8 @@ def period_summary(lines: DataFrame) -> DataFrame:
 
     Columns: ``ticker``, ``period_end`` (date), ``has_income``, ``has_balance``, ``bad_value``
     (the current line of a mapped label, in either statement, holds unconvertible text), and one
-    parsed amount column per (statement, mapped label) pair, NULL when the line is absent or NULL.
+    parsed amount column per statement and label of that statement's own fields, NULL when the
+    line is absent or NULL.
 
     Each line's text is converted before aggregating, so every aggregation buffer is a number,
     a flag or a timestamp and Spark can use hash aggregation with map-side combine.
@@ -84,11 +85,14 @@ def period_summary(lines: DataFrame) -> DataFrame:
     bad_slots = []
     for statement in STATEMENTS:
         aggs.append(F.max(F.col("statement") == statement).alias(f"has_{statement}"))
+        own = set(STATEMENT_ITEMS[statement].values())
         for label in MAPPED_LABELS:
             hit = (F.col("statement") == statement) & (F.col("line_item") == label)
             filed = F.when(hit, F.col("filed_at"))
             slot = _slot(statement, label)
-            aggs.append(F.max_by(F.when(hit, F.col("num")), filed).alias(slot))
+            if label in own:
+                # Only a statement's own labels become report fields.
+                aggs.append(F.max_by(F.when(hit, F.col("num")), filed).alias(slot))
             aggs.append(F.max_by(F.when(hit, F.col("bad")), filed).alias(f"{slot}__bad"))
             bad_slots.append(f"{slot}__bad")
     summary = valid.groupBy("ticker", F.col("period_date").alias("period_end")).agg(*aggs)
@@ -101,7 +105,7 @@ def period_summary(lines: DataFrame) -> DataFrame:
         F.coalesce("has_income", F.lit(False)).alias("has_income"),
         F.coalesce("has_balance", F.lit(False)).alias("has_balance"),
         any_bad.alias("bad_value"),
-        *[_slot(st, label) for st in STATEMENTS for label in MAPPED_LABELS],
+        *[_slot(st, label) for st in STATEMENTS for label in STATEMENT_ITEMS[st].values()],
     )
 
 

@@ -27,6 +27,10 @@ def _closes(spark: SparkSession, folder: str) -> DataFrame:
     return prices.daily_close(read_table(spark, folder, "trade_prints"))
 
 
+def _close_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return prices.daily_close_price(read_table(spark, folder, "trade_prints"))
+
+
 def current_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Current value of each line item per company, statement and period."""
     return statements.current_statement_lines(_lines(spark, folder))
@@ -72,12 +76,12 @@ def daily_close(spark: SparkSession, folder: str) -> DataFrame:
 
 def yearly_mean_price(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily close per ticker and calendar year."""
-    return prices.yearly_mean_price(_closes(spark, folder))
+    return prices.yearly_mean_price(_close_prices(spark, folder))
 
 
 def resolved_close_price(spark: SparkSession, folder: str) -> DataFrame:
     """The price of each report period and where it came from."""
-    resolved = prices.resolve_close_price(report_periods(spark, folder), _closes(spark, folder))
+    resolved = prices.resolve_close_price(report_periods(spark, folder), _close_prices(spark, folder))
     return resolved.select("ticker", "period_end", "close_price", "price_source")
 
 
@@ -117,7 +121,9 @@ def filing_line_items(spark: SparkSession, folder: str) -> DataFrame:
 def filing_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Annual reports built from the counted HTML filings and trade prints."""
     filings = read_table(spark, folder, "filings")
-    return assembly.reports_from_filings(filings, parse_filings(filings), _closes(spark, folder))
+    return assembly.reports_from_filings(
+        filings, parse_filings(filings), _close_prices(spark, folder)
+    )
 
 
 def filings_to_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -129,7 +135,7 @@ def filings_to_csv(spark: SparkSession, folder: str, target: str | None = None)
 
 def price_source_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, how report prices were found: exact-date close, yearly mean or none."""
-    resolved = prices.resolve_close_price(report_periods(spark, folder), _closes(spark, folder))
+    resolved = prices.resolve_close_price(report_periods(spark, folder), _close_prices(spark, folder))
     return prices.price_sources_by_year(resolved.withColumn("year", F.year("period_end")))
 
 

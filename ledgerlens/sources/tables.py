@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,12 +24,16 @@ def stream_table(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming scan of table ``name``: the files named ``name.parquet`` in ``folder``.
+    """Streaming scan of table ``name`` in ``folder``.
 
-    A file source needs a folder, so the table is selected with a file-name filter; new files of
-    that name arriving in the folder are picked up by later micro-batches.
+    A table stored as a folder of Parquet files is streamed as it is; new files arriving in it
+    are picked up by later micro-batches. A file source cannot watch a single file, so a table
+    stored as one local file is selected from its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
