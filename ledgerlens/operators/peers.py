@@ -172,14 +172,17 @@ def top_k(
     return scored.withColumn("Rank", F.rank().over(w).cast("int")).where(F.col("Rank") <= k)
 
 
-def leaderboard(scored: DataFrame, k: int = 5, by: Sequence[str] = ("year",)) -> DataFrame:
+def leaderboard(
+    scored: DataFrame, k: int = 5, by: Sequence[str] = ("year",), ordered: bool = True
+) -> DataFrame:
     """The top ``k`` reports of each group by Z-score with zone, performance against the group
     mean, anomaly flag and the mean; statistics cover every report of the group, including
-    those cut. Ordered by group, rank and ticker."""
+    those cut. Ordered by group, rank and ticker unless ``ordered`` is false (for a table,
+    which needs no global sort)."""
     stats = peer_stats(scored, by)
     leaders = top_k(scored, k, by)
-    board = peer_comparison(leaders, by, stats=stats)
-    return board.select(*LEADERBOARD_FIELDS).orderBy(*by, "Rank", "ticker")
+    board = peer_comparison(leaders, by, stats=stats).select(*LEADERBOARD_FIELDS)
+    return board.orderBy(*by, "Rank", "ticker") if ordered else board
 
 
 def bottom_k(scored: DataFrame, k: int = 5, by: Sequence[str] = ("year",)) -> DataFrame:

@@ -87,7 +87,7 @@ def _overwrite_years(df: DataFrame, path: str) -> None:
 
 def board_of(reports: DataFrame, k: int = 5) -> DataFrame:
     """The leaderboard of the given reports."""
-    return peers.leaderboard(scoring.z_scores(reports), k)
+    return peers.leaderboard(scoring.z_scores(reports), k, ordered=False)
 
 
 def stats_of(reports: DataFrame) -> DataFrame:
