@@ -113,3 +113,40 @@ def report_versions(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION)
         "first",
         "last",
     )
+
+
+def report_latency(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION) -> DataFrame:
+    """Per (ticker, year): the first and current message time and the days from the current
+    report's period end to the first message, a measure of how late reports are published.
+
+    One aggregation with map-side combine; ``latency_days`` is NULL when the report date is
+    missing or not an ISO date.
+    """
+    fields = [f for f in REPORT_FIELDS if f not in ("ticker", "year")]
+    agg = (
+        keyed_reports(decoded)
+        .groupBy("ticker", "year")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max_by(F.struct(*fields), F.struct(*order_by)).getField("report_date").alias(
+                "report_date"
+            ),
+        )
+    )
+    period_end = F.when(
+        F.col("report_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+        F.col("report_date").try_cast("date"),
+    )
+    return agg.select(
+        "ticker",
+        "year",
+        "report_date",
+        "messages",
+        "first_timestamp",
+        # UTC calendar day of the first message, independent of the session time zone.
+        (
+            F.floor(F.unix_micros("first_timestamp") / F.lit(86_400_000_000)).cast("int")
+            - F.unix_date(period_end)
+        ).alias("latency_days"),
+    )

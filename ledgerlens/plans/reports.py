@@ -171,3 +171,8 @@ def restatement_score_changes(spark: SparkSession, folder: str) -> DataFrame:
     return first.join(last, ["ticker", "year"]).withColumn(
         "z_change", F.col("last_Z_Score") - F.col("first_Z_Score")
     )
+
+
+def report_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each company-year's period end to the first message that reported it."""
+    return reports.report_latency(decode(messages(spark, folder), keep=LOG_POSITION))

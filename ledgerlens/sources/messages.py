@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.schema import (
     AMOUNT_FIELDS,
@@ -25,6 +26,15 @@ DEFAULT_TOPIC = "company_reports"
 # Bare NaN and Infinity tokens are part of the log's format.
 _JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
+# Text fields are parsed as VARIANT so their JSON type can be checked; the rest as typed.
+_TEXT_FIELDS = ("ticker", "report_date")
+_WIRE_SCHEMA = T.StructType(
+    [
+        T.StructField(f.name, T.VariantType()) if f.name in _TEXT_FIELDS else f
+        for f in REPORT_SCHEMA.fields
+    ]
+)
+
 
 # --- Kafka ------------------------------------------------------------------------------------
 
@@ -142,6 +152,7 @@ def write_message_folder(
 
 
 def _nan_tokens_as_zero(text: Column) -> Column:
+    """JSON text with bare NaN and Infinity values replaced by 0, for parsers that reject them."""
     return F.regexp_replace(text, r"([:\[,]\s*)[-+]?(NaN|Infinity)", "$10")
 
 
@@ -153,10 +164,15 @@ def decode_reports(messages: DataFrame, keep: Sequence[str] = LOG_POSITION) -> D
     that is not a JSON object gives NULL in every field. Columns in ``keep`` (by default the
     message's log position) are carried along. Works on batch and streaming input alike.
     """
-    parsed = F.from_json(F.col("value").cast("string"), REPORT_SCHEMA, _JSON_READ_OPTIONS)
-    return messages.select(
-        *keep, *[parsed.getField(name).alias(name) for name in REPORT_FIELDS]
-    )
+    parsed = F.from_json(F.col("value").cast("string"), _WIRE_SCHEMA, _JSON_READ_OPTIONS)
+    fields = []
+    for name in REPORT_FIELDS:
+        field = parsed.getField(name)
+        if name in _TEXT_FIELDS:
+            # Read as VARIANT so that only a JSON string counts; a number or array is NULL.
+            field = F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+        fields.append(field.alias(name))
+    return messages.select(*keep, *fields)
 
 
 def is_json_object(value: Column, decoded_fields: Sequence[Column]) -> Column:
@@ -171,9 +187,9 @@ def is_json_object(value: Column, decoded_fields: Sequence[Column]) -> Column:
 
 
 def _json_string(c: Column) -> Column:
-    as_array = F.to_json(F.array(c))
-    inner = F.regexp_extract(as_array, r"^\[(.*)\]$", 1)
-    return inner
+    """A string column as an escaped JSON string literal, or ``null``: the one element of
+    ``to_json([c])`` without its brackets."""
+    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
 
 
 def _json_number(c: Column) -> Column:

@@ -57,6 +57,7 @@ KEYS = {
     "csv_live_leaderboard": ["year", "ticker"],
     "period_outcomes": ["ticker", "period_end"],
     "price_source_by_year": ["year"],
+    "report_latency": ["ticker", "year"],
 }
 
 # Means are floating-point averages in both engines; everything else is exact.

@@ -85,3 +85,13 @@ def test_published_board_reads_back(spark, sf001, tmp_path):
     publish_board(board, str(tmp_path / "board"))
     back = spark.read.parquet(str(tmp_path / "board"))
     assert sorted(back.collect()) == sorted(board.collect())
+
+
+def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
+    from ledgerlens.__main__ import jobs, main
+
+    assert {"leaderboard_batch", "assembled_reports", "live_leaderboard"} <= set(jobs())
+    out = str(tmp_path / "board")
+    main(["leaderboard_batch", sf0001, "--output", out])
+    written = spark.read.parquet(out)
+    assert written.count() == reports.leaderboard_batch(spark, sf0001).count()

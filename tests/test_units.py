@@ -249,3 +249,10 @@ def test_random_split_method_keeps_every_row(spark, sf001):
     split = ml.train_test_split(scaled, method="random")
     assert split.count() == scaled.count()
     assert set(r.side for r in split.select("side").distinct().collect()) == {"train", "test"}
+
+
+def test_text_fields_must_be_json_strings(spark):
+    # Made-up payloads: a numeric ticker and an array report date are the wrong JSON type.
+    values = ['{"ticker": 12, "year": 2019, "report_date": ["2019-12-31"], "ebit": 1.0}']
+    (row,) = decode_reports(_messages(spark, values), ["offset"]).collect()
+    assert row.ticker is None and row.report_date is None and row.ebit == 1.0
