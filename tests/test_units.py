@@ -256,3 +256,42 @@ def test_text_fields_must_be_json_strings(spark):
     values = ['{"ticker": 12, "year": 2019, "report_date": ["2019-12-31"], "ebit": 1.0}']
     (row,) = decode_reports(_messages(spark, values), ["offset"]).collect()
     assert row.ticker is None and row.report_date is None and row.ebit == 1.0
+
+
+def test_doubling_amounts_keeps_ratios_and_scores(spark, sf001):
+    from ledgerlens.plans import reports as jobs
+    from ledgerlens.schema import AMOUNT_FIELDS
+
+    current = jobs.latest_reports(spark, sf001)
+    doubled = current.withColumns({c: F.col(c) * 2 for c in AMOUNT_FIELDS if c != "close_price"})
+
+    def view(df):
+        z = scoring.z_scores(df).select("ticker", "year", "Z_Score", "Health_Zone")
+        r = training.financial_ratios(df).select("ticker", "year", *RATIO_FIELDS)
+        return sorted(map(tuple, z.join(r, ["ticker", "year"]).collect()), key=str)
+
+    assert view(doubled) == view(current)
+
+
+@pytest.mark.parametrize("name", ["z_scores", "peer_stats_by_year", "peer_ranks", "bad_messages"])
+def test_results_ignore_input_partitioning(spark, sf001, name):
+    from ledgerlens.operators import reports as report_ops
+    from ledgerlens.sources.messages import read_message_table
+
+    msgs = read_message_table(spark, sf001)
+    shuffled = msgs.repartition(5).orderBy(F.rand(3))
+
+    def run(m):
+        if name == "bad_messages":
+            return report_ops.bad_messages(m)
+        scored = scoring.z_scores(report_ops.latest_reports(decode_reports(m)))
+        if name == "peer_stats_by_year":
+            return peers.peer_stats(scored)
+        if name == "peer_ranks":
+            return peers.peer_ranks(scored.select("ticker", "year", "Z_Score"))
+        return scored
+
+    def rows(df):
+        return sorted((tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()), key=str)
+
+    assert rows(run(shuffled)) == rows(run(msgs))
