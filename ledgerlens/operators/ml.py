@@ -151,3 +151,8 @@ def feature_importances(
     """(position, feature, importance) per input feature, in input order."""
     values = model.featureImportances.toArray()
     return [(i, f, float(values[i])) for i, f in enumerate(features)]
+
+
+def split_counts(split: DataFrame) -> DataFrame:
+    """Rows per side of a ``train_test_split`` result."""
+    return split.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
