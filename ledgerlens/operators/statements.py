@@ -3,9 +3,10 @@
 Vendor deliveries repeat rows and restate values with a later ``filed_at``. The current value of
 a line item is the one filed last. Rather than resolving lines, pivoting them and joining the two
 statements as three shuffles, ``period_summary`` does all three in a single aggregation keyed by
-(ticker, period_end): for each mapped (statement, label) pair it keeps the text filed last with
-``max_by``, which Spark pre-aggregates on the map side. The income and balance sheet of the same
-date meet in the same group, so the same-date join costs nothing.
+(ticker, period_end): each line's text is converted first, then for each mapped (statement,
+label) pair ``max_by`` keeps the value and badness filed last. Every buffer is fixed-width, so
+Spark plans a hash aggregate that combines on the map side. The income and balance sheet of the
+same date meet in the same group, so the same-date join costs nothing.
 """
 
 from __future__ import annotations
