@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.workspace import ensure_checkpoint_dir
+
 
 def _good_prints(prints: DataFrame) -> DataFrame:
     return prints.where(~F.isnan("price")).select(
@@ -67,9 +68,10 @@ def resolve_close_price(periods: DataFrame, closes: DataFrame) -> DataFrame:
     closes are read once: each report key meets the closes of its ticker and calendar year, and
     one aggregate per report yields both the yearly mean and the exact-date close, so the trade
     prints behind ``closes`` are shuffled a single time. ``periods`` (one row per report) is
-    persisted because it is read twice, for the keys and for the result.
+    checkpointed because it is read twice, for the keys and for the result.
     """
-    periods = periods.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(periods.sparkSession)
+    periods = periods.checkpoint(eager=True)
     keys = periods.select("ticker", "period_end", F.year("period_end").alias("price_year"))
     days = closes.select(
         "ticker", F.year("trade_date").alias("price_year"), "trade_date", "close"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from ledgerlens.operators.assembly import select_universe
 from ledgerlens.schema import LOG_POSITION
 from ledgerlens.sources.messages import decode_reports as decode, encode_reports, read_message_table
 from ledgerlens.sources.tables import read_table
+from ledgerlens.workspace import ensure_checkpoint_dir
 
 DEFAULT_WATCHLIST = "core_ten"
 
@@ -20,10 +20,11 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest report per (ticker, year) of the whole log, persisted: one row per company-year,
-    reused by every downstream step of a job instead of decoding the log again."""
-    latest = reports.latest_reports(decode(messages(spark, folder)))
-    return latest.persist(StorageLevel.MEMORY_AND_DISK)
+    """Newest report per (ticker, year) of the whole log, checkpointed: one row per company-year,
+    computed once per call from the files as they are now and shared by every step of the job
+    (statistics, ranks, boards) instead of decoding the log again."""
+    ensure_checkpoint_dir(spark)
+    return reports.latest_reports(decode(messages(spark, folder))).checkpoint(eager=True)
 
 
 def scored_reports(spark: SparkSession, folder: str) -> DataFrame:

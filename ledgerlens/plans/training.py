@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +10,7 @@ from ledgerlens.operators import ml, training
 from ledgerlens.plans.reports import current_reports
 from ledgerlens.schema import RATIO_FIELDS
 from ledgerlens.sources.report_files import read_training_set, write_training_set
-from ledgerlens.workspace import run_dir
+from ledgerlens.workspace import ensure_checkpoint_dir, run_dir
 
 def financial_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Six ratios of every current report, missing amounts as zero."""
@@ -103,7 +102,8 @@ def _fitted(spark: SparkSession, folder: str):
     target = run_dir(spark, "training_set")
     write_training_set(training_set(spark, folder), target)
     rows = read_training_set(spark, target)
-    split = ml.train_test_split(ml.scaled_features(rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    split = ml.train_test_split(ml.scaled_features(rows)).checkpoint(eager=True)
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
     model = ml.train_forest(train)

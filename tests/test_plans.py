@@ -43,7 +43,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
 
 
 def test_statement_scan_is_pruned_and_filtered(spark, sf001):
-    plan = _plan(assembly.assembled_reports(spark, sf001))
+    plan = _plan(assembly.joined_statements(spark, sf001))
     scans = [line for line in plan.splitlines() if "statement_lines.parquet" in line or "FileScan parquet" in line]
     text = "\n".join(scans)
     assert "In(statement, [balance,income])" in plan
