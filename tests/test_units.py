@@ -295,3 +295,41 @@ def test_results_ignore_input_partitioning(spark, sf001, name):
         return sorted((tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()), key=str)
 
     assert rows(run(shuffled)) == rows(run(msgs))
+
+
+@pytest.mark.parametrize("partitions", [3, 12])
+def test_leaderboard_matches_brute_force_on_hot_year(spark, partitions):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(1500):
+        year = 2020 if i < 1000 else rng.choice([2018, 2019])
+        score = None if rng.random() < 0.03 else round(rng.choice([rng.uniform(-2, 6), 4.0, 4.5]), 2)
+        rows.append((f"T{i:04d}", year, score))
+    df = spark.createDataFrame(rows, "ticker string, year int, Z_Score double").withColumn(
+        "Health_Zone", scoring.health_zone_expr(F.col("Z_Score"))
+    ).repartition(partitions)
+    got = {(r.year, r.ticker): r for r in peers.leaderboard(df).collect()}
+
+    def half_up(x):
+        return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+    expected = {}
+    for year in {y for _, y, _ in rows}:
+        group = [(t, z) for t, y, z in rows if y == year]
+        cents = [round(z * 100) for _, z in group if z is not None]
+        n, s, q = len(cents), sum(cents), sum(c * c for c in cents)
+        mean = float((Decimal(s) / Decimal(n) / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        std = half_up(math.sqrt((n * q - s * s) / (n * (n - 1))) / 100) if n >= 2 else 0.0
+        for t, z in group:
+            rank = 1 + sum(1 for _, z2 in group if z2 is not None and (z is None or z2 > z))
+            if rank <= 5:
+                perf = "Outperforming" if z is not None and z > mean else "Underperforming"
+                anomaly = "YES" if z is not None and abs(z - mean) > 2 * std else "No"
+                expected[(year, t)] = (rank, z, perf, anomaly, mean)
+    assert set(got) == set(expected)
+    for key, (rank, z, perf, anomaly, mean) in expected.items():
+        r = got[key]
+        assert (r.Rank, r.Z_Score, r.Performance, r.Is_Anomaly, r.Yearly_Avg_Z) == (rank, z, perf, anomaly, mean)
