@@ -1,8 +1,8 @@
 """HTML statement filings: labelled amounts from the rows of each filing's table.
 
-Parsing is expression-only (regular expressions in the JVM), and each filing is exploded into its
-table rows inside its own task, so a page with tens of kilobytes of notes costs only its own
-task a little more time.
+Parsing is expression-only (regular expressions and array functions in the JVM) and stays
+within each filing's record, so a page with tens of kilobytes of notes costs only its own task a
+little more time and no filing's rows are ever shuffled.
 """
 
 from __future__ import annotations
@@ -20,35 +20,39 @@ def filing_line_items(filings: DataFrame) -> DataFrame:
     A row counts when it has at least two ``<td>`` cells and its cleaned first cell equals a
     mapped label ignoring case; ``line_item`` is the canonical label and ``value`` the parsed
     second cell (NULL when it is not an amount).
+
+    All of a filing's rows come from its own record, so the matching and the first-row choice
+    run on arrays inside that record: the job is a narrow map with no shuffle.
     """
     canonical = F.create_map(
         *[x for label in MAPPED_LABELS for x in (F.lit(label.lower()), F.lit(label))]
     )
-    rows = filings.select(
-        "filing_id",
-        "ticker",
-        "statement",
-        "period_end",
-        F.posexplode(table_rows(F.col("html"))).alias("pos", "row"),
+    rows = F.transform(
+        table_rows(F.col("html")), lambda r, i: F.struct(i.alias("pos"), row_cells(r).alias("cells"))
+    )
+    items = F.transform(
+        F.filter(rows, lambda x: F.size(x["cells"]) >= 2),
+        lambda x: F.struct(
+            canonical[F.lower(cell_label(x["cells"][0]))].alias("line_item"),
+            x["pos"].alias("pos"),
+            cell_amount(x["cells"][1]).alias("value"),
+        ),
     )
-    cells = rows.withColumn("cells", row_cells(F.col("row"))).where(F.size("cells") >= 2)
-    items = cells.select(
+    # Sorted by label, then row position, so the first row of each label leads its run.
+    ordered = filings.select(
         "filing_id",
         "ticker",
         "statement",
         "period_end",
-        "pos",
-        canonical[F.lower(cell_label(F.col("cells")[0]))].alias("line_item"),
-        cell_amount(F.col("cells")[1]).alias("value"),
-    ).where(F.col("line_item").isNotNull())
-    first = items.groupBy("filing_id", "line_item").agg(
-        F.min_by(
-            F.struct("ticker", "statement", "period_end", "value"), F.col("pos")
-        ).alias("r")
+        F.array_sort(F.filter(items, lambda x: x["line_item"].isNotNull())).alias("items"),
     )
-    return first.select(
-        "filing_id", "r.ticker", "r.statement", "r.period_end", "line_item", "r.value"
+    firsts = F.filter(
+        F.col("items"),
+        lambda x, i: (i == 0) | (x["line_item"] != F.element_at(F.col("items"), i)["line_item"]),
     )
+    return ordered.select(
+        "filing_id", "ticker", "statement", "period_end", F.inline(firsts)
+    ).select("filing_id", "ticker", "statement", "period_end", "line_item", "value")
 
 
 def current_filings(filings: DataFrame) -> DataFrame:

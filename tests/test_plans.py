@@ -53,3 +53,8 @@ def test_statement_scan_is_pruned_and_filtered(spark, sf001):
 def test_prints_are_read_once_for_assembly(spark, sf001):
     plan = _plan(assembly.assembled_reports(spark, sf001))
     assert plan.count("trade_prints.parquet") == 1
+
+
+def test_filing_parsing_has_no_shuffle(spark, sf001):
+    plan = _plan(assembly.filing_line_items(spark, sf001))
+    assert "Exchange" not in plan
