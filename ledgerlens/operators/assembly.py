@@ -35,37 +35,53 @@ def select_universe(reports: DataFrame, watchlist: DataFrame, list_name: str) ->
     return reports.join(members, "ticker", "left_semi")
 
 
-def reports_from_filings(filings: DataFrame, items: DataFrame, closes: DataFrame) -> DataFrame:
+def reports_from_filings(filings: DataFrame, closes: DataFrame) -> DataFrame:
     """One report per counted income filing, with the counted balance filing of the same ticker
-    and period end. Only the latest filing per (ticker, statement, period_end) counts. An absent
-    or NULL item is 0.0, except retained earnings and market cap, which stay NULL; with no
-    balance filing every balance field follows that rule. The price is resolved as for
-    statement-line reports."""
+    and period end. Only the latest filing per (ticker, statement, period_end) counts (ties:
+    greater filing id), so an amendment replaces the original. An absent or NULL item is 0.0,
+    except retained earnings and market cap, which stay NULL; with no balance filing every
+    balance field follows that rule. The price is resolved as for statement-line reports.
+
+    Items are parsed and pivoted inside each filing's record; a single aggregation by
+    (ticker, period_end) then keeps the latest income and balance filing with ``max_by``.
+    """
     from ledgerlens.schema import BALANCE_ITEMS, INCOME_ITEMS, NULLABLE_ITEMS
-    from ledgerlens.sources.filings import current_filings
+    from ledgerlens.sources.filings import filing_items
+
+    def item(label: str) -> F.Column:
+        return F.try_element_at(
+            F.filter(F.col("items"), lambda x: x["line_item"] == label), F.lit(1)
+        )["value"]
 
-    counted = filings.join(current_filings(filings), "filing_id", "left_semi").select(
-        "filing_id", "ticker", "statement", "period_end"
+    per_filing = filing_items(filings).select(
+        "ticker",
+        "statement",
+        "period_end",
+        F.struct("filed_at", "filing_id").alias("version"),
+        F.struct(*[item(label).alias(n) for n, label in INCOME_ITEMS.items()]).alias("income"),
+        F.struct(*[item(label).alias(n) for n, label in BALANCE_ITEMS.items()]).alias("balance"),
     )
-    amounts = items.select("filing_id", "line_item", "value")
-    lines = counted.join(amounts, "filing_id", "left")
 
-    def field(statement: str, name: str, label: str):
-        hit = (F.col("statement") == statement) & (F.col("line_item") == label)
-        value = F.max(F.when(hit, F.col("value")))
-        if name in NULLABLE_ITEMS:
-            return value.alias(name)
-        return F.coalesce(value, F.lit(0.0)).alias(name)
+    def latest(statement: str) -> F.Column:
+        mine = F.col("statement") == statement
+        return F.max_by(F.when(mine, F.col(statement)), F.when(mine, F.col("version")))
 
-    periods = lines.groupBy("ticker", "period_end").agg(
+    periods = per_filing.groupBy("ticker", "period_end").agg(
         F.max(F.col("statement") == "income").alias("has_income"),
-        *[field("income", n, label) for n, label in INCOME_ITEMS.items()],
-        *[field("balance", n, label) for n, label in BALANCE_ITEMS.items()],
+        latest("income").alias("i"),
+        latest("balance").alias("b"),
     )
-    periods = periods.where("has_income").withColumns(
-        {
-            "report_date": F.date_format("period_end", "yyyy-MM-dd"),
-            "year": F.year("period_end"),
-        }
+
+    def field(part: str, name: str) -> F.Column:
+        value = F.col(f"{part}.{name}")
+        return value.alias(name) if name in NULLABLE_ITEMS else F.coalesce(value, F.lit(0.0)).alias(name)
+
+    reports = periods.where("has_income").select(
+        "ticker",
+        "period_end",
+        F.date_format("period_end", "yyyy-MM-dd").alias("report_date"),
+        F.year("period_end").alias("year"),
+        *[field("i", n) for n in INCOME_ITEMS],
+        *[field("b", n) for n in BALANCE_ITEMS],
     )
-    return resolve_close_price(periods, closes).select(*REPORT_FIELDS)
+    return resolve_close_price(reports, closes).select(*REPORT_FIELDS)

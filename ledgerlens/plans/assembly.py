@@ -121,9 +121,7 @@ def filing_line_items(spark: SparkSession, folder: str) -> DataFrame:
 def filing_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Annual reports built from the counted HTML filings and trade prints."""
     filings = read_table(spark, folder, "filings")
-    return assembly.reports_from_filings(
-        filings, parse_filings(filings), _close_prices(spark, folder)
-    )
+    return assembly.reports_from_filings(filings, _close_prices(spark, folder))
 
 
 def filings_to_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -14,15 +14,13 @@ from ledgerlens.functions.html import cell_amount, cell_label, row_cells, table_
 from ledgerlens.schema import MAPPED_LABELS
 
 
-def filing_line_items(filings: DataFrame) -> DataFrame:
-    """One row per filing and mapped label found in its table: the first matching row wins.
+def filing_items(filings: DataFrame) -> DataFrame:
+    """Each filing with ``items``: its matched (line_item, pos, value) structs, the first table
+    row of each mapped label only, computed inside the filing's record (no shuffle).
 
     A row counts when it has at least two ``<td>`` cells and its cleaned first cell equals a
     mapped label ignoring case; ``line_item`` is the canonical label and ``value`` the parsed
     second cell (NULL when it is not an amount).
-
-    All of a filing's rows come from its own record, so the matching and the first-row choice
-    run on arrays inside that record: the job is a narrow map with no shuffle.
     """
     canonical = F.create_map(
         *[x for label in MAPPED_LABELS for x in (F.lit(label.lower()), F.lit(label))]
@@ -39,19 +37,26 @@ def filing_line_items(filings: DataFrame) -> DataFrame:
         ),
     )
     # Sorted by label, then row position, so the first row of each label leads its run.
-    ordered = filings.select(
-        "filing_id",
-        "ticker",
-        "statement",
-        "period_end",
-        F.array_sort(F.filter(items, lambda x: x["line_item"].isNotNull())).alias("items"),
-    )
+    ordered = filings.withColumn(
+        "items", F.array_sort(F.filter(items, lambda x: x["line_item"].isNotNull()))
+    ).drop("html")
     firsts = F.filter(
         F.col("items"),
-        lambda x, i: (i == 0) | (x["line_item"] != F.element_at(F.col("items"), i)["line_item"]),
+        lambda x, i: F.when(i == 0, F.lit(True)).otherwise(
+            x["line_item"] != F.element_at(F.col("items"), i)["line_item"]
+        ),
     )
-    return ordered.select(
-        "filing_id", "ticker", "statement", "period_end", F.inline(firsts)
+    return ordered.withColumn("items", firsts)
+
+
+def filing_line_items(filings: DataFrame) -> DataFrame:
+    """One row per filing and mapped label found in its table: the first matching row wins.
+
+    All of a filing's rows come from its own record, so the matching and the first-row choice
+    run on arrays inside that record: the job is a narrow map with no shuffle.
+    """
+    return filing_items(filings).select(
+        "filing_id", "ticker", "statement", "period_end", F.inline("items")
     ).select("filing_id", "ticker", "statement", "period_end", "line_item", "value")
 
 
