@@ -51,7 +51,7 @@ def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     out = np.zeros((len(bounds) - 1, *values.shape[1:]), np.float64)
     filled = np.flatnonzero(np.diff(bounds))
     if len(filled):
-        out[filled] = np.add.reduceat(values, bounds[filled], axis=0)
+        out[filled] = np.add.reduceat(values, bounds[filled], axis=0, dtype=np.float64)
     return out
 
 

@@ -1,9 +1,10 @@
 """Language-model scores by prediction by partial matching (PPM) over the bytes of words.
 
 The model is a trie of byte contexts: up to ``ORDER`` symbols before a byte, back to the start of its
-word. A context predicts a symbol that it has seen by its count. For others it escapes to the next
-shorter context, where the symbols seen above are excluded. A context's escape estimate is its number
-of distinct symbols over all its counts and that number.
+word and the kind of text that it stands in. A text's kind follows from its most frequent word, which
+mostly tells its language, and is coded before the text. A context predicts a symbol that it has seen by
+its count less one half. What that leaves is its estimate for an escape to the next shorter context, where
+the symbols seen above are excluded.
 
 Neither the words nor the trie have to fit in one place. Documents are dealt into blocks. Each block
 lists its distinct words and trie nodes, packed in arrays by slices of their hashes. The corpus
@@ -21,57 +22,86 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.llm.encoded_words import ragged
+from ledgerlens.llm.factorization import sums_by_text
 from ledgerlens.llm.quality import held_out
 from ledgerlens.llm.spans import Texts, mix, pieces, signed, text_bytes, words
 from ledgerlens.sources.tables import read_table
 from ledgerlens.workspace import ensure_checkpoint_dir
 
-ORDER = 4
+ORDER = 6
 BLOCK_BYTES = 32 * 1024 * 1024  # of text
 BITS = 9  # of a symbol: 1 to 256 for bytes
-WORD_END, TEXT_END, WORD_START = 257, 258, 259
+WORD_END, TEXT_END, WORD_START, FIRST_KIND = 257, 258, 259, 260
+KINDS = 2**BITS - FIRST_KIND  # of texts, told apart by their most frequent word
 SYMBOLS = 258
 END_TOKEN = np.uint64(0x5EED)  # stands for the end of a text among the hashes of words
 PACKED = "block int, slice int, of_words boolean, keys array<long>, counts array<long>"
 
 
+def text_kinds(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A number for each text that its most frequent word decides; 0 for texts without words."""
+    kinds = np.zeros(len(bounds) - 1, np.int64)
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        if b > a:
+            own, counts = np.unique(hashes[a:b], return_counts=True)
+            kinds[i] = int(own[np.argmax(counts)] >> np.uint64(40)) % KINDS
+    return kinds
+
+
 class Vocabulary:
-    """The distinct words of some texts, by sorted hash, with the bytes of one occurrence of each."""
+    """The distinct words of some texts, told apart by kind of text, and the trie nodes they reach.
+
+    ``hashes`` and ``entries`` have every word in turn, text i from bounds[i] to bounds[i + 1].
+    ``keys`` are the distinct entries, which have ``sizes`` nodes each.
+    """
 
     def __init__(self, texts: Texts):
-        parts, bounds, at = [], [np.zeros(1, np.int64)], 0
-        spans = []
+        hashes, bounds, at, spans = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0, [np.zeros((2, 0), np.int64)]
         for first, _, part in pieces(texts):
             found = words(part)
-            parts.append(found.hashes)
+            hashes.append(found.hashes)
             spans.append(np.stack([found.starts, found.ends]) + texts.offsets[first])
             bounds.append(found.bounds[1:] + at)
             at += len(found.hashes)
-        self.hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
-        self.bounds = np.concatenate(bounds)
-        self.keys, first = np.unique(self.hashes, return_index=True)
-        starts, ends = np.concatenate([np.zeros((2, 0), np.int64), *spans], axis=1)[:, first]
-        self.nodes, self.sizes = trie_nodes(texts.data, starts, ends)
+        self.hashes, self.bounds = np.concatenate(hashes), np.concatenate(bounds)
+        self.kinds = text_kinds(self.hashes, self.bounds)
+        kinds = np.repeat(self.kinds, np.diff(self.bounds))
+        self.keys, first, self.entries = np.unique(
+            mix(self.hashes + kinds.astype(np.uint64)), return_index=True, return_inverse=True
+        )
+        starts, ends = np.concatenate(spans, axis=1)[:, first]
+        self.words = self.hashes[first]
+        self.nodes, self.sizes = trie_nodes(texts.data, starts, ends, kinds[first])
 
 
-def trie_nodes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def trie_nodes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The trie node (longest context and symbol) of each symbol of each word; symbols per word."""
     sizes = ends - starts + 1
     at = ragged(starts, sizes)
-    place = at - np.repeat(starts, sizes)
+    place, kinds = at - np.repeat(starts, sizes), np.repeat(kinds + FIRST_KIND, sizes)
     letters = data[np.minimum(at, max(len(data) - 1, 0))].astype(np.int64)
     letters[(letters >= ord("A")) & (letters <= ord("Z"))] += 32
     symbols = np.where(place == np.repeat(sizes - 1, sizes), WORD_END, letters + 1)
     nodes = symbols.copy()
     for back in range(1, ORDER + 1):
         before = np.zeros_like(symbols)
-        before[back:] = symbols[:-back] if len(symbols) > back else symbols[:0]
-        before = np.where(place >= back, before, np.where(place == back - 1, WORD_START, 0))
+        before[back:] = symbols[:-back]
+        before[place < back] = 0
+        before[place == back - 1] = WORD_START
+        before = np.where(place == back - 2, kinds, before)
         nodes |= before << (BITS * back)
     return nodes, sizes
 
 
-TEXT_END_NODE = TEXT_END | WORD_START << BITS
+def end_nodes(kinds: np.ndarray) -> np.ndarray:
+    """The trie nodes of the ends of texts, which stand where a word could start."""
+    return TEXT_END | WORD_START << BITS | (kinds + FIRST_KIND) << 2 * BITS
+
+
+def kind_nodes(kinds: np.ndarray) -> np.ndarray:
+    """Keys for the kinds of texts themselves, apart from all trie nodes."""
+    return -1 - kinds
 
 
 def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
@@ -107,16 +137,14 @@ def count_blocks(documents: DataFrame, slices: int) -> DataFrame:
     def count(group: pa.Table) -> pa.Table:
         found, block = Vocabulary(group_text(group)), group["block"][0].as_py()
         train = group["train"].to_numpy()
-        own = found.hashes[np.repeat(train, np.diff(found.bounds))]
-        seen, n = np.unique(own, return_counts=True)
-        counts = np.zeros(len(found.keys), np.int64)
-        counts[np.searchsorted(found.keys, seen)] = n
-        nodes, at = np.unique(found.nodes, return_inverse=True)
-        sums = np.bincount(at, np.repeat(counts, found.sizes), len(nodes)).astype(np.int64)
-        texts = int(train.sum())
+        counts = np.bincount(found.entries, np.repeat(train, np.diff(found.bounds)), len(found.keys))
+        tokens, at = np.unique(np.append(found.words, END_TOKEN), return_inverse=True)
+        totals = np.bincount(at, np.append(counts, train.sum()), len(tokens))
+        ends = [make(found.kinds) for make in (end_nodes, kind_nodes)]
+        nodes, at = np.unique(np.concatenate([found.nodes, *ends]), return_inverse=True)
+        sums = np.bincount(at, np.concatenate([np.repeat(counts, found.sizes), train, train]), len(nodes))
         return pa.concat_tables([
-            packed(block, True, signed(np.append(found.keys, END_TOKEN)), np.append(counts, texts), slices),
-            packed(block, False, np.append(nodes, TEXT_END_NODE), np.append(sums, texts), slices),
+            packed(block, True, signed(tokens), totals, slices), packed(block, False, nodes, sums, slices)
         ])
 
     return documents.groupBy("block").applyInArrow(count, PACKED)
@@ -168,10 +196,10 @@ def node_probabilities(nodes: DataFrame) -> DataFrame:
         level = level.select(
             "key", "n", "shorter", total.alias("total"), distinct.alias("distinct"), excluded.alias("excluded")
         )
-        escape = F.col("distinct") / (F.col("total") + F.col("distinct"))
+        escape = F.col("distinct") / (2 * F.col("total"))
         below = level.select(
             "key",
-            F.when(seen, F.col("n") / (F.col("total") + F.col("distinct")))
+            F.when(seen, (F.col("n") - 0.5) / F.col("total"))
             .when(F.col("total") == 0, F.col("shorter"))
             .otherwise(escape * F.col("shorter") / F.greatest(1 - F.col("excluded"), F.lit(1e-12))).alias("p"),
         )
@@ -226,7 +254,10 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
     n, v = training["n"] or 0, training["v"] or 0
     nodes = once.where("NOT of_words").select(F.explode(F.arrays_zip("keys", "counts")).alias("x"))
     nodes = nodes.select(F.col("x.keys").alias("key"), F.col("x.counts").alias("n"))
-    answers = answer_nodes(requests.where("NOT of_words"), node_probabilities(nodes), slices)
+    texts = nodes.where("key < 0").agg(F.sum("n")).first()[0] or 0
+    kinds = nodes.where("key < 0").select("key", ((F.col("n") + 1) / (texts + KINDS)).alias("p"))
+    probabilities = node_probabilities(nodes.where("key >= 0")).union(kinds)
+    answers = answer_nodes(requests.where("NOT of_words"), probabilities, slices)
     model = answers.withColumn("of_words", F.lit(False)).unionByName(
         totals.where("of_words AND block >= 0").select(
             "block", "keys", F.col("counts").cast("array<double>").alias("logs"), "of_words"
@@ -243,18 +274,18 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
         (tokens, counts), (known, logs) = tables
         found = Vocabulary(group_text(group))
         lookup = lambda keys, values, wanted: values[np.searchsorted(keys, wanted)]
-        per_node = lookup(known, logs, found.nodes.view(np.uint64))
-        per_word = np.add.reduceat(per_node, np.cumsum(found.sizes) - found.sizes) if len(found.keys) else per_node
-        count = lookup(tokens, counts, found.keys)
-        at = np.searchsorted(found.keys, found.hashes)
-        sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[at])])[found.bounds])
-        end, end_log = lookup(tokens, counts, END_TOKEN), lookup(known, logs, np.uint64(TEXT_END_NODE))
+        node_logs = lambda nodes: lookup(known, logs, nodes.view(np.uint64))
+        per_word = sums_by_text(node_logs(found.nodes), np.concatenate([[0], np.cumsum(found.sizes)]))
+        count = lookup(tokens, counts, found.words)
+        sums = lambda values: sums_by_text(values[found.entries], found.bounds)
+        end = lookup(tokens, counts, END_TOKEN)
+        around = node_logs(end_nodes(found.kinds)) + node_logs(kind_nodes(found.kinds))
         base = lambda c: np.log10((c + 1) / (n + v + 1))
         texts = len(found.bounds) - 1
         return pa.table({
             "doc_id": group["doc_id"], "n_tokens": np.diff(found.bounds) + 1,
-            "n_known": sums((count > 0).astype(np.int64)) + int(end > 0), "train_tokens": np.full(texts, n),
-            "base_score": sums(base(count)) + base(end), "score": sums(per_word) + end_log,
+            "n_known": sums(count > 0).astype(np.int64) + int(end > 0), "train_tokens": np.full(texts, n),
+            "base_score": sums(base(count)) + base(end), "score": sums(per_word) + around,
         })
 
     return dealt.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
