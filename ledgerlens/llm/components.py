@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.workspace import ensure_checkpoint_dir
+from ledgerlens.workspace import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,42 +14,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has long columns a and b; self-links, nulls and repeats are ignored. Returns one row
     (id, component) for each id with a link to another one. Each round moves every id to the
     neighbour that comes first in an order drawn anew, which leaves a fraction of the ids, so the
-    number of rounds grows with the logarithm of the input. Each round is checkpointed.
+    number of rounds grows with the logarithm of the input. Each round is written to the shared folder.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = (
-        links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .where("a < b").distinct().checkpoint()
-    )
-    places, turn = None, 0
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    links = stored(links.select(*ends).where("a < b").distinct(), "links")
+    moves: list[DataFrame] = []
     while not links.isEmpty():
-        turn += 1
-        order = F.struct(F.xxhash64(F.lit(turn), "b").alias("rank"), F.col("b").alias("id"))
-        ends = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = (
-            ends.groupBy("a").agg(F.min(order).alias("first"))
-            .select(
-                F.col("a").alias("id"),
-                F.when(F.xxhash64(F.lit(turn), "a") < F.col("first.rank"), F.col("a"))
-                .otherwise(F.col("first.id")).alias("to"),
-            )
-            .checkpoint()
+        turn = F.lit(len(moves))
+        order = F.struct(F.xxhash64(turn, "b").alias("rank"), F.col("b").alias("id"))
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min(order).alias("first"))
+        stays = F.xxhash64(turn, "a") < F.col("first.rank")
+        moves.append(stored(
+            first.select(F.col("a").alias("id"), F.when(stays, F.col("a")).otherwise(F.col("first.id")).alias("to")),
+            "moves",
+        ))
+        moved = (
+            links.join(moves[-1].select(F.col("id").alias("a"), F.col("to").alias("to_a")), "a")
+            .join(moves[-1].select(F.col("id").alias("b"), F.col("to").alias("to_b")), "b")
+            .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
         )
-        if places is None:
-            places = moves.select("id", F.col("to").alias("place"))
-        else:
-            places = places.join(
-                moves.select(F.col("id").alias("place"), "to"), "place", "left"
-            ).select("id", F.coalesce("to", "place").alias("place"))
-        places = places.checkpoint()
-        links = (
-            links.join(moves.select(F.col("id").alias("a"), F.col("to").alias("to_a")), "a")
-            .join(moves.select(F.col("id").alias("b"), F.col("to").alias("to_b")), "b")
-            .where("to_a <> to_b")
-            .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-            .distinct().checkpoint()
-        )
-    if places is None:
+        links = stored(moved.select(*ends).where("a < b").distinct(), "links")
+    if not moves:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    places = moves[0].select("id", F.col("to").alias("place"))
+    for later in moves[1:]:
+        places = places.join(later.withColumnRenamed("id", "place"), "place", "left").select(
+            "id", F.coalesce("to", "place").alias("place")
+        )
+    places = stored(places, "places")
     smallest = places.groupBy("place").agg(F.min("id").alias("component"))
     return places.join(smallest, "place").select("id", "component")

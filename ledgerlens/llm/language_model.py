@@ -26,9 +26,9 @@ from ledgerlens.llm.factorization import sums_by_text
 from ledgerlens.llm.quality import held_out
 from ledgerlens.llm.spans import Texts, mix, pieces, signed, text_bytes, words
 from ledgerlens.sources.tables import read_table
-from ledgerlens.workspace import ensure_checkpoint_dir
+from ledgerlens.workspace import stored
 
-ORDER = 6
+ORDER = 5
 BLOCK_BYTES = 32 * 1024 * 1024  # of text
 BITS = 9  # of a symbol: 1 to 256 for bytes
 WORD_END, TEXT_END, WORD_START, FIRST_KIND = 257, 258, 259, 260
@@ -74,6 +74,18 @@ class Vocabulary:
         self.nodes, self.sizes = trie_nodes(texts.data, starts, ends, kinds[first])
 
 
+    def tokens(self) -> np.ndarray:
+        """The sorted hashes of the distinct words and the end of a text."""
+        return np.unique(np.append(self.words, END_TOKEN))
+
+    def reached(self) -> np.ndarray:
+        """The nodes of all distinct words, then those of each text's end and kind."""
+        return np.concatenate([self.nodes, end_nodes(self.kinds), kind_nodes(self.kinds)])
+
+    def all_nodes(self) -> np.ndarray:
+        return np.unique(self.reached())
+
+
 def trie_nodes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The trie node (longest context and symbol) of each symbol of each word; symbols per word."""
@@ -138,10 +150,10 @@ def count_blocks(documents: DataFrame, slices: int) -> DataFrame:
         found, block = Vocabulary(group_text(group)), group["block"][0].as_py()
         train = group["train"].to_numpy()
         counts = np.bincount(found.entries, np.repeat(train, np.diff(found.bounds)), len(found.keys))
-        tokens, at = np.unique(np.append(found.words, END_TOKEN), return_inverse=True)
+        tokens, nodes = found.tokens(), found.all_nodes()
+        at = np.searchsorted(tokens, np.append(found.words, END_TOKEN))
         totals = np.bincount(at, np.append(counts, train.sum()), len(tokens))
-        ends = [make(found.kinds) for make in (end_nodes, kind_nodes)]
-        nodes, at = np.unique(np.concatenate([found.nodes, *ends]), return_inverse=True)
+        at = np.searchsorted(nodes, found.reached())
         sums = np.bincount(at, np.concatenate([np.repeat(counts, found.sizes), train, train]), len(nodes))
         return pa.concat_tables([
             packed(block, True, signed(tokens), totals, slices), packed(block, False, nodes, sums, slices)
@@ -151,21 +163,25 @@ def count_blocks(documents: DataFrame, slices: int) -> DataFrame:
 
 
 def total_counts(requests: DataFrame) -> DataFrame:
-    """Replace the counts of each block by those of all blocks; block -1 has each key once."""
+    """For each row of requests, the counts of its keys in all blocks, without the keys.
+
+    A further row for each slice, with block -1, has each key once.
+    """
 
     def total(group: pa.Table) -> pa.Table:
         keys, which = np.unique(flat(group["keys"]), return_inverse=True)
         sums = np.bincount(which, flat(group["counts"]), len(keys)).astype(np.int64)
         sizes = [len(x) for x in group["keys"]]
-        offsets = pa.array(np.concatenate([[0], np.cumsum([*sizes, len(keys)])]).astype(np.int32))
-        lists = [np.concatenate(x) for x in ((flat(group["keys"]), keys), (sums[which], sums))]
+        lists = lambda lengths, values: pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values)
+        )
         n = len(sizes) + 1
         return pa.table({
             "block": pa.array([*group["block"].to_pylist(), -1], pa.int32()),
             "slice": pa.array([group["slice"][0].as_py()] * n, pa.int32()),
             "of_words": pa.array([group["of_words"][0].as_py()] * n),
-            "keys": pa.ListArray.from_arrays(offsets, pa.array(lists[0])),
-            "counts": pa.ListArray.from_arrays(offsets, pa.array(lists[1])),
+            "keys": lists([0] * (n - 1) + [len(keys)], keys),
+            "counts": lists([*sizes, len(keys)], np.concatenate([sums[which], sums])),
         })
 
     return requests.groupBy("slice", "of_words").applyInArrow(total, PACKED)
@@ -219,13 +235,20 @@ def answer_nodes(requests: DataFrame, probabilities: DataFrame, slices: int) ->
         found = np.log10(p[order])[np.searchsorted(keys[order], flat(asked["keys"]))]
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in asked["keys"]])]).astype(np.int32)
         return pa.table({
-            "block": asked["block"], "keys": asked["keys"],
-            "logs": pa.ListArray.from_arrays(pa.array(offsets), pa.array(found)),
+            "block": asked["block"], "slice": asked["slice"],
+            "values": pa.ListArray.from_arrays(pa.array(offsets), pa.array(found)),
         })
 
     return requests.groupBy("slice").cogroup(
         probabilities.withColumn("slice", slot("key")).groupBy("slice")
-    ).applyInArrow(answer, "block int, keys array<long>, logs array<double>")
+    ).applyInArrow(answer, "block int, slice int, values array<double>")
+
+
+def in_key_order(answers: pa.Table, keys: np.ndarray, slices: int) -> np.ndarray:
+    """The values that a block got for its sorted keys, which it had listed slice by slice."""
+    out = np.empty(len(keys))
+    out[np.argsort(slice_of(keys, slices), kind="stable")] = flat(answers.sort_by("slice")["values"])
+    return out
 
 
 def text_scores(documents: DataFrame, train: Column) -> DataFrame:
@@ -236,7 +259,6 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
     base_score that by word counts with one added to each. Null and empty texts have the end alone.
     doc_id must be unique; other columns are ignored.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     slices = blocks
@@ -244,8 +266,8 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
         "doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
     )
-    requests = count_blocks(dealt, slices).checkpoint()
-    totals = total_counts(requests).checkpoint()
+    requests = stored(count_blocks(dealt, slices), "requests")
+    totals = stored(total_counts(requests), "totals")
     once = totals.where("block = -1")
     training = once.where("of_words").agg(
         F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, x: s + x)).alias("n"),
@@ -260,21 +282,18 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
     answers = answer_nodes(requests.where("NOT of_words"), probabilities, slices)
     model = answers.withColumn("of_words", F.lit(False)).unionByName(
         totals.where("of_words AND block >= 0").select(
-            "block", "keys", F.col("counts").cast("array<double>").alias("logs"), "of_words"
+            "block", "slice", F.col("counts").cast("array<double>").alias("values"), "of_words"
         )
     )
 
     def score(group: pa.Table, own: pa.Table) -> pa.Table:
-        tables = []
-        for of_words in (True, False):
-            rows = own.filter(pc.equal(own["of_words"], of_words))
-            keys = flat(rows["keys"])
-            order = np.argsort(keys.view(np.uint64))
-            tables.append((keys.view(np.uint64)[order], flat(rows["logs"])[order]))
-        (tokens, counts), (known, logs) = tables
         found = Vocabulary(group_text(group))
+        answers = [own.filter(pc.equal(own["of_words"], x)) for x in (True, False)]
+        tokens, known = found.tokens(), found.all_nodes()
+        counts = in_key_order(answers[0], tokens, slices)
+        logs = in_key_order(answers[1], known, slices)
         lookup = lambda keys, values, wanted: values[np.searchsorted(keys, wanted)]
-        node_logs = lambda nodes: lookup(known, logs, nodes.view(np.uint64))
+        node_logs = lambda nodes: lookup(known, logs, nodes)
         per_word = sums_by_text(node_logs(found.nodes), np.concatenate([[0], np.cumsum(found.sizes)]))
         count = lookup(tokens, counts, found.words)
         sums = lambda values: sums_by_text(values[found.entries], found.bounds)

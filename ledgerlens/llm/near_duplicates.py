@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.spans import Words, mix, pieces, signed, text_bytes, words
 from ledgerlens.sources.tables import read_table
-from ledgerlens.workspace import ensure_checkpoint_dir
+from ledgerlens.workspace import stored
 
 BANDS = 40
 ROWS = 5  # a pair with similarity 0.8 shares no band once in 8 million times
@@ -138,7 +138,7 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 def confirmed(pairs: DataFrame, documents: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = sets_of(documents.join(ids, "doc_id", "left_semi"), words_per_shingle).checkpoint()
+    sets = stored(sets_of(documents.join(ids, "doc_id", "left_semi"), words_per_shingle), "shingles")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     union = F.size("set_a") + F.size("set_b") - common
@@ -156,22 +156,20 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     text with fewer words than a shingle has one shingle. Null, empty and blank texts have none,
     and are linked with nothing. doc_id must be unique and not null; other columns are ignored.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    signed_docs = signatures(documents, words_per_shingle).checkpoint()
+    signed_docs = stored(signatures(documents, words_per_shingle), "signatures")
     filled = signed_docs.where("digest IS NOT NULL")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_class"))
     heads = filled.join(classes.select(F.col("doc_class").alias("doc_id")), "doc_id", "left_semi")
     keys = heads.select("doc_id", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = keys.join(shared, "bucket").checkpoint()
-    heads = heads.select("doc_id", "signature").join(members.select("doc_id"), "doc_id", "left_semi").checkpoint()
+    members = stored(keys.join(shared, "bucket"), "members")
+    heads = heads.select("doc_id", "signature").join(members.select("doc_id"), "doc_id", "left_semi")
+    heads = stored(heads, "heads")
 
     # Five standard deviations of the estimate below the threshold.
     share = percent / 100 + (1 - percent / 100) / 2**BITS
     spread = math.sqrt(share * (1 - share) / (BANDS * ROWS)) / (1 - 2.0**-BITS)
     alike = estimated_similarity(F.col("x.signature"), F.col("y.signature")) >= percent / 100 - 5 * spread
-    pair = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
-    links = None
     groups = heads.select("doc_id", F.col("doc_id").alias("component"))
     for turn in range(HUB_ROUNDS + 1):
         placed = members.join(groups.join(heads, "doc_id"), "doc_id")
@@ -191,13 +189,17 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
             placed = placed.join(mixed.select("bucket"), "bucket", "left_semi")
             others, apart = placed, F.col("x.component") < F.col("y.component")
         same = F.col("x.bucket") == F.col("y.bucket")
-        pairs = placed.alias("x").join(others.alias("y"), same & apart & alike).select(*pair).distinct()
-        found = confirmed(pairs.checkpoint(), documents, words_per_shingle, percent).checkpoint()
-        links = found if links is None else links.union(found)
-        merged = connected_components(links).withColumnRenamed("id", "doc_id")
-        groups = heads.select("doc_id").join(merged, "doc_id", "left").select(
-            "doc_id", F.coalesce("component", "doc_id").alias("component")
-        ).checkpoint()
+        pairs = placed.alias("x").join(others.alias("y"), same & apart & alike).select(
+            F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
+        ).distinct()
+        found = confirmed(stored(pairs, "pairs"), documents, words_per_shingle, percent)
+        side = lambda name: groups.select(F.col("doc_id").alias(name), F.col("component").alias(f"of_{name}"))
+        links = found.join(side("a"), "a").join(side("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+        merged = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("merged"))
+        groups = stored(
+            groups.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component")),
+            "groups",
+        )
     places = classes.join(groups.withColumnRenamed("doc_id", "doc_class"), "doc_class", "left")
     places = places.select("digest", F.coalesce("component", "doc_class").alias("component"))
     component = F.coalesce("component", "doc_id")
