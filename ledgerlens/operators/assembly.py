@@ -14,13 +14,16 @@ from ledgerlens.operators.statements import (
 from ledgerlens.schema import REPORT_FIELDS
 
 
-def assemble_reports(lines: DataFrame, prints: DataFrame) -> DataFrame:
+def assemble_reports(lines: DataFrame, prints: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """One report per company and income-statement period, in the report message layout.
 
     Companies lacking either statement and periods with an unconvertible mapped amount are
     skipped; the job never stops on them. The result does not depend on the order or repetition
-    of input rows.
+    of input rows. With ``tickers``, a table with that column, only the lines and prints of these
+    companies are processed.
     """
+    if tickers is not None:
+        lines, prints = (x.join(tickers, "ticker", "left_semi") for x in (lines, prints))
     periods = joined_statements(period_summary(lines), companies_with_both_statements(lines))
     priced = resolve_close_price(periods, daily_close_price(prints))
     return priced.select(*REPORT_FIELDS)
@@ -31,8 +34,11 @@ def select_universe(reports: DataFrame, watchlist: DataFrame, list_name: str) ->
 
     A semi join keeps each row once however often its ticker is listed.
     """
-    members = watchlist.where(F.col("list_name") == list_name).select("ticker")
-    return reports.join(members, "ticker", "left_semi")
+    return reports.join(listed_tickers(watchlist, list_name), "ticker", "left_semi")
+
+
+def listed_tickers(watchlist: DataFrame, list_name: str) -> DataFrame:
+    return watchlist.where(F.col("list_name") == list_name).select("ticker")
 
 
 def reports_from_filings(filings: DataFrame, closes: DataFrame) -> DataFrame:

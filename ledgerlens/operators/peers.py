@@ -10,7 +10,7 @@ over a whole peer group of rows:
   keeps only k rows (plus ties) per group and partition before the shuffle;
 * full ranks are a distributed prefix sum over the distinct (group, score) pairs, joined back.
 
-Small results (statistics, rank tables) are broadcast only after their row count is checked.
+Joins are left to Spark, which picks their strategy from the sizes it measures.
 """
 
 from __future__ import annotations
@@ -24,21 +24,8 @@ from ledgerlens.functions import round_half_up_ratio
 from ledgerlens.schema import LEADERBOARD_FIELDS
 from ledgerlens.workspace import ensure_checkpoint_dir
 
-# Largest table broadcast to every task without a shuffle join.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` as a broadcast table when it has at most ``max_rows`` rows, else unchanged.
-
-    At most ``max_rows + 1`` rows are read to decide. A table within the bound is rebuilt from
-    those rows, so the join neither evaluates it again nor depends on a cache; a larger one is
-    returned as it is and joined with a shuffle.
-    """
-    head = df.limit(max_rows + 1).collect()
-    if len(head) <= max_rows:
-        return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
-    return df
+# Scores up to this size are summed exactly; no group of ordinary scores can overflow.
+EXACT_SCORE = 1e8
 
 
 def _cents(score: Column) -> Column:
@@ -55,25 +42,32 @@ def peer_stats(
 ) -> DataFrame:
     """Per peer group: ``reports``, ``scored``, the mean of non-NULL scores and their sample
     deviation, both rounded half up to two places. The mean is NULL with no score; the deviation
-    is 0.0 with fewer than two."""
-    c = _cents(F.col(score))
+    is 0.0 with fewer than two. A group with a score beyond ``EXACT_SCORE`` gets both from floating
+    point sums, which can't overflow."""
+    huge = F.abs(score) > EXACT_SCORE
+    c = _cents(F.when(~huge, F.col(score)))
     sums = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count(score).alias("scored"),
         F.sum(c).alias("_s"),
         F.sum(c * c).alias("_q"),
+        F.max(huge).alias("_huge"),
+        F.avg(score).alias("_mean"),
+        F.stddev_samp(score).alias("_std"),
     )
     n = F.col("scored").cast("decimal(38,0)")
     s = F.col("_s")
     # Sample variance in hundredths squared: (n * sum(c^2) - sum(c)^2) / (n * (n - 1)).
     num = n * F.col("_q") - s * s
     den = n * (n - F.lit(1))
-    std = F.round(F.sqrt(num.cast("double") / den.cast("double")) / F.lit(100.0), 2)
+    exact_std = F.round(F.sqrt(num.cast("double") / den.cast("double")) / F.lit(100.0), 2)
+    std = F.when(F.col("_huge"), F.round("_std", 2)).otherwise(exact_std)
+    mean = F.when(F.col("_huge"), F.round("_mean", 2)).otherwise(round_half_up_ratio(s, F.col("scored")))
     return sums.select(
         *by,
         "reports",
         "scored",
-        F.when(F.col("scored") > 0, round_half_up_ratio(s, F.col("scored"))).alias(avg_name),
+        F.when(F.col("scored") > 0, mean).alias(avg_name),
         F.when(F.col("scored") >= 2, std).otherwise(F.lit(0.0)).alias(std_name),
     )
 
@@ -111,8 +105,7 @@ def peer_comparison(
     ``Is_Anomaly``. Statistics cover the whole group, the row itself included; a NULL group key
     is a group of its own."""
     stats = stats if stats is not None else peer_stats(scored, by, avg_name=avg_name, std_name=std_name)
-    stats = bounded_broadcast(stats.select(*by, avg_name, std_name))
-    joined = _null_safe_join(scored, stats, list(by))
+    joined = _null_safe_join(scored, stats.select(*by, avg_name, std_name), list(by))
     z, mean, std = F.col("Z_Score"), F.col(avg_name), F.col(std_name)
     return joined.withColumns(
         {"Performance": performance_expr(z, mean), "Is_Anomaly": anomaly_expr(z, mean, std)}
@@ -131,12 +124,14 @@ def peer_ranks(
     group: the (group, score) counts are range-partitioned in rank order and checkpointed, which
     fixes each count's partition; running counts are taken within (partition, group), and each
     partition's offset is the total of the earlier partitions of the same group, from a table of
-    partitions times groups.
+    partitions times groups. Rows without a score take the rank after their group's scored rows
+    directly, so that however many there are, they never meet in one join key.
     """
     spark = scored.sparkSession
     ensure_checkpoint_dir(spark)
     order = F.asc_nulls_last("Z_Score") if ascending else F.desc_nulls_last("Z_Score")
-    counts = scored.groupBy(*by, "Z_Score").agg(F.count(F.lit(1)).alias("_n"))
+    with_score = scored.where(F.col("Z_Score").isNotNull())
+    counts = with_score.groupBy(*by, "Z_Score").agg(F.count(F.lit(1)).alias("_n"))
     placed = (
         counts.repartitionByRange(*[F.col(b).asc_nulls_first() for b in by], order)
         .withColumn("_pid", F.spark_partition_id())
@@ -151,12 +146,16 @@ def peer_ranks(
     offsets = totals.select(
         "_pid", *by, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
     )
-    ranks = _null_safe_join(local, bounded_broadcast(offsets), ["_pid", *by]).select(
+    ranks = _null_safe_join(local, offsets, ["_pid", *by]).select(
         *by,
         "Z_Score",
         (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias("Rank"),
     )
-    return _null_safe_join(scored, bounded_broadcast(ranks), [*by, "Z_Score"])
+    ranked = _null_safe_join(with_score, ranks, [*by, "Z_Score"])
+    sizes = placed.groupBy(*by).agg(F.sum("_n").alias("_scored"))
+    rest = _null_safe_join(scored.where(F.col("Z_Score").isNull()), sizes, by)
+    last = (F.coalesce("_scored", F.lit(0)) + 1).cast("int")
+    return ranked.unionByName(rest.withColumn("Rank", last).drop("_scored"))
 
 
 def top_k(

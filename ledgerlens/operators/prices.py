@@ -19,7 +19,10 @@ def _good_prints(prints: DataFrame) -> DataFrame:
 
 
 def _last_price() -> F.Column:
-    return F.max_by("price", F.struct("trade_ts", "print_id")).alias("close")
+    """The price of the last print; time and print id form one number, so that Spark can hash."""
+    time = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', trade_ts)")
+    order = time.cast("decimal(18,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("print_id")
+    return F.max_by("price", order.cast("decimal(38,0)")).alias("close")
 
 
 def daily_close(prints: DataFrame) -> DataFrame:

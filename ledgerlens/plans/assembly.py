@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import assembly, prices, statements
 from ledgerlens.sources.filings import filing_line_items as parse_filings
-from ledgerlens.sources.messages import encode_reports, write_message_folder
+from ledgerlens.sources.messages import (
+    DEFAULT_TOPIC,
+    encode_reports,
+    write_message_folder,
+    write_topic,
+)
 from ledgerlens.sources.report_files import read_reports_csv, write_reports_csv
 from ledgerlens.sources.tables import read_table
-from ledgerlens.workspace import run_dir
+from ledgerlens.workspace import run_dir, stored
 
 DEFAULT_WATCHLIST = "core_ten"
 
@@ -96,20 +101,29 @@ def watchlist_reports(
     spark: SparkSession, folder: str, list_name: str = DEFAULT_WATCHLIST
 ) -> DataFrame:
     """Assembled reports of the companies on one watchlist."""
-    return assembly.select_universe(
-        assembled_reports(spark, folder), read_table(spark, folder, "watchlist"), list_name
-    )
+    tickers = assembly.listed_tickers(read_table(spark, folder, "watchlist"), list_name)
+    prints = read_table(spark, folder, "trade_prints")
+    return assembly.assemble_reports(_lines(spark, folder), prints, tickers)
 
 
-def report_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def report_publish(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    servers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+) -> DataFrame:
     """Assemble every report and publish one keyed JSON message per report.
 
     Messages go to ``target``, a folder of records shaped like the report log (a fresh folder
-    under the shared folder when not given). Returns the published reports.
+    under the shared folder when not given), or to ``topic`` of the Kafka ``servers``. Returns the
+    published reports.
     """
-    reports = assembled_reports(spark, folder)
-    target = target or run_dir(spark, "report_log")
-    write_message_folder(encode_reports(reports), target)
+    reports = stored(assembled_reports(spark, folder), "published_reports")
+    if servers:
+        write_topic(encode_reports(reports), servers, topic)
+    else:
+        write_message_folder(encode_reports(reports), target or run_dir(spark, "report_log"))
     return reports
 
 

@@ -19,12 +19,15 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_message_table(spark, folder)
 
 
-def current_reports(spark: SparkSession, folder: str) -> DataFrame:
+def current_reports(
+    spark: SparkSession, folder: str, log: DataFrame | None = None
+) -> DataFrame:
     """Newest report per (ticker, year) of the whole log, checkpointed: one row per company-year,
     computed once per call from the files as they are now and shared by every step of the job
     (statistics, ranks, boards) instead of decoding the log again."""
     ensure_checkpoint_dir(spark)
-    return reports.latest_reports(decode(messages(spark, folder))).checkpoint(eager=True)
+    log = log if log is not None else messages(spark, folder)
+    return reports.latest_reports(decode(log)).checkpoint(eager=True)
 
 
 def scored_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,10 +150,11 @@ def watchlist_leaderboard(
     spark: SparkSession, folder: str, list_name: str = DEFAULT_WATCHLIST
 ) -> DataFrame:
     """Yearly top five among one watchlist's companies, with statistics over that list only."""
-    universe = select_universe(
-        current_reports(spark, folder), read_table(spark, folder, "watchlist"), list_name
+    listed = select_universe(
+        decode(messages(spark, folder)), read_table(spark, folder, "watchlist"), list_name
     )
-    return peers.leaderboard(scoring.z_scores(universe))
+    ensure_checkpoint_dir(spark)
+    return peers.leaderboard(scoring.z_scores(reports.latest_reports(listed).checkpoint()))
 
 
 def restatement_score_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each job streams its source with an ``availableNow`` trigger into fresh folders under the shared
 folder, then returns the published result read back as a table. Calling ``start_*`` from
-``ledgerlens.streaming`` directly with a Kafka source and no trigger runs the same job live.
+``ledgerlens.streaming`` directly with a Kafka source and no trigger runs the same job live. The boards
+and the store also take ``messages``, a stream such as ``stream_topic`` gives, in place of the folder's log.
 """
 
 from __future__ import annotations
@@ -26,12 +27,15 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def _run_live(spark: SparkSession, folder: str, name: str, **outputs) -> str:
+def _run_live(
+    spark: SparkSession, folder: str, name: str, messages: DataFrame | None = None, **outputs
+) -> str:
     ensure_checkpoint_dir(spark)
     base = run_dir(spark, name)
     paths = {key: f"{base}/{key}" for key, wanted in outputs.items() if wanted}
     live = LiveOutputs(store=f"{base}/store", **paths)
-    _drain(start_live(stream_message_table(spark, folder), f"{base}/checkpoint", live, DRAIN))
+    messages = messages if messages is not None else stream_message_table(spark, folder)
+    _drain(start_live(messages, f"{base}/checkpoint", live, DRAIN))
     return base
 
 
@@ -46,31 +50,39 @@ def scored_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/scored")
 
 
-def report_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def report_store_upsert(
+    spark: SparkSession, folder: str, messages: DataFrame | None = None
+) -> DataFrame:
     """The report store after streaming the whole log: newest report per ticker and year."""
-    base = _run_live(spark, folder, "report_store")
+    base = _run_live(spark, folder, "report_store", messages)
     return spark.read.parquet(f"{base}/store").select(
         *REPORT_FIELDS, "timestamp", "partition", "offset"
     )
 
 
-def live_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def live_leaderboard(
+    spark: SparkSession, folder: str, messages: DataFrame | None = None
+) -> DataFrame:
     """The published yearly top-five board after streaming the whole log."""
-    base = _run_live(spark, folder, "live_leaderboard", board=True)
+    base = _run_live(spark, folder, "live_leaderboard", messages, board=True)
     return spark.read.parquet(f"{base}/board").select(*LEADERBOARD_FIELDS)
 
 
-def live_peer_stats(spark: SparkSession, folder: str) -> DataFrame:
+def live_peer_stats(
+    spark: SparkSession, folder: str, messages: DataFrame | None = None
+) -> DataFrame:
     """Yearly Z-score statistics over the newest reports, after streaming the whole log."""
-    base = _run_live(spark, folder, "live_peer_stats", stats=True)
+    base = _run_live(spark, folder, "live_peer_stats", messages, stats=True)
     return spark.read.parquet(f"{base}/stats").select(
         "year", "reports", "scored", "Yearly_Avg_Z", "Yearly_StdDev"
     )
 
 
-def leaderboard_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def leaderboard_snapshots(
+    spark: SparkSession, folder: str, messages: DataFrame | None = None
+) -> DataFrame:
     """Every published board snapshot, one per micro-batch, tagged with its batch id."""
-    base = _run_live(spark, folder, "leaderboard_snapshots", board=True, snapshots=True)
+    base = _run_live(spark, folder, "leaderboard_snapshots", messages, board=True, snapshots=True)
     return spark.read.parquet(f"{base}/snapshots").select("batch_id", *LEADERBOARD_FIELDS)
 
 

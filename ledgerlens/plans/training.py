@@ -47,12 +47,15 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
     return training.build_training_set(current_reports(spark, folder))
 
 
-def training_set_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def training_set_build(
+    spark: SparkSession, folder: str, target: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
     """Build the training set from the whole log, replace the Parquet output at ``target``
     (a fresh folder under the shared folder when not given), write the rejected reports beside
-    it, show a five-row preview, and return the written set read back."""
+    it, show a five-row preview, and return the written set read back. ``messages``, such as
+    ``read_topic`` gives, take the place of the folder's log."""
     target = target or run_dir(spark, "training_set")
-    reports = current_reports(spark, folder)
+    reports = current_reports(spark, folder, messages)
     write_training_set(training.build_training_set(reports), f"{target}/training")
     training.training_rejects(reports).write.mode("overwrite").parquet(f"{target}/rejects")
     written = read_training_set(spark, f"{target}/training")

@@ -20,11 +20,14 @@ from ledgerlens.schema import (
     REPORT_SCHEMA,
 )
 from ledgerlens.sources.tables import read_table, stream_table
+from ledgerlens.workspace import has_table
 
 DEFAULT_TOPIC = "company_reports"
 
 # Bare NaN and Infinity tokens are part of the log's format.
-_JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_READ_OPTIONS = {
+    "mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false",
+}
 
 # Text fields are parsed as VARIANT so their JSON type can be checked; the rest as typed.
 _TEXT_FIELDS = ("ticker", "report_date")
@@ -131,11 +134,8 @@ def write_message_folder(
     create time.
     """
     spark = messages.sparkSession
-    try:
-        base = spark.read.parquet(path).agg(F.max("offset")).first()[0]
-        base = -1 if base is None else int(base)
-    except Exception:  # the folder does not exist yet
-        base = -1
+    last = spark.read.parquet(path).agg(F.max("offset")).first()[0] if has_table(spark, path) else None
+    base = -1 if last is None else int(last)
     records = messages.select(
         "key",
         "value",
@@ -156,6 +156,16 @@ def _nan_tokens_as_zero(text: Column) -> Column:
     return F.regexp_replace(text, r"([:\[,]\s*)[-+]?(NaN|Infinity)", "$10")
 
 
+def _single_object(text: Column) -> Column:
+    """True when the text is one JSON value in braces and nothing more.
+
+    Text without inner braces is told by its ends; only other text is parsed again.
+    """
+    flat = text.rlike(r"^\s*\{[^{}]*\}\s*$")
+    wrapped = F.concat(F.lit("["), _nan_tokens_as_zero(text), F.lit("]"))
+    return flat | F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+
+
 def decode_reports(messages: DataFrame, keep: Sequence[str] = LOG_POSITION) -> DataFrame:
     """Decode each message value into the fifteen typed report fields.
 
@@ -164,13 +174,18 @@ def decode_reports(messages: DataFrame, keep: Sequence[str] = LOG_POSITION) -> D
     that is not a JSON object gives NULL in every field. Columns in ``keep`` (by default the
     message's log position) are carried along. Works on batch and streaming input alike.
     """
-    parsed = F.from_json(F.col("value").cast("string"), _WIRE_SCHEMA, _JSON_READ_OPTIONS)
+    text = F.col("value").cast("string")
+    parsed = F.from_json(F.when(_single_object(text), text), _WIRE_SCHEMA, _JSON_READ_OPTIONS)
     fields = []
     for name in REPORT_FIELDS:
         field = parsed.getField(name)
         if name in _TEXT_FIELDS:
             # Read as VARIANT so that only a JSON string counts; a number or array is NULL.
             field = F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+        elif name in AMOUNT_FIELDS:
+            # The parser also takes a quoted "NaN" or "Infinity", which is text, for a number.
+            special = F.isnan(field) | (F.abs(field) == float("inf"))
+            field = F.when(~(special & text.rlike(rf'"{name}"\s*:\s*"')), field)
         fields.append(field.alias(name))
     return messages.select(*keep, *fields)
 
@@ -182,14 +197,19 @@ def is_json_object(value: Column, decoded_fields: Sequence[Column]) -> Column:
     extra parse runs for rare rows alone.
     """
     any_field = F.greatest(*[c.isNotNull().cast("int") for c in decoded_fields]) == 1
-    keys = F.json_object_keys(_nan_tokens_as_zero(value.cast("string")))
-    return F.when(any_field, F.lit(True)).otherwise(keys.isNotNull())
+    text = value.cast("string")
+    keys = F.json_object_keys(_nan_tokens_as_zero(text))
+    single_quotes = text.rlike(r"^\s*\{\s*'")
+    return F.when(any_field, F.lit(True)).otherwise(
+        F.coalesce(keys.isNotNull() & _single_object(text) & ~single_quotes, F.lit(False))
+    )
 
 
 def _json_string(c: Column) -> Column:
     """A string column as an escaped JSON string literal, or ``null``: the one element of
     ``to_json([c])`` without its brackets."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(c))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
 def _json_number(c: Column) -> Column:

@@ -25,9 +25,10 @@ from ledgerlens.operators import peers, scoring
 from ledgerlens.operators.reports import keyed_reports
 from ledgerlens.schema import LOG_POSITION, REPORT_FIELDS
 from ledgerlens.sources.messages import decode_reports
-from ledgerlens.workspace import ensure_checkpoint_dir
+from ledgerlens.workspace import ensure_checkpoint_dir, has_table
 
 KEYS = ["ticker", "year"]
+FILES_PER_YEAR = 4
 
 
 def newest_report_state(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION) -> DataFrame:
@@ -43,14 +44,6 @@ def newest_report_state(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITI
     return newest.select(*KEYS, *[F.col(f"r.{f}").alias(f) for f in fields])
 
 
-def _path_exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # no table written yet
-        return False
-
-
 def _touched_years(batch: DataFrame) -> list[int]:
     """Distinct years of a micro-batch; years are a small calendar domain, so the list is short."""
     return [r[0] for r in batch.select("year").distinct().collect()]
@@ -60,25 +53,22 @@ def merge_into_store(batch: DataFrame, store_path: str, years: list[int]) -> Dat
     """Replace the stored rows of the batch's keys with the batch rows; returns the new rows of
     the touched years (lineage already cut)."""
     spark = batch.sparkSession
-    if _path_exists(spark, store_path):
+    if has_table(spark, store_path):
         old = spark.read.parquet(store_path).where(F.col("year").isin(years))
         kept = old.join(batch.select(*KEYS), KEYS, "left_anti")
         merged = kept.unionByName(batch.select(*old.columns))
     else:
         merged = batch
     merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(store_path)
-    )
+    _overwrite_years(merged, store_path)
     return merged
 
 
 def _overwrite_years(df: DataFrame, path: str) -> None:
+    """Replace the years in ``df``, each written as at most ``FILES_PER_YEAR`` files."""
+    part = F.pmod(F.xxhash64("ticker"), F.lit(FILES_PER_YEAR)) if "ticker" in df.columns else F.lit(0)
     (
-        df.write.mode("overwrite")
+        df.repartition("year", part).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(path)

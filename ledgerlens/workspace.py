@@ -34,6 +34,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a committed Parquet file, on any storage that Spark reaches.
+
+    Only an absent or empty folder gives False; a storage error is raised.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(folder):
+        return False
+    files = storage.listFiles(folder, True)
+    while files.hasNext():
+        name = files.next().getPath().toString()
+        if name.endswith(".parquet") and "/_temporary/" not in name and "/.spark-staging" not in name:
+            return True
+    return False
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` to a new folder of the shared folder and read it from there.
 

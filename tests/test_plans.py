@@ -38,7 +38,8 @@ def test_no_python_and_no_single_task_stage(spark, sf001, name):
 
 def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(reports.leaderboard_batch(spark, sf001))
-    below = plan.split("Exchange hashpartitioning(year")[-1]
+    # The first exchange by year is that of the ranked rows; the statistics have one of their own.
+    below = plan.split("Exchange hashpartitioning(year")[1]
     assert "WindowGroupLimit" in below
 
 
