@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.components import connected_components, contraction, distinct_links, moved_links, rank
 from ledgerlens.llm.spans import Words, mix, pieces, signed, text_bytes, words
 from ledgerlens.sources.tables import read_table
 from ledgerlens.workspace import stored
@@ -135,10 +136,8 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 - unequal / (1 - 2.0**-BITS)
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(sets_of(documents.join(ids, "doc_id", "left_semi"), words_per_shingle), "shingles")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     union = F.size("set_a") + F.size("set_b") - common
@@ -163,45 +162,51 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     keys = heads.select("doc_id", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(keys.join(shared, "bucket"), "members")
-    heads = heads.select("doc_id", "signature").join(members.select("doc_id"), "doc_id", "left_semi")
-    heads = stored(heads, "heads")
+    candidates = members.select("doc_id").distinct()
+    sets = stored(sets_of(documents.join(candidates, "doc_id", "left_semi"), words_per_shingle), "shingles")
+    marks = signed_docs.select("doc_id", "signature")
 
     # Five standard deviations of the estimate below the threshold.
     share = percent / 100 + (1 - percent / 100) / 2**BITS
     spread = math.sqrt(share * (1 - share) / (BANDS * ROWS)) / (1 - 2.0**-BITS)
     alike = estimated_similarity(F.col("x.signature"), F.col("y.signature")) >= percent / 100 - 5 * spread
-    groups = heads.select("doc_id", F.col("doc_id").alias("component"))
+    groups, links = candidates.select("doc_id", F.col("doc_id").alias("component")), []
     for turn in range(HUB_ROUNDS + 1):
-        placed = members.join(groups.join(heads, "doc_id"), "doc_id")
-        mixed = (
-            members.join(groups, "doc_id").groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        )
+        placed = members.join(groups, "doc_id") if turn else members.withColumn("component", F.col("doc_id"))
+        # The first hub is the same in most buckets of a group, so few pairs are confirmed twice.
+        order = F.xxhash64("doc_id", "bucket") if turn else rank(turn, "doc_id")
+        mixed = placed.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min(F.struct(order.alias("rank"), "doc_id", "component")).alias("hub"),
+        ).where("low < high")
         if turn < HUB_ROUNDS:
-            # The first hub is the same in most buckets of a group, so few pairs are confirmed twice.
-            rank = F.xxhash64("doc_id", *(["bucket"] if turn else []))
-            hubs = members.join(mixed, "bucket", "left_semi").groupBy("bucket").agg(
-                F.min(F.struct(rank.alias("rank"), "doc_id")).alias("hub")
-            ).select("bucket", F.col("hub.doc_id").alias("doc_id"))
-            others = hubs.join(groups.join(heads, "doc_id"), "doc_id")
-            apart = F.col("x.component") != F.col("y.component")
+            pairs = placed.join(mixed, "bucket").where("component != hub.component").select(
+                F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")
+            ).distinct()
+            x, y = (marks.withColumnRenamed("doc_id", name) for name in "ab")
+            pairs = pairs.join(x.alias("x"), "a").join(y.alias("y"), "b").where(alike).select("a", "b")
         else:
-            placed = placed.join(mixed.select("bucket"), "bucket", "left_semi")
-            others, apart = placed, F.col("x.component") < F.col("y.component")
-        same = F.col("x.bucket") == F.col("y.bucket")
-        pairs = placed.alias("x").join(others.alias("y"), same & apart & alike).select(
-            F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
-        ).distinct()
-        found = confirmed(stored(pairs, "pairs"), documents, words_per_shingle, percent)
-        side = lambda name: groups.select(F.col("doc_id").alias(name), F.col("component").alias(f"of_{name}"))
-        links = found.join(side("a"), "a").join(side("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-        merged = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("merged"))
-        groups = stored(
-            groups.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("component")),
-            "groups",
-        )
-    places = classes.join(groups.withColumnRenamed("doc_id", "doc_class"), "doc_class", "left")
-    places = places.select("digest", F.coalesce("component", "doc_class").alias("component"))
+            placed = placed.join(mixed.select("bucket"), "bucket", "left_semi").join(marks, "doc_id")
+            apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
+            pairs = placed.alias("x").join(placed.alias("y"), apart & alike).select(
+                F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
+            ).distinct()
+        links.append(stored(confirmed(pairs, sets, percent), "links"))
+        if turn < HUB_ROUNDS:
+            between = moved_links(links[-1], groups.toDF("id", "to")) if turn else distinct_links(links[-1])
+            moves = contraction(between, turn).withColumnRenamed("id", "component")
+            groups = stored(
+                groups.join(moves, "component", "left").select("doc_id", F.coalesce("to", "component").alias("component")),
+                "groups",
+            )
+    between = moved_links(functools.reduce(DataFrame.union, links), groups.toDF("id", "to"))
+    merged = connected_components(between).toDF("component", "merged")
+    groups = groups.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("place"))
+    least = groups.groupBy("place").agg(F.min("doc_id").alias("component"))
+    places = groups.join(least, "place").select(F.col("doc_id").alias("doc_class"), "component")
+    places = classes.join(places, "doc_class", "left").select(
+        "digest", F.coalesce("component", "doc_class").alias("component")
+    )
     component = F.coalesce("component", "doc_id")
     return signed_docs.select("doc_id", "n_shingles", "digest").join(places, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
