@@ -137,6 +137,11 @@ def predict(
     )
 
 
+def first_predictions(predictions: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` predictions by ticker and year."""
+    return predictions.orderBy("ticker", "year").limit(n)
+
+
 def accuracy(predictions: DataFrame) -> float:
     """Share of rows whose prediction equals the label."""
     evaluator = MulticlassClassificationEvaluator(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.schema import LOG_POSITION, REPORT_FIELDS
 from ledgerlens.sources.messages import decode_reports, is_json_object
@@ -115,6 +116,35 @@ def report_versions(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION)
     )
 
 
+def report_history(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION) -> DataFrame:
+    """The versions of each (ticker, year), so that any past state of the log can be rebuilt.
+
+    A message that differs from the one before it in any field starts a version, in force from its
+    ``timestamp`` (``valid_from``) until the next version (``valid_to``, NULL for the current one).
+    NULL equals NULL and NaN equals NaN. Both windows and the aggregation share one shuffle by
+    (ticker, year), whose groups are the messages of a single report.
+    """
+    fields = [f for f in REPORT_FIELDS if f not in ("ticker", "year")]
+    payload = F.struct(*fields)
+    log = Window.partitionBy("ticker", "year").orderBy(*order_by)
+    starts = (~payload.eqNullSafe(F.lag(payload).over(log))).cast("int")
+    versions = (
+        keyed_reports(decoded).withColumn("starts", starts)
+        .withColumn("version", F.sum("starts").over(log).cast("int"))
+        .groupBy("ticker", "year", "version")
+        .agg(
+            F.min("timestamp").alias("valid_from"),
+            F.count(F.lit(1)).alias("messages"),
+            F.max_by(payload, F.struct(*order_by)).alias("report"),
+        )
+    )
+    following = Window.partitionBy("ticker", "year").orderBy("version")
+    return versions.select(
+        "ticker", "year", "version", "valid_from",
+        F.lead("valid_from").over(following).alias("valid_to"), "messages", "report.*",
+    )
+
+
 def report_latency(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION) -> DataFrame:
     """Per (ticker, year): the first and current message time and the days from the current
     report's period end to the first message, a measure of how late reports are published.

@@ -141,3 +141,19 @@ def lookahead_gaps(labelled: DataFrame) -> DataFrame:
         "yearly_return",
         "label",
     )
+
+
+def zone_growth(labels: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per year and health zone: reports, those whose price grew, their share and the mean return.
+
+    Only reports with a score, a price and a next price count; a price of 0 means that none was found.
+    """
+    priced = labels.where((F.col("close_price") > 0) & (F.col("next_year_price") > 0))
+    scored = scores.where(F.col("Z_Score").isNotNull()).select("ticker", "year", "Health_Zone")
+    growing = F.sum(F.col("label").cast("long"))
+    return priced.join(scored, ["ticker", "year"]).groupBy("year", "Health_Zone").agg(
+        F.count(F.lit(1)).alias("reports"),
+        growing.alias("growing"),
+        (growing / F.count(F.lit(1))).alias("growing_share"),
+        F.avg("yearly_return").alias("mean_return"),
+    )

@@ -164,20 +164,22 @@ def restatement_score_changes(spark: SparkSession, folder: str) -> DataFrame:
     and newest message's report; only the changed company-years are scored.
     """
     versions = reports.report_versions(decode(messages(spark, folder), keep=LOG_POSITION))
-    changed = versions.where("changed")
-    first = scoring.z_scores(changed.select("ticker", "year", "first.*")).select(
-        "ticker", "year", F.col("Z_Score").alias("first_Z_Score"),
+    changed = versions.where("changed").select("ticker", "year", "first.*", "last")
+    first = scoring.z_scores(changed, keep=["last"]).select(
+        "ticker", "year", "last.*", F.col("Z_Score").alias("first_Z_Score"),
         F.col("Health_Zone").alias("first_zone"),
     )
-    last = scoring.z_scores(changed.select("ticker", "year", "last.*")).select(
-        "ticker", "year", F.col("Z_Score").alias("last_Z_Score"),
-        F.col("Health_Zone").alias("last_zone"),
-    )
-    return first.join(last, ["ticker", "year"]).withColumn(
-        "z_change", F.col("last_Z_Score") - F.col("first_Z_Score")
+    return scoring.z_scores(first, keep=["first_Z_Score", "first_zone"]).select(
+        "ticker", "year", "first_Z_Score", "first_zone", F.col("Z_Score").alias("last_Z_Score"),
+        F.col("Health_Zone").alias("last_zone"), (F.col("Z_Score") - F.col("first_Z_Score")).alias("z_change"),
     )
 
 
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each report with the time it was in force."""
+    return reports.report_history(decode(messages(spark, folder), keep=LOG_POSITION))
+
+
 def report_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Days from each company-year's period end to the first message that reported it."""
     return reports.report_latency(decode(messages(spark, folder), keep=LOG_POSITION))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators import ml, training
+from ledgerlens.operators import ml, scoring, training
 from ledgerlens.plans.reports import current_reports
 from ledgerlens.schema import RATIO_FIELDS
 from ledgerlens.sources.report_files import read_training_set, write_training_set
@@ -94,8 +94,8 @@ def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Each scaled training row with its side, ``train`` or ``test``."""
-    return ml.train_test_split(ml.scaled_features(training_set(spark, folder))).select(
+    """Each training row with its side, ``train`` or ``test``; scaling doesn't bear on the side."""
+    return ml.train_test_split(training_set(spark, folder)).select(
         "ticker", "year", "label", "side"
     )
 
@@ -115,13 +115,14 @@ def _fitted(spark: SparkSession, folder: str):
 
 def forest_fit_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the 50-tree forest; return split sizes and test accuracy, and print them with the
-    feature importances."""
+    first predictions and the feature importances."""
     model, train, test = _fitted(spark, folder)
     predictions = ml.predict(model, test)
     train_rows, test_rows = train.count(), test.count()
     acc = ml.accuracy(predictions) if test_rows else 0.0
     print(f"train rows: {train_rows}, test rows: {test_rows}")
     print(f"test accuracy: {100 * acc:.2f}%")
+    ml.first_predictions(predictions).show(truncate=False)
     for position, feature, importance in ml.feature_importances(model):
         print(f"importance {position} {feature}: {importance:.4f}")
     schema = T.StructType(
@@ -140,6 +141,18 @@ def forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return ml.predict(model, test)
 
 
+def predictions_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five held-out predictions by ticker and year."""
+    return ml.first_predictions(forest_predictions(spark, folder))
+
+
+def zone_growth_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and health zone, how many companies' prices grew by the next report."""
+    reports = current_reports(spark, folder)
+    prices = training.fill_missing(reports.select("ticker", "year", "close_price"), ["close_price"])
+    return training.zone_growth(training.growth_labels(prices), scoring.z_scores(reports))
+
+
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each of the six ratios in the fitted forest."""
     model, _, _ = _fitted(spark, folder)

@@ -28,6 +28,8 @@ KEYS = {
     "sector_leaderboard": ["year", "sector", "ticker"],
     "watchlist_leaderboard": ["year", "ticker"],
     "restatement_score_changes": ["ticker", "year"],
+    "report_history": ["ticker", "year", "version"],
+    "zone_growth_by_year": ["year", "Health_Zone"],
     "financial_ratios": ["ticker", "year"],
     "growth_labels": ["ticker", "year"],
     "growth_labels_consecutive": ["ticker", "year"],
