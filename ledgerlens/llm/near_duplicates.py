@@ -2,12 +2,13 @@
 
 1. Each document gets the minima of ``BANDS * ROWS`` hash functions over its shingles. Documents
    whose minima agree in all rows of a band become candidates. Only the low ``BITS`` bits of each
-   minimum are kept, packed into 64-bit integers.
+   minimum are kept, packed into 64-bit integers by their place in the minimum.
 2. Equal shingle sets are one class from then on.
 3. Within each bucket of candidates, members are compared with one of them, and those with a high
    estimated similarity are confirmed on their full sets. What is linked joins one component, so
    that later rounds only compare members of different components. The last round compares all of
-   these, so no link between components is lost, and a large group of copies needs few pairs.
+   these: the members outside a bucket's largest component with each other and with that component.
+   So no link between components is lost, and a large group of copies needs few pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ from ledgerlens.workspace import stored
 BANDS = 40
 ROWS = 5  # a pair with similarity 0.8 shares no band once in 8 million times
 BITS = 4
-PER_LONG = 64 // BITS
-SIGNATURE_LONGS = -(-BANDS * ROWS // PER_LONG)
+PLANE_LONGS = -(-BANDS * ROWS // 64)
 HUB_ROUNDS = 2
 
 _random = np.random.default_rng(5)
@@ -74,11 +74,12 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def pack(least: np.ndarray) -> np.ndarray:
-    """The low bits of each minimum, side by side in 64-bit integers."""
-    cells = np.zeros(SIGNATURE_LONGS * PER_LONG, np.uint64)
-    cells[: len(least)] = least & np.uint64(2**BITS - 1)
-    shifts = np.arange(PER_LONG, dtype=np.uint64) * np.uint64(BITS)
-    return signed(np.bitwise_or.reduce(cells.reshape(-1, PER_LONG) << shifts, axis=1))
+    """The low bits of the minima: the lowest bit of each, side by side in integers, then the next."""
+    cells = np.zeros(PLANE_LONGS * 64, np.uint64)
+    cells[: len(least)] = least
+    planes = (cells >> np.arange(BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
+    shifted = planes.reshape(-1, 64) << np.arange(64, dtype=np.uint64)
+    return signed(np.bitwise_or.reduce(shifted, axis=1))
 
 
 def signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -123,16 +124,12 @@ def sets_of(documents: DataFrame, words_per_shingle: int) -> DataFrame:
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
-    """Similarity of the sets behind two signatures: equal cells, less those equal by chance."""
-    def differing(x: Column, y: Column) -> Column:
-        bits, width = x.bitwiseXOR(y), 1
-        while width < BITS:
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, width))
-            width *= 2
-        low = int.from_bytes(np.uint64(sum(1 << i for i in range(0, 64, BITS))).tobytes(), "little", signed=True)
-        return F.bit_count(bits.bitwiseAND(F.lit(low)))
-
-    unequal = sum(differing(a[i], b[i]) for i in range(SIGNATURE_LONGS)) / F.lit(BANDS * ROWS)
+    """Similarity of the sets behind two signatures: equal minima, less those equal by chance."""
+    def differing(place: int) -> Column:
+        planes = range(place, BITS * PLANE_LONGS, PLANE_LONGS)
+        return F.bit_count(functools.reduce(Column.bitwiseOR, [a[i].bitwiseXOR(b[i]) for i in planes]))
+
+    unequal = sum(differing(i) for i in range(PLANE_LONGS)) / F.lit(BANDS * ROWS)
     return 1 - unequal / (1 - 2.0**-BITS)
 
 
@@ -147,6 +144,23 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def pairs_between(placed: DataFrame, marks: DataFrame, alike: Column) -> DataFrame:
+    """All pairs (a, b) that share a bucket, lie in different components and are ``alike``.
+
+    One side of each pair is outside the largest component of the bucket.
+    """
+    largest = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count("*").alias("components")
+    ).where("components > 1").select("bucket", "largest")
+    placed = placed.join(largest, "bucket").join(marks, "doc_id")
+    outside = placed.where("component != largest")
+    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.component") < F.col("y.component"))
+    return outside.alias("x").join(placed.alias("y"), apart & once & alike).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
+    ).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles are similar to at least ``percent`` per cent (Jaccard).
 
@@ -171,34 +185,24 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     spread = math.sqrt(share * (1 - share) / (BANDS * ROWS)) / (1 - 2.0**-BITS)
     alike = estimated_similarity(F.col("x.signature"), F.col("y.signature")) >= percent / 100 - 5 * spread
     groups, links = candidates.select("doc_id", F.col("doc_id").alias("component")), []
-    for turn in range(HUB_ROUNDS + 1):
+    for turn in range(HUB_ROUNDS):
         placed = members.join(groups, "doc_id") if turn else members.withColumn("component", F.col("doc_id"))
         # The first hub is the same in most buckets of a group, so few pairs are confirmed twice.
         order = F.xxhash64("doc_id", "bucket") if turn else rank(turn, "doc_id")
-        mixed = placed.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(order.alias("rank"), "doc_id", "component")).alias("hub"),
-        ).where("low < high")
-        if turn < HUB_ROUNDS:
-            pairs = placed.join(mixed, "bucket").where("component != hub.component").select(
-                F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")
-            ).distinct()
-            x, y = (marks.withColumnRenamed("doc_id", name) for name in "ab")
-            pairs = pairs.join(x.alias("x"), "a").join(y.alias("y"), "b").where(alike).select("a", "b")
-        else:
-            placed = placed.join(mixed.select("bucket"), "bucket", "left_semi").join(marks, "doc_id")
-            apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-            pairs = placed.alias("x").join(placed.alias("y"), apart & alike).select(
-                F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
-            ).distinct()
+        hubs = placed.groupBy("bucket").agg(F.min(F.struct(order.alias("rank"), "doc_id", "component")).alias("hub"))
+        pairs = placed.join(hubs, "bucket").where("component != hub.component").select(
+            F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")
+        ).distinct()
+        x, y = (marks.withColumnRenamed("doc_id", name) for name in "ab")
+        pairs = pairs.join(x.alias("x"), "a").join(y.alias("y"), "b").where(alike).select("a", "b")
         links.append(stored(confirmed(pairs, sets, percent), "links"))
-        if turn < HUB_ROUNDS:
-            between = moved_links(links[-1], groups.toDF("id", "to")) if turn else distinct_links(links[-1])
-            moves = contraction(between, turn).withColumnRenamed("id", "component")
-            groups = stored(
-                groups.join(moves, "component", "left").select("doc_id", F.coalesce("to", "component").alias("component")),
-                "groups",
-            )
+        between = moved_links(links[-1], groups.toDF("id", "to")) if turn else distinct_links(links[-1])
+        moves = contraction(between, turn).withColumnRenamed("id", "component")
+        groups = stored(
+            groups.join(moves, "component", "left").select("doc_id", F.coalesce("to", "component").alias("component")),
+            "groups",
+        )
+    links.append(stored(confirmed(pairs_between(members.join(groups, "doc_id"), marks, alike), sets, percent), "links"))
     between = moved_links(functools.reduce(DataFrame.union, links), groups.toDF("id", "to"))
     merged = connected_components(between).toDF("component", "merged")
     groups = groups.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("place"))
