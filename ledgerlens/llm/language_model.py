@@ -1,253 +1,232 @@
-"""Language-model scores by prediction by partial matching (PPM) over the bytes of words.
+"""Language-model scores by prediction by partial matching (PPM) over the bytes of texts.
 
-The model is a trie of byte contexts: up to ``ORDER`` symbols before a byte, back to the start of its
-word and the kind of text that it stands in. A text's kind follows from its most frequent word, which
-mostly tells its language, and is coded before the text. A context predicts a symbol that it has seen by
-its count less one half. What that leaves is its estimate for an escape to the next shorter context, where
+The model is a trie of byte contexts: up to ``ORDER`` bytes before a byte, through white space into
+the words before, back to the start of the text. A context predicts a symbol that it has seen by its
+count less one half. What that leaves is its estimate for an escape to the next shorter context, where
 the symbols seen above are excluded.
 
 Neither the words nor the trie have to fit in one place. Documents are dealt into blocks. Each block
-lists its distinct words and trie nodes, packed in arrays by slices of their hashes. The corpus
-totals of a slice are made in one task, and each block gets back only the entries that it asked for.
+lists its distinct words and trie nodes with their counts, in slices. All nodes behind the same
+``SHORT + 1`` bytes are in one slice, so that one task can total them and work out their probabilities,
+given those of the few nodes with shorter contexts. Each block gets back only the entries it asked for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from ledgerlens.llm.encoded_words import ragged
 from ledgerlens.llm.factorization import sums_by_text
 from ledgerlens.llm.quality import held_out
-from ledgerlens.llm.spans import Texts, mix, pieces, signed, text_bytes, words
+from ledgerlens.llm.spans import Texts, mix, pieces, text_bytes, words
 from ledgerlens.sources.tables import read_table
-from ledgerlens.workspace import stored
 
 ORDER = 5
-BLOCK_BYTES = 32 * 1024 * 1024  # of text
-BITS = 9  # of a symbol: 1 to 256 for bytes
-WORD_END, TEXT_END, WORD_START, FIRST_KIND = 257, 258, 259, 260
-KINDS = 2**BITS - FIRST_KIND  # of texts, told apart by their most frequent word
-SYMBOLS = 258
+SHORT = 2  # the longest contexts whose nodes every task knows
+BLOCK_BYTES = 16 * 1024 * 1024  # of text
+TEXT_END, TEXT_START = 0xFE, 0xFF  # bytes that UTF-8 never has
+SYMBOLS = 255  # all but TEXT_START can follow a context
 END_TOKEN = np.uint64(0x5EED)  # stands for the end of a text among the hashes of words
-PACKED = "block int, slice int, of_words boolean, keys array<long>, counts array<long>"
+REQUESTS = "block int, slice int, of_words boolean, size long, keys binary, counts binary"
+ANSWERS = "block int, slice int, of_words boolean, size long, found binary, n long, v long"
 
 
-def text_kinds(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A number for each text that its most frequent word decides; 0 for texts without words."""
-    kinds = np.zeros(len(bounds) - 1, np.int64)
-    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        if b > a:
-            own, counts = np.unique(hashes[a:b], return_counts=True)
-            kinds[i] = int(own[np.argmax(counts)] >> np.uint64(40)) % KINDS
-    return kinds
+def trie_nodes(texts: Texts, order: int = ORDER) -> np.ndarray:
+    """The trie node of each byte and the end of each text, in turn.
 
-
-class Vocabulary:
-    """The distinct words of some texts, told apart by kind of text, and the trie nodes they reach.
-
-    ``hashes`` and ``entries`` have every word in turn, text i from bounds[i] to bounds[i + 1].
-    ``keys`` are the distinct entries, which have ``sizes`` nodes each.
+    A node is a number of ``order`` + 1 bytes: its context, with the nearest byte first, and its symbol.
     """
-
-    def __init__(self, texts: Texts):
-        hashes, bounds, at, spans = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0, [np.zeros((2, 0), np.int64)]
-        for first, _, part in pieces(texts):
-            found = words(part)
-            hashes.append(found.hashes)
-            spans.append(np.stack([found.starts, found.ends]) + texts.offsets[first])
-            bounds.append(found.bounds[1:] + at)
-            at += len(found.hashes)
-        self.hashes, self.bounds = np.concatenate(hashes), np.concatenate(bounds)
-        self.kinds = text_kinds(self.hashes, self.bounds)
-        kinds = np.repeat(self.kinds, np.diff(self.bounds))
-        self.keys, first, self.entries = np.unique(
-            mix(self.hashes + kinds.astype(np.uint64)), return_index=True, return_inverse=True
-        )
-        starts, ends = np.concatenate(spans, axis=1)[:, first]
-        self.words = self.hashes[first]
-        self.nodes, self.sizes = trie_nodes(texts.data, starts, ends, kinds[first])
-
-
-    def tokens(self) -> np.ndarray:
-        """The sorted hashes of the distinct words and the end of a text."""
-        return np.unique(np.append(self.words, END_TOKEN))
-
-    def reached(self) -> np.ndarray:
-        """The nodes of all distinct words, then those of each text's end and kind."""
-        return np.concatenate([self.nodes, end_nodes(self.kinds), kind_nodes(self.kinds)])
-
-    def all_nodes(self) -> np.ndarray:
-        return np.unique(self.reached())
-
-
-def trie_nodes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-               kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The trie node (longest context and symbol) of each symbol of each word; symbols per word."""
-    sizes = ends - starts + 1
-    at = ragged(starts, sizes)
-    place, kinds = at - np.repeat(starts, sizes), np.repeat(kinds + FIRST_KIND, sizes)
-    letters = data[np.minimum(at, max(len(data) - 1, 0))].astype(np.int64)
+    sizes = np.diff(texts.offsets)
+    ends = texts.offsets[1:] + (order + 1) * np.arange(1, len(sizes) + 1) - 1
+    symbols = np.full(len(texts.data) + (order + 1) * len(sizes), TEXT_START, np.uint8)
+    letters = texts.data.copy()
     letters[(letters >= ord("A")) & (letters <= ord("Z"))] += 32
-    symbols = np.where(place == np.repeat(sizes - 1, sizes), WORD_END, letters + 1)
-    nodes = symbols.copy()
-    for back in range(1, ORDER + 1):
-        before = np.zeros_like(symbols)
-        before[back:] = symbols[:-back]
-        before[place < back] = 0
-        before[place == back - 1] = WORD_START
-        before = np.where(place == back - 2, kinds, before)
-        nodes |= before << (BITS * back)
-    return nodes, sizes
-
-
-def end_nodes(kinds: np.ndarray) -> np.ndarray:
-    """The trie nodes of the ends of texts, which stand where a word could start."""
-    return TEXT_END | WORD_START << BITS | (kinds + FIRST_KIND) << 2 * BITS
-
+    symbols[np.arange(len(letters)) + np.repeat((order + 1) * np.arange(len(sizes)) + order, sizes)] = letters
+    symbols[ends] = TEXT_END
+    nodes = symbols.astype(np.uint64)
+    for back in range(1, order + 1):
+        nodes[back:] |= symbols[:-back].astype(np.uint64) << np.uint64(8 * (order + 1 - back))
+    return nodes[symbols != TEXT_START]
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and the sum of the counts of each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+
+
+def node_counts(texts: Texts, train: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct trie nodes of all texts, and how often each stands in the training texts."""
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first, last, part in pieces(texts):
+        nodes, learnt = trie_nodes(part, order), np.repeat(train[first:last], np.diff(part.offsets) + 1)
+        seen, n = np.unique(nodes[learnt], return_counts=True)
+        others = np.unique(nodes[~learnt])
+        keys += [seen, others]
+        counts += [n, np.zeros(len(others), np.int64)]
+    return summed(np.concatenate(keys), np.concatenate(counts))
+
+
+def node_probabilities(keys: np.ndarray, counts: np.ndarray, order: int,
+                       known: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """The probability of each node's symbol after its context, by PPM with symbol exclusion.
 
-def kind_nodes(kinds: np.ndarray) -> np.ndarray:
-    """Keys for the kinds of texts themselves, apart from all trie nodes."""
-    return -1 - kinds
+    ``keys`` are sorted and distinct, with contexts of ``order`` bytes and all nodes that their contexts
+    have seen. ``counts`` may be 0. ``known`` has the nodes with contexts of SHORT bytes and their
+    probabilities; without it, they are worked out from the same counts.
+    """
+    if order < 0:
+        return np.full(len(keys), 1 / SYMBOLS)
+    if known and order == SHORT:
+        return known[1][np.searchsorted(known[0], keys)]
+    if len(keys) == 0:
+        return np.zeros(0)
+    eight = np.uint64(8)
+    cut = keys >> np.uint64(16) << eight | keys & np.uint64(255) if order else keys
+    short, which = np.unique(cut, return_inverse=True)
+    sums = np.bincount(which, counts, len(short))
+    shorter = node_probabilities(short, sums, order - 1, known)[which]
+    contexts, seen = keys >> eight, counts > 0
+    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
+    sizes = np.diff(np.append(first, len(keys)))
+    of_context = lambda x: np.repeat(np.add.reduceat(x, first), sizes)
+    total, distinct = of_context(counts.astype(float)), of_context(seen.astype(float))
+    left = np.maximum(1 - of_context(np.where(seen, shorter, 0.0)), 1e-12)
+    some = np.maximum(total, 1)
+    escaped = np.where(total > 0, distinct / (2 * some) / left, 1.0) * shorter
+    return np.where(seen, (counts - 0.5) / some, escaped)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: the first bytes of all, then the second ones, and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(size)
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys by their steps, which are mostly small."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(data: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpacked(data, size, np.uint64), dtype=np.uint64)
+
+
+def slice_order(keys: np.ndarray, of_words: bool, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of sorted keys slice by slice, and where each slice starts and ends among them."""
+    shared = keys if of_words else keys >> np.uint64(8 * (ORDER - SHORT))
+    slots = (mix(shared) % np.uint64(slices)).astype(np.int64)
+    return np.argsort(slots, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(slots, minlength=slices))])
+
+
+def group_text(group: pa.Table | pa.RecordBatch) -> Texts:
+    column = group["text"].cast(pa.large_string())
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return text_bytes(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column)
 
 
-def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
-    return (mix(keys.astype(np.uint64)) % np.uint64(slices)).astype(np.int64)
+def short_nodes(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of all texts with contexts of SHORT bytes, and their probabilities."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            found = node_counts(group_text(batch), batch["train"].to_numpy(zero_copy_only=False), SHORT)
+            keys, counts = summed(np.append(keys, found[0]), np.append(counts, found[1]))
+        yield pa.record_batch({"key": keys.astype(np.int64), "n": counts})
 
-def packed(block: int, of_words: bool, keys: np.ndarray, counts: np.ndarray, slices: int) -> pa.Table:
-    """Keys and counts as one row for each slice that has any."""
-    slots = slice_of(keys, slices)
-    order = np.argsort(slots, kind="stable")
-    found, first = np.unique(slots[order], return_index=True)
-    offsets = pa.array(np.append(first, len(keys)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].astype(np.int64))) for x in (keys, counts)]
-    n = len(found)
-    return pa.table({
-        "block": pa.array(np.full(n, block, np.int32)), "slice": pa.array(found.astype(np.int32)),
-        "of_words": pa.array(np.full(n, of_words)), "keys": lists[0], "counts": lists[1],
-    })
+    found = documents.select("text", "train").mapInArrow(count, "key long, n long")
+    table = found.groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+    keys = table["key"].to_numpy().astype(np.uint64)
+    return keys, node_probabilities(keys, table["n"].to_numpy(), SHORT)
 
 
-def group_text(group: pa.Table) -> Texts:
-    column = group["text"].cast(pa.large_string()).combine_chunks()
-    return text_bytes(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column)
+class Tokens:
+    """The words of texts: ``keys`` are the distinct ones and the end of a text, sorted.
 
+    ``places`` has the place in keys of every word in turn, text i from bounds[i] to bounds[i + 1].
+    """
 
-def flat(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *(x.flatten().to_numpy(zero_copy_only=False) for x in column.chunks)])
+    def __init__(self, texts: Texts):
+        hashes, bounds, at = [np.full(1, END_TOKEN)], [np.zeros(1, np.int64)], 0
+        for _, _, part in pieces(texts):
+            found = words(part)
+            hashes.append(found.hashes)
+            bounds.append(found.bounds[1:] + at)
+            at += len(found.hashes)
+        self.bounds = np.concatenate(bounds)
+        self.keys, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.end, self.places = places[0], places[1:]
 
 
 def count_blocks(documents: DataFrame, slices: int) -> DataFrame:
     """The words and trie nodes of each block, with their counts in its training texts."""
 
     def count(group: pa.Table) -> pa.Table:
-        found, block = Vocabulary(group_text(group)), group["block"][0].as_py()
-        train = group["train"].to_numpy()
-        counts = np.bincount(found.entries, np.repeat(train, np.diff(found.bounds)), len(found.keys))
-        tokens, nodes = found.tokens(), found.all_nodes()
-        at = np.searchsorted(tokens, np.append(found.words, END_TOKEN))
-        totals = np.bincount(at, np.append(counts, train.sum()), len(tokens))
-        at = np.searchsorted(nodes, found.reached())
-        sums = np.bincount(at, np.concatenate([np.repeat(counts, found.sizes), train, train]), len(nodes))
-        return pa.concat_tables([
-            packed(block, True, signed(tokens), totals, slices), packed(block, False, nodes, sums, slices)
-        ])
-
-    return documents.groupBy("block").applyInArrow(count, PACKED)
-
-
-def total_counts(requests: DataFrame) -> DataFrame:
-    """For each row of requests, the counts of its keys in all blocks, without the keys.
-
-    A further row for each slice, with block -1, has each key once.
+        texts, train, block = group_text(group), group["train"].to_numpy(), group["block"][0].as_py()
+        tokens = Tokens(texts)
+        learnt = tokens.places[np.repeat(train, np.diff(tokens.bounds))]
+        totals = np.bincount(learnt, minlength=len(tokens.keys))
+        totals[tokens.end] += train.sum()
+        rows = []
+        for of_words, (keys, counts) in ((True, (tokens.keys, totals)), (False, node_counts(texts, train))):
+            order, bounds = slice_order(keys, of_words, slices)
+            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                own = order[a:b]
+                rows.append((block, i, of_words, b - a, packed_keys(keys[own]), packed(counts[own])))
+        names = ["block", "slice", "of_words", "size", "keys", "counts"]
+        kinds = [pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
+
+    return documents.groupBy("block").applyInArrow(count, REQUESTS)
+
+
+def answer_blocks(requests: DataFrame, known: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """For each row of requests, the corpus counts of its words or the log10 probabilities of its nodes.
+
+    n and v are the sum of the slice's counts and the number of its keys that have any.
     """
 
-    def total(group: pa.Table) -> pa.Table:
-        keys, which = np.unique(flat(group["keys"]), return_inverse=True)
-        sums = np.bincount(which, flat(group["counts"]), len(keys)).astype(np.int64)
-        sizes = [len(x) for x in group["keys"]]
-        lists = lambda lengths, values: pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values)
-        )
-        n = len(sizes) + 1
+    def answer(group: pa.Table) -> pa.Table:
+        of_words, rows = group["of_words"][0].as_py(), group.select(["size", "keys", "counts"]).to_pylist()
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        waiting, size = [], 0
+        for i, row in enumerate(rows):
+            waiting.append((unpacked_keys(row["keys"], row["size"]), unpacked(row["counts"], row["size"], np.int64)))
+            size += row["size"]
+            if size > len(keys) or i == len(rows) - 1:
+                keys, counts = summed(*(np.concatenate(x) for x in zip((keys, counts), *waiting)))
+                waiting, size = [], 0
+        values = counts if of_words else np.log10(node_probabilities(keys, counts, ORDER, known)).astype(np.float32)
+        found = [packed(values[np.searchsorted(keys, unpacked_keys(x["keys"], x["size"]))]) for x in rows]
         return pa.table({
-            "block": pa.array([*group["block"].to_pylist(), -1], pa.int32()),
-            "slice": pa.array([group["slice"][0].as_py()] * n, pa.int32()),
-            "of_words": pa.array([group["of_words"][0].as_py()] * n),
-            "keys": lists([0] * (n - 1) + [len(keys)], keys),
-            "counts": lists([*sizes, len(keys)], np.concatenate([sums[which], sums])),
+            "block": group["block"], "slice": group["slice"], "of_words": group["of_words"], "size": group["size"],
+            "found": pa.array(found, pa.binary()), "n": np.full(len(rows), counts.sum()),
+            "v": np.full(len(rows), np.count_nonzero(counts)),
         })
 
-    return requests.groupBy("slice", "of_words").applyInArrow(total, PACKED)
+    return requests.groupBy("slice", "of_words").applyInArrow(answer, ANSWERS)
 
 
-def node_probabilities(nodes: DataFrame) -> DataFrame:
-    """The probability of each node's symbol after its context, by PPM with symbol exclusion.
-
-    ``nodes`` has key and n, the count in the training texts, which may be 0.
-    """
-    low = lambda order: F.col("key").bitwiseAND((1 << BITS * (order + 1)) - 1)
-    levels = {ORDER: nodes}
-    for order in range(ORDER - 1, -1, -1):
-        levels[order] = levels[order + 1].groupBy(low(order).alias("key")).agg(F.sum("n").alias("n"))
-    context = Window.partitionBy(F.shiftright("key", BITS))
-    seen = F.col("n") > 0
-    total, distinct = F.sum("n").over(context), F.sum(seen.cast("long")).over(context)
-    below = None
-    for order in range(ORDER + 1):
-        level = levels[order]
-        if below is None:
-            level = level.withColumn("shorter", F.lit(1.0 / SYMBOLS))
-        else:
-            level = level.withColumn("short", low(order - 1)).join(
-                below.select(F.col("key").alias("short"), F.col("p").alias("shorter")), "short"
-            )
-        excluded = F.sum(F.when(seen, F.col("shorter")).otherwise(0.0)).over(context)
-        level = level.select(
-            "key", "n", "shorter", total.alias("total"), distinct.alias("distinct"), excluded.alias("excluded")
-        )
-        escape = F.col("distinct") / (2 * F.col("total"))
-        below = level.select(
-            "key",
-            F.when(seen, (F.col("n") - 0.5) / F.col("total"))
-            .when(F.col("total") == 0, F.col("shorter"))
-            .otherwise(escape * F.col("shorter") / F.greatest(1 - F.col("excluded"), F.lit(1e-12))).alias("p"),
-        )
-    return below
-
-
-def answer_nodes(requests: DataFrame, probabilities: DataFrame, slices: int) -> DataFrame:
-    """For the nodes that each block asked for, their log10 probabilities."""
-
-    @F.arrow_udf("int")
-    def slot(keys: pa.Array) -> pa.Array:
-        return pa.array(slice_of(keys.to_numpy(), slices).astype(np.int32))
-
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, p = known["key"].to_numpy(), known["p"].to_numpy()
-        order = np.argsort(keys)
-        found = np.log10(p[order])[np.searchsorted(keys[order], flat(asked["keys"]))]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in asked["keys"]])]).astype(np.int32)
-        return pa.table({
-            "block": asked["block"], "slice": asked["slice"],
-            "values": pa.ListArray.from_arrays(pa.array(offsets), pa.array(found)),
-        })
-
-    return requests.groupBy("slice").cogroup(
-        probabilities.withColumn("slice", slot("key")).groupBy("slice")
-    ).applyInArrow(answer, "block int, slice int, values array<double>")
-
-
-def in_key_order(answers: pa.Table, keys: np.ndarray, slices: int) -> np.ndarray:
+def in_key_order(answers: pa.Table, keys: np.ndarray, of_words: bool, slices: int) -> np.ndarray:
     """The values that a block got for its sorted keys, which it had listed slice by slice."""
-    out = np.empty(len(keys))
-    out[np.argsort(slice_of(keys, slices), kind="stable")] = flat(answers.sort_by("slice")["values"])
+    kind = np.int64 if of_words else np.float32
+    out = np.empty(len(keys), kind)
+    rows = answers.select(["size", "found"]).to_pylist()
+    out[slice_order(keys, of_words, slices)[0]] = np.concatenate([unpacked(x["found"], x["size"], kind) for x in rows])
     return out
 
 
@@ -255,9 +234,9 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
     """Score all texts with a model of those for which ``train`` holds.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score. Tokens are the words of a
-    text, with A-Z as a-z, and one end. score is the log10 probability of the text by PPM, and
-    base_score that by word counts with one added to each. Null and empty texts have the end alone.
-    doc_id must be unique; other columns are ignored.
+    text, with A-Z as a-z, and one end. score is the log10 probability of all bytes of the text by PPM,
+    white space included, and base_score that of its tokens by their counts with one added to each. Null
+    and empty texts have the end alone. doc_id must be unique; other columns are ignored.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
@@ -266,48 +245,32 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
         "doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
     )
-    requests = stored(count_blocks(dealt, slices), "requests")
-    totals = stored(total_counts(requests), "totals")
-    once = totals.where("block = -1")
-    training = once.where("of_words").agg(
-        F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, x: s + x)).alias("n"),
-        F.sum(F.size(F.filter("counts", lambda x: x > 0)).cast("long")).alias("v"),
-    ).first()
-    n, v = training["n"] or 0, training["v"] or 0
-    nodes = once.where("NOT of_words").select(F.explode(F.arrays_zip("keys", "counts")).alias("x"))
-    nodes = nodes.select(F.col("x.keys").alias("key"), F.col("x.counts").alias("n"))
-    texts = nodes.where("key < 0").agg(F.sum("n")).first()[0] or 0
-    kinds = nodes.where("key < 0").select("key", ((F.col("n") + 1) / (texts + KINDS)).alias("p"))
-    probabilities = node_probabilities(nodes.where("key >= 0")).union(kinds)
-    answers = answer_nodes(requests.where("NOT of_words"), probabilities, slices)
-    model = answers.withColumn("of_words", F.lit(False)).unionByName(
-        totals.where("of_words AND block >= 0").select(
-            "block", "slice", F.col("counts").cast("array<double>").alias("values"), "of_words"
-        )
-    )
+    answers = answer_blocks(count_blocks(dealt, slices), short_nodes(dealt))
 
     def score(group: pa.Table, own: pa.Table) -> pa.Table:
-        found = Vocabulary(group_text(group))
-        answers = [own.filter(pc.equal(own["of_words"], x)) for x in (True, False)]
-        tokens, known = found.tokens(), found.all_nodes()
-        counts = in_key_order(answers[0], tokens, slices)
-        logs = in_key_order(answers[1], known, slices)
-        lookup = lambda keys, values, wanted: values[np.searchsorted(keys, wanted)]
-        node_logs = lambda nodes: lookup(known, logs, nodes)
-        per_word = sums_by_text(node_logs(found.nodes), np.concatenate([[0], np.cumsum(found.sizes)]))
-        count = lookup(tokens, counts, found.words)
-        sums = lambda values: sums_by_text(values[found.entries], found.bounds)
-        end = lookup(tokens, counts, END_TOKEN)
-        around = node_logs(end_nodes(found.kinds)) + node_logs(kind_nodes(found.kinds))
-        base = lambda c: np.log10((c + 1) / (n + v + 1))
-        texts = len(found.bounds) - 1
+        texts, own = group_text(group), own.sort_by("slice")
+        of_words, of_nodes = (own.filter(pc.equal(own["of_words"], x)) for x in (True, False))
+        n, v = pc.sum(of_words["n"]).as_py(), pc.sum(of_words["v"]).as_py()
+        tokens = Tokens(texts)
+        count = in_key_order(of_words, tokens.keys, True, slices)
+        base = np.log10((count + 1) / (n + v + 1))
+        sums = lambda values: sums_by_text(values[tokens.places], tokens.bounds)
+        nodes = np.unique(np.concatenate([np.unique(trie_nodes(x)) for _, _, x in pieces(texts)]))
+        logs, scores = in_key_order(of_nodes, nodes, False, slices), []
+        for _, _, part in pieces(texts):
+            reached = trie_nodes(part)
+            order = np.argsort(reached)
+            values = np.empty(len(reached))
+            values[order] = logs[np.searchsorted(nodes, reached[order])]
+            scores.append(sums_by_text(values, part.offsets + np.arange(len(part.offsets))))
         return pa.table({
-            "doc_id": group["doc_id"], "n_tokens": np.diff(found.bounds) + 1,
-            "n_known": sums(count > 0).astype(np.int64) + int(end > 0), "train_tokens": np.full(texts, n),
-            "base_score": sums(base(count)) + base(end), "score": sums(per_word) + around,
+            "doc_id": group["doc_id"], "n_tokens": np.diff(tokens.bounds) + 1,
+            "n_known": sums(count > 0).astype(np.int64) + int(count[tokens.end] > 0),
+            "train_tokens": np.full(len(group), n), "base_score": sums(base) + base[tokens.end],
+            "score": np.concatenate(scores),
         })
 
-    return dealt.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import byte_bpe, token_files
+from ledgerlens.llm import byte_bpe, language_model, token_files
 from ledgerlens.llm.contamination import benchmark_matches, contamination_report
 from ledgerlens.llm.language_model import SYMBOLS, node_probabilities, text_scores
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
@@ -159,13 +159,12 @@ def test_word_counts_behind_the_language_model(documents, texts):
         assert row.score < 0
 
 
-def test_symbol_probabilities_of_each_context_add_up_to_one(spark):
-    contexts = {0o123: {5: 3, 7: 1}, 0o777123: {5: 2}, 0o1123: {}, 0o45: {9: 4}}
-    rows = [(c << 9 | s, seen.get(s, 0)) for c, seen in contexts.items() for s in range(1, SYMBOLS + 1)]
-    found = node_probabilities(spark.createDataFrame(rows, "key long, n long"))
-    sums = found.groupBy(F.shiftright("key", 9)).agg(F.sum("p").alias("p"), F.min("p").alias("least")).collect()
-    assert len(sums) == len(contexts)
-    assert all(math.isclose(x.p, 1, rel_tol=1e-9) and x.least > 0 for x in sums)
+def test_symbol_probabilities_of_each_context_add_up_to_one():
+    contexts = {0x010203: {5: 3, 7: 1}, 0x010277: {5: 2}, 0x010999: {}, 0x040506: {9: 4}}
+    nodes = sorted((c << 8 | s, seen.get(s, 0)) for c, seen in contexts.items() for s in range(SYMBOLS))
+    keys, counts = np.array([x for x, _ in nodes], np.uint64), np.array([n for _, n in nodes])
+    sums = node_probabilities(keys, counts, 3).reshape(len(contexts), SYMBOLS)
+    assert np.allclose(sums.sum(axis=1), 1, rtol=1e-9) and sums.min() > 0
 
 
 def test_words_like_those_learnt_score_higher_than_their_letters_shuffled(spark):
@@ -178,6 +177,27 @@ def test_words_like_those_learnt_score_higher_than_their_letters_shuffled(spark)
     assert all(scores[i] > scores[60 + i] for i in range(20))
 
 
+def test_learnt_texts_score_higher_than_their_words_shuffled(spark):
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choice("abcdefghij") for _ in range(4)) for _ in range(60)]
+    texts = [" ".join(draw.choice(vocabulary) for _ in range(40)) for _ in range(20)]
+    shuffled = [" ".join(draw.sample(x.split(), 40)) for x in texts]
+    table = spark.createDataFrame(list(enumerate(texts + shuffled)), "doc_id long, text string")
+    scores = {x.doc_id: x.score for x in text_scores(table, F.col("doc_id") < 20).collect()}
+    assert all(scores[i] > scores[20 + i] + 1 for i in range(20))
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt(documents, monkeypatch):
+    train = F.col("doc_id") % 3 != 0
+    whole = {x.doc_id: x for x in text_scores(documents, train).collect()}
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 5000)
+    dealt = {x.doc_id: x for x in text_scores(documents, train).collect()}
+    assert whole.keys() == dealt.keys()
+    for i, row in whole.items():
+        assert row[:4] == dealt[i][:4]
+        assert np.allclose(row[4:], dealt[i][4:], rtol=1e-5)
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none, items = documents.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicate_groups(none).count() == 0
