@@ -1,4 +1,4 @@
-"""Remove passages that repeat across documents, found as runs of three equal lines."""
+"""Remove passages that repeat across documents, found as runs of three equal lines or whole short texts."""
 
 from __future__ import annotations
 
@@ -22,19 +22,25 @@ def filled_places(lines: Column) -> Column:
 
 
 def line_runs(documents: DataFrame) -> DataFrame:
-    """doc_id, place and hash of each run of three lines, counted without blank ones.
+    """doc_id, place, hash and length of each run of three lines, counted without blank ones.
 
-    White space around a line doesn't count.
+    The lines of a text with fewer are one run. White space around a line doesn't count.
     """
     filled = F.filter(
         F.transform(lines_of(F.col("text")), lambda x: F.btrim(x, F.lit(WHITE_SPACE))), lambda x: x != ""
     )
     hashes = documents.select("doc_id", F.transform(filled, lambda x: F.xxhash64(x)).alias("lines"))
     runs = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - (RUN - 1)),
+        F.sequence(F.lit(1), F.greatest(F.size("lines") - (RUN - 1), F.lit(1))),
         lambda i: F.xxhash64(*(F.element_at("lines", i + k) for k in range(RUN))),
     )
-    return hashes.where(F.size("lines") >= RUN).select("doc_id", F.posexplode(runs).alias("place", "run"))
+    whole = F.when(F.size("lines") == 1, F.xxhash64(F.get("lines", F.lit(0)))).otherwise(
+        F.xxhash64(F.get("lines", F.lit(0)), F.get("lines", F.lit(1)))
+    )
+    runs = F.when(F.size("lines") >= RUN, runs).otherwise(F.array(whole))
+    return hashes.where(F.size("lines") > 0).select(
+        "doc_id", F.least(F.size("lines"), F.lit(RUN)).alias("length"), F.posexplode(runs).alias("place", "run")
+    )
 
 
 def repeated_places(documents: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def repeated_places(documents: DataFrame) -> DataFrame:
     return (
         runs.join(first, "run")
         .where(~own | (F.col("place") > F.col("first_place")))
-        .select("doc_id", F.explode(F.sequence(start, F.col("place") + (RUN - 1))).alias("line"))
+        .select("doc_id", F.explode(F.sequence(start, F.col("place") + F.col("length") - 1)).alias("line"))
         .groupBy("doc_id").agg(F.collect_set("line").alias("repeated"))
     )
 
@@ -61,7 +67,8 @@ def repeated_places(documents: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents, with all their columns, without the passages that an earlier one has.
 
-    A passage is a run of three or more lines, blank lines between them aside. Adds n_removed, the
+    A passage is a run of three or more lines, blank lines between them aside, or a whole text of one
+    or two lines. Adds n_removed, the
     number of lines taken out. Texts without a repeated run stay as they are, null, empty and
     blank ones among them. A text of repeated passages alone becomes empty. doc_id must be unique
     and not null; a column named n_removed is replaced.

@@ -114,6 +114,14 @@ def test_later_copies_of_three_lines_go(spark):
     ]
 
 
+def test_later_copies_of_whole_texts_of_one_or_two_lines_go(spark):
+    rows = [(1, "a"), (2, " a\n"), (3, "a\nb"), (4, "a\n\nb "), (5, "b\na"), (6, "a\nb\nc"), (7, "b"), (8, "a")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id")
+    assert [(x.text, x.n_removed) for x in found.collect()] == [
+        ("a", 0), ("", 1), ("a\nb", 0), ("", 2), ("b\na", 0), ("a\nb\nc", 0), ("b", 0), ("", 1),
+    ]
+
+
 def test_benchmark_passages_are_found_word_by_word(spark, documents, texts):
     items = [
         (1, " ".join(texts[-1].split()[3:18])), (2, texts[20].upper()), (3, "one"), (4, None), (5, "!?"), (1, texts[30]),
