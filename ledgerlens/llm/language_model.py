@@ -26,7 +26,7 @@ from ledgerlens.llm.quality import held_out
 from ledgerlens.llm.spans import Texts, mix, pieces, text_bytes, words
 from ledgerlens.sources.tables import read_table
 
-ORDER = 5
+ORDER = 7
 SHORT = 2  # the longest contexts whose nodes every task knows
 BLOCK_BYTES = 16 * 1024 * 1024  # of text
 TEXT_END, TEXT_START = 0xFE, 0xFF  # bytes that UTF-8 never has
@@ -54,6 +54,12 @@ def trie_nodes(texts: Texts, order: int = ORDER) -> np.ndarray:
     return nodes[symbols != TEXT_START]
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The sorted distinct keys, by sorting: np.unique may hash them, which is slow for nodes."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys and the sum of the counts of each."""
     order = np.argsort(keys, kind="stable")
@@ -68,7 +74,7 @@ def node_counts(texts: Texts, train: np.ndarray, order: int = ORDER) -> tuple[np
     for first, last, part in pieces(texts):
         nodes, learnt = trie_nodes(part, order), np.repeat(train[first:last], np.diff(part.offsets) + 1)
         seen, n = np.unique(nodes[learnt], return_counts=True)
-        others = np.unique(nodes[~learnt])
+        others = distinct(nodes[~learnt])
         keys += [seen, others]
         counts += [n, np.zeros(len(others), np.int64)]
     return summed(np.concatenate(keys), np.concatenate(counts))
@@ -255,7 +261,7 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
         count = in_key_order(of_words, tokens.keys, True, slices)
         base = np.log10((count + 1) / (n + v + 1))
         sums = lambda values: sums_by_text(values[tokens.places], tokens.bounds)
-        nodes = np.unique(np.concatenate([np.unique(trie_nodes(x)) for _, _, x in pieces(texts)]))
+        nodes = distinct(np.concatenate([distinct(trie_nodes(x)) for _, _, x in pieces(texts)]))
         logs, scores = in_key_order(of_nodes, nodes, False, slices), []
         for _, _, part in pieces(texts):
             reached = trie_nodes(part)

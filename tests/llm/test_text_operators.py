@@ -195,6 +195,14 @@ def test_learnt_texts_score_higher_than_their_words_shuffled(spark):
     assert all(scores[i] > scores[20 + i] + 1 for i in range(20))
 
 
+@pytest.mark.parametrize("between", ["bcdef", "bcdefg"])
+def test_a_byte_six_or_seven_places_back_tells_the_next_one(spark, between):
+    rows = [f"1{between}2", f"3{between}4"] * 10 + [f"1{between}2", f"1{between}4"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    scores = {x.doc_id: x.score for x in text_scores(table, F.col("doc_id") < 20).collect()}
+    assert scores[20] > scores[21] + 0.5
+
+
 def test_scores_do_not_depend_on_how_texts_are_dealt(documents, monkeypatch):
     train = F.col("doc_id") % 3 != 0
     whole = {x.doc_id: x for x in text_scores(documents, train).collect()}
