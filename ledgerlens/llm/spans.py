@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK = 1 << 20
+SHORT = 64
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -78,7 +79,11 @@ def pieces(texts: Texts, size: int = 4 * BLOCK) -> Iterator[tuple[int, int, Text
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
-    """A 64-bit hash of each span; ``fold`` makes A-Z equal to a-z. Spans are in order and disjoint."""
+    """A 64-bit hash of each span; ``fold`` makes A-Z equal to a-z. Spans are in order and disjoint.
+
+    Short spans have a polynomial of their bytes. Modulo a power of two, some long spans would share
+    one, whatever its base, so spans beyond ``SHORT`` bytes have a cryptographic hash.
+    """
     if not _POWERS:
         _POWERS.extend((_powers(_BASE), _powers(pow(_BASE, -1, 2**64))))
     power, inverse = _POWERS
@@ -88,10 +93,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bo
     while i < len(starts):
         base = int(starts[i])
         j = int(np.searchsorted(ends, base + BLOCK - 1, "right"))
-        if j <= i:
-            whole = data[base : ends[i]].tobytes()
-            whole = whole.lower() if fold else whole
-            out[i] = int.from_bytes(hashlib.blake2b(whole, digest_size=8).digest(), "little")
+        if j <= i:  # a span as long as a block; it gets its hash below
             i += 1
             continue
         sums = np.zeros(int(ends[j - 1]) - base + 1, np.uint64)
@@ -101,6 +103,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bo
         at = starts[i:j] - base
         out[i:j] = (sums[ends[i:j] - base] - sums[at]) * inverse[at]
         i = j
+    for i in np.flatnonzero(ends - starts > SHORT):
+        whole = data[starts[i] : ends[i]].tobytes()
+        whole = whole.lower() if fold else whole
+        out[i] = int.from_bytes(hashlib.blake2b(whole, digest_size=8).digest(), "little")
     return mix(out)
 
 
@@ -113,8 +119,8 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """All words with A-Z lower-cased; ``separators`` says of each byte whether it ends a word."""
+def words(texts: Texts, separators: np.ndarray = WHITE_SPACE, fold: bool = True) -> Words:
+    """All words; ``separators`` says of each byte whether it ends one, and ``fold`` makes A-Z equal to a-z."""
     inside = np.zeros(len(texts.data) + 2, bool)
     np.logical_not(separators[texts.data], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
@@ -125,7 +131,7 @@ def words(texts: Texts, separators: np.ndarray = WHITE_SPACE) -> Words:
     finishes[joints] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
     return Words(
-        span_hashes(texts.data, starts, ends, fold=True),
+        span_hashes(texts.data, starts, ends, fold),
         starts,
         ends,
         np.searchsorted(starts, texts.offsets),

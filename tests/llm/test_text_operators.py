@@ -22,8 +22,13 @@ from ledgerlens.llm.repeated_lines import remove_repeated_lines
 from ledgerlens.workspace import run_dir
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
+TWIN = "a"
+while len(TWIN) < 1024:  # polynomials modulo 2**64 can't tell this word from the one with a and b swapped
+    TWIN += TWIN.translate({97: "b", 98: "a"})
+TWINS = [TWIN, TWIN.translate({97: "b", 98: "a"})]
 ODD = [
     None, "", " ", "   ", "\n\n", "one", "One", "a  b   c \n\n d\t e", "it's we'll x y　 z", "à  é à\n",
+    *TWINS, *(f"{x} {x}x one two three four five six seven eight nine" for x in TWINS),
     "\x00\x1c\x85 a\x1c b", "<unk> ▁ <s> <|endoftext|>", "x" * 5000 + " y" * 4000, "日本語 テキスト 123", "😀😀 !!",
 ]
 
