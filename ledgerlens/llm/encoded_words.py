@@ -13,7 +13,8 @@ import numpy as np
 
 from ledgerlens.llm.spans import WHITE_SPACE, Texts, pieces, span_hashes
 
-MAX_KEPT = 1_500_000
+MAX_KEPT = 500_000
+PIECE_BYTES = 4 * 1024 * 1024  # of text handled at a time
 PART = 1 << 16
 
 # Last bytes of the white space characters beyond ASCII. After 0xC3 they end a letter.
@@ -93,7 +94,7 @@ class ChunkEncoder:
         """The ids of all texts in turn, and where each text's ids start and end."""
         ids, bounds = [], [np.zeros(1, np.int64)]
         total = 0
-        for _, _, part in pieces(texts, 1 << 23):
+        for _, _, part in pieces(texts, PIECE_BYTES):
             got, ends = self._encode(part)
             ids.append(got)
             bounds.append(ends[1:] + total)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
 DICTIONARY_FRAME = 0x184D2A5D
 INDEX_FRAME = 0x184D2A5E
+FRAME_START = struct.pack("<I", 0xFD2FB528)
 DICTIONARY_BYTES = 64 * 1024
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 
@@ -59,11 +60,16 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def leading_dictionary(content: memoryview) -> tuple[bytes, int]:
-    """The dictionary at the start of a file, and where the frames after it begin."""
+    """The dictionary at the start of a file, if it has one, and where the frames after it begin."""
+    if len(content) < 8:
+        return b"", 0
     magic, size = struct.unpack_from("<II", content)
     if magic != DICTIONARY_FRAME:
-        raise ValueError("the file does not start with a dictionary frame")
-    return bytes(content[8 : 8 + size]), 8 + size
+        return b"", 0
+    dictionary = bytes(content[8 : 8 + size])
+    if dictionary.startswith(FRAME_START):  # it may be compressed itself
+        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+    return dictionary, 8 + size
 
 
 def frames_after(content: memoryview, at: int, unpack: zstandard.ZstdDecompressor) -> Iterator[bytes]:

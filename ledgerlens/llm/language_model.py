@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.factorization import sums_by_text
 from ledgerlens.llm.quality import held_out
-from ledgerlens.llm.spans import Texts, mix, pieces, text_bytes, words
+from ledgerlens.llm.spans import Texts, mix, pieces, signed, text_bytes, words
 from ledgerlens.sources.tables import read_table
+from ledgerlens.workspace import stored
 
 ORDER = 7
 SHORT = 2  # the longest contexts whose nodes every task knows
-BLOCK_BYTES = 16 * 1024 * 1024  # of text
+BLOCK_BYTES = 10 * 1024 * 1024  # of text
+SLICE_NODES = 700_000  # distinct trie nodes that one task totals
+PROBED = 4096  # one in so many distinct nodes is counted to learn their number
 TEXT_END, TEXT_START = 0xFE, 0xFF  # bytes that UTF-8 never has
 SYMBOLS = 255  # all but TEXT_START can follow a context
 END_TOKEN = np.uint64(0x5EED)  # stands for the end of a text among the hashes of words
@@ -144,20 +147,27 @@ def group_text(group: pa.Table | pa.RecordBatch) -> Texts:
     return text_bytes(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column)
 
 
-def short_nodes(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of all texts with contexts of SHORT bytes, and their probabilities."""
+def survey_nodes(documents: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
+    """The nodes of all texts with contexts of SHORT bytes and their probabilities, and about how many
+    distinct nodes there are with contexts of ORDER bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        keys, counts, probes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
         for batch in batches:
-            found = node_counts(group_text(batch), batch["train"].to_numpy(zero_copy_only=False), SHORT)
+            texts = group_text(batch)
+            found = node_counts(texts, batch["train"].to_numpy(zero_copy_only=False), SHORT)
             keys, counts = summed(np.append(keys, found[0]), np.append(counts, found[1]))
-        yield pa.record_batch({"key": keys.astype(np.int64), "n": counts})
-
-    found = documents.select("text", "train").mapInArrow(count, "key long, n long")
-    table = found.groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
+            for _, _, part in pieces(texts):
+                nodes = trie_nodes(part)
+                probes = distinct(np.append(probes, nodes[mix(nodes) % np.uint64(PROBED) == 0]))
+        yield pa.record_batch({"probe": np.zeros(len(keys), bool), "key": keys.astype(np.int64), "n": counts})
+        yield pa.record_batch({"probe": np.ones(len(probes), bool), "key": signed(probes), "n": np.zeros(len(probes), np.int64)})
+
+    found = stored(documents.select("text", "train").mapInArrow(count, "probe boolean, key long, n long"), "nodes")
+    table = found.where("NOT probe").groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
     keys = table["key"].to_numpy().astype(np.uint64)
-    return keys, node_probabilities(keys, table["n"].to_numpy(), SHORT)
+    probes = found.where("probe").select("key").distinct().count()
+    return (keys, node_probabilities(keys, table["n"].to_numpy(), SHORT)), probes * PROBED
 
 
 class Tokens:
@@ -246,12 +256,13 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
-    slices = blocks
     dealt = documents.select(
         "doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"),
     )
-    answers = answer_blocks(count_blocks(dealt, slices), short_nodes(dealt))
+    known, n_nodes = survey_nodes(dealt)
+    slices = max(1, -(-n_nodes // SLICE_NODES))
+    answers = answer_blocks(count_blocks(dealt, slices), known)
 
     def score(group: pa.Table, own: pa.Table) -> pa.Table:
         texts, own = group_text(group), own.sort_by("slice")

@@ -23,12 +23,12 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.byte_bpe import packed
-from ledgerlens.llm.encoded_words import ChunkEncoder
+from ledgerlens.llm.encoded_words import PIECE_BYTES, ChunkEncoder
 from ledgerlens.llm.frames import (
     DICTIONARY_FRAME, INDEX_FRAME, SEPARATOR, compressor, decompressor, leading_dictionary,
     read_files, skippable, train_dictionary, write_frames,
 )
-from ledgerlens.llm.spans import text_bytes
+from ledgerlens.llm.spans import Texts, pieces, text_bytes
 from ledgerlens.sources.tables import read_table
 from ledgerlens.workspace import run_dir
 
@@ -60,8 +60,8 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32) for x in found]
 
-    def __call__(self, texts: pa.Array, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = self.chunks(text_bytes(texts))
+    def __call__(self, texts: Texts, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = self.chunks(texts)
         if end_id is not None:
             ids = np.insert(ids, bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
@@ -80,7 +80,7 @@ def shared_dictionary(documents: DataFrame, tokenizer: str, end_id: int | None)
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([packed(*load(tokenizer)(batch.column(0), end_id))], ["ids"])
+            yield pa.record_batch([packed(*load(tokenizer)(text_bytes(batch.column(0)), end_id))], ["ids"])
 
     return train_dictionary([bytes(x.ids) for x in short.mapInArrow(ids, "ids binary").collect()])
 
@@ -103,18 +103,19 @@ def write_token_files(
         yield pa.record_batch([pa.array([head], pa.binary())], ["frame"])
         at, index = len(head) + len(SEPARATOR), []
         for batch in batches:
-            ids, bounds = load(tokenizer)(batch.column(1), end_id)
-            raw = memoryview(ids.tobytes())
-            out = [pack.compress(raw[4 * a : 4 * b]) for a, b in zip(bounds, bounds[1:])]
-            entries = np.zeros(len(out), ENTRY)
-            entries["doc_id"] = batch.column(0).to_numpy()
-            entries["size"] = [len(x) for x in out]
-            entries["n_tokens"] = np.diff(bounds)
-            steps = entries["size"].astype(np.uint64) + np.uint64(len(SEPARATOR))
-            entries["at"] = at + np.cumsum(steps) - steps
-            at += int(steps.sum())
-            index.append(entries.tobytes())
-            yield pa.record_batch([pa.array(out, pa.binary())], ["frame"])
+            for first, last, part in pieces(text_bytes(batch.column(1)), PIECE_BYTES):
+                ids, bounds = load(tokenizer)(part, end_id)
+                raw = memoryview(ids.tobytes())
+                out = [pack.compress(raw[4 * a : 4 * b]) for a, b in zip(bounds, bounds[1:])]
+                entries = np.zeros(len(out), ENTRY)
+                entries["doc_id"] = batch.column(0)[first:last].to_numpy()
+                entries["size"] = [len(x) for x in out]
+                entries["n_tokens"] = np.diff(bounds)
+                steps = entries["size"].astype(np.uint64) + np.uint64(len(SEPARATOR))
+                entries["at"] = at + np.cumsum(steps) - steps
+                at += int(steps.sum())
+                index.append(entries.tobytes())
+                yield pa.record_batch([pa.array(out, pa.binary())], ["frame"])
         foot = stamp + b"".join(index)
         foot = skippable(INDEX_FRAME, foot + struct.pack("<I", len(foot)))
         yield pa.record_batch([pa.array([foot], pa.binary())], ["frame"])

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -27,41 +26,35 @@ REVISIT_BYTES = 1_000  # smaller payloads are always stored in full
 FILE_BYTES = 64 * 1024 * 1024  # of payload for each file
 SAMPLES = 1_000  # pages at most, of SAMPLE_BYTES at most each, that train the dictionary
 SAMPLE_BYTES = 16_384
+BATCH_BYTES = 8 * 1024 * 1024  # of records that a reader hands on at a time
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-FIELDS = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
+FIELDS = pa.schema([
+    ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
+    ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
+])
 ROWS = (
-    "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+    "record_id string, url string, record_type string, refers_to string, payload_bytes long, "
     "payload_digest string, payload binary"
 )
 
 
-def plan_records(pages: DataFrame) -> DataFrame:
-    """Decide for each page whether it is a response or revisits an equal payload.
+def revisits(pages: DataFrame) -> DataFrame:
+    """The pages that revisit an equal payload: page_id, digest and refers_to, the page with the response.
 
-    Of equal payloads of at least ``REVISIT_BYTES``, the page with the largest page_id is the
-    response. Null html is an empty payload. Columns other than page_id, url and html are left out.
+    Of equal payloads of at least ``REVISIT_BYTES``, the page with the largest page_id is the response.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload")).withColumns(
-        {"digest": F.sha1("payload"), "size": F.octet_length("payload")}
-    )
-    kept = (
-        pages.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
-        .agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1")
-    )
-    refers_to = F.when((F.col("size") >= REVISIT_BYTES) & (F.col("response") != F.col("page_id")), F.col("response"))
-    return pages.join(kept, "digest", "left").select(
-        "page_id", "url", "digest", "size", refers_to.alias("refers_to"),
-        F.when(refers_to.isNull(), F.col("payload")).alias("payload"),
-    )
+    sizes = pages.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"))
+    sizes = sizes.where(F.col("size") >= REVISIT_BYTES)
+    kept = sizes.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    return sizes.join(kept, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to")
 
 
 def record(page_id: int, url: str | None, digest: str, size: int, refers_to: int | None,
-           payload: bytes | None, date: str) -> bytes:
-    """One WARC record. Characters that a header can't hold are percent-encoded in the URL."""
+           payload: bytes, date: str) -> bytes:
+    """One WARC record; a revisit leaves its payload out. Characters that a header can't hold are percent-encoded in the URL."""
     target = quote(url or f"urn:page:{page_id}", safe="!#$%&'()*+,/:;=?@[]~")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
-    block = http.encode() + (payload or b"")
+    block = http.encode() + (payload if refers_to is None else b"")
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
@@ -88,79 +81,118 @@ def headers(lines: bytes, first: str) -> dict[str, str]:
 
 
 def parse_record(data: bytes) -> tuple:
-    """The fields of a record, in the order of FIELDS, after checks of headers, lengths and digest."""
+    """The fields of a record, in the order of FIELDS, after checks of headers, lengths and digest.
+
+    The payload is what follows the HTTP headers, or the whole block in a record without them. A revisit
+    has no payload. Digests other than SHA-1 are not checked and count as absent; where a record names
+    none, that of its payload is worked out.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
     names = headers(head, "WARC/1.")
     missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - names.keys()
     if not gap or missing:
         raise ValueError(f"a record lacks {sorted(missing) or 'the end of its headers'}")
-    size = int(names["content-length"])
+    size, kind = int(names["content-length"]), names["warc-type"]
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise ValueError("a record's length differs from its header")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    full = int(headers(http, "HTTP/1.")["content-length"])
-    digest = base64.b32decode(names["warc-payload-digest"].removeprefix("sha1:")).hex()
-    page = lambda name: int(re.fullmatch(r"<urn:page:(-?\d+)>", names[name])[1])
-    if names["warc-type"] == "revisit":
-        refers_to, payload = page("warc-refers-to"), None
-    elif len(payload) != full or hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError("a payload differs from its length or digest")
+    payload, http = rest[:size], {}
+    if payload.startswith(b"HTTP/"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        http = headers(http, "HTTP/")
+    stated = int(http["content-length"]) if "content-length" in http else None
+    algorithm, _, text = names.get("warc-payload-digest", "").partition(":")
+    digest = sha1_hex(text) if algorithm.lower() == "sha1" else None
+    if kind == "revisit":
+        payload, full = None, stated
     else:
-        refers_to = None
-    url = names.get("warc-target-uri")
-    return page("warc-record-id"), url, names["warc-type"], refers_to, full, digest, payload
+        full, found = len(payload), hashlib.sha1(payload).hexdigest()
+        whole = "warc-truncated" not in names and "transfer-encoding" not in http
+        if kind == "response" and whole and (stated not in (None, full) or digest not in (None, found)):
+            raise ValueError("a payload differs from its length or digest")
+        digest = digest or found
+    plain = lambda name: names[name].strip("<>") if name in names else None
+    return (
+        plain("warc-record-id"), plain("warc-target-uri"), kind, plain("warc-refers-to"), full, digest, payload
+    )
+
+
+def sha1_hex(text: str) -> str:
+    """A SHA-1 digest in hexadecimal, which archives write in base 32 or base 16."""
+    return text.lower() if len(text) == 40 else base64.b32decode(text.upper()).hex()
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a record per page to new archives in ``path``; ``date`` is the time of the crawl."""
-    pages = pages.select("page_id", "url", "html")
-    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    short = pages.where(F.octet_length("html").between(1, SAMPLE_BYTES)).select("html").limit(SAMPLES)
-    dictionary = train_dictionary([x.html.encode() for x in short.collect()])
+    """Write a record per page to new archives in ``path``; ``date`` is the time of the crawl.
+
+    Pages have page_id, url and html; other columns are left out. Null html is an empty payload, and a
+    page without an address gets one made of its id. No pages give an archive without records.
+    """
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    total = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    short = pages.where(F.octet_length("payload").between(1, SAMPLE_BYTES)).select("payload").limit(SAMPLES)
+    dictionary = train_dictionary([bytes(x.payload) for x in short.collect()])
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = compressor(dictionary)
-        head = skippable(DICTIONARY_FRAME, dictionary)
+        pack, head, known, last = compressor(dictionary), skippable(DICTIONARY_FRAME, dictionary), {}, None
         yield pa.record_batch([pa.array([head], pa.binary())], ["frame"])
         for batch in batches:
-            rows = zip(*(x.to_pylist() for x in batch.columns))
-            out = [pack.compress(record(*row, date)) for row in rows]
+            out = []
+            for page_id, refers_to, digest, url, payload in zip(*(x.to_pylist() for x in batch.columns)):
+                if page_id != last:
+                    known, last = {}, page_id
+                if refers_to is not None:  # comes before the page itself
+                    known[digest] = refers_to
+                    continue
+                digest = hashlib.sha1(payload).hexdigest()
+                out.append(pack.compress(record(page_id, url, digest, len(payload), known.get(digest), payload, date)))
             yield pa.record_batch([pa.array(out, pa.binary())], ["frame"])
 
-    files = max(1, -(-total // FILE_BYTES))
-    records = plan_records(pages).repartition(files, F.xxhash64("page_id"))
+    # Payloads are shuffled once. What a page refers to travels apart and meets it in its partition.
+    names = ["page_id", "refers_to", "digest", "url", "payload"]
+    columns = pages.withColumns({"refers_to": F.lit(None).cast("long"), "digest": F.lit(None).cast("string")})
+    found = revisits(pages).withColumns({"url": F.lit(None).cast("string"), "payload": F.lit(None).cast("binary")})
+    records = columns.select(names).union(found.select(names)).repartition(
+        max(1, -(-total // FILE_BYTES)), F.xxhash64("page_id")
+    ).sortWithinPartitions("page_id", F.col("refers_to").isNull())
     write_frames(records.mapInArrow(frames, "frame binary"), path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives in ``path``; a damaged record stops the job with an error."""
+    """The records of all zstandard archives in ``path``, of any type and with or without a dictionary.
+
+    Returns record_id and refers_to (without angle brackets), url, record_type, payload_bytes,
+    payload_digest (SHA-1 in hexadecimal) and payload. What a record doesn't say is null. A damaged record
+    stops the job with an error.
+    """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(1):
                 content = memoryview(content.as_buffer())
                 dictionary, at = leading_dictionary(content)
-                rows = []
+                rows, size = [], 0
                 for data in frames_after(content, at, decompressor(dictionary)):
                     rows.append(parse_record(data))
-                    if len(rows) == 500:
+                    size += len(data)
+                    if size >= BATCH_BYTES:
                         yield as_batch(rows)
-                        rows = []
+                        rows, size = [], 0
                 yield as_batch(rows)
 
     return read_files(spark, path).mapInArrow(records, ROWS)
 
 
 def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     columns = zip(*rows) if rows else [()] * len(FIELDS)
-    return pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, kinds)], FIELDS)
+    return pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, FIELDS.types)], FIELDS.names)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and read the archives back: size, digest, type and reference of each page."""
     path = run_dir(spark, "warc")
     write_archives(read_table(spark, folder, "pages"), path)
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).cast("long")
     return read_archives(spark, path).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"),
     )

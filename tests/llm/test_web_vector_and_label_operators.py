@@ -20,15 +20,42 @@ def test_pages_survive_the_archive(spark):
              (6, "u", "x" * 999), (7, "u", "WARC/1.1\r\n\r\n" * 100), (9, "u", long)]
     target = run_dir(spark, "test")
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), target)
-    rows = {x.page_id: x for x in warc.read_archives(spark, target).collect()}
+    rows = {int(x.record_id.removeprefix("urn:page:")): x for x in warc.read_archives(spark, target).collect()}
     assert len(rows) == len(pages)
     for page, _, html in pages:
         data, row = (html or "").encode(), rows[page]
         assert (row.payload_bytes, row.payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
-        expected = ("revisit", 9, None) if page in (1, 2) else ("response", None, data)
+        expected = ("revisit", "urn:page:9", None) if page in (1, 2) else ("response", None, data)
         assert (row.record_type, row.refers_to, row.payload if row.payload is None else bytes(row.payload)) == expected
 
 
+def test_response_is_the_last_of_equal_payloads(spark):
+    """Made-up pages with few different payloads, of sizes around the least one that is shared."""
+    draw = random.Random(5)
+    pages = [(i, "u", draw.choice("ab") * draw.choice([0, 999, 1000, 1001])) for i in range(-30, 170)]
+    target = run_dir(spark, "test")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5), target)
+    last = {html: f"urn:page:{i}" for i, _, html in pages}
+    expected = {
+        (own := f"urn:page:{i}"): None if len(html) < 1000 or last[html] == own else last[html] for i, _, html in pages
+    }
+    assert {x.record_id: x.refers_to for x in warc.read_archives(spark, target).collect()} == expected
+    empty = run_dir(spark, "test")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), empty)
+    assert warc.read_archives(spark, empty).count() == 0
+
+
+def test_records_of_other_writers_are_read():
+    """A made-up record with an id of another kind, without digest and with its block as payload."""
+    block = b"software: crawler\r\n"
+    head = (
+        "WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
+        f"WARC-Record-ID: <urn:uuid:0-1>\r\nContent-Length: {len(block)}\r\n\r\n"
+    )
+    record = warc.parse_record(head.encode() + block + b"\r\n\r\n")
+    assert record == ("urn:uuid:0-1", None, "warcinfo", None, len(block), hashlib.sha1(block).hexdigest(), block)
+
+
 def test_damaged_records_are_refused():
     data = warc.record(1, "u", hashlib.sha1(b"abc").hexdigest(), 3, None, b"abc", "1970-01-01T00:00:00Z")
     assert warc.parse_record(data)[-1] == b"abc"
