@@ -3,9 +3,9 @@
 Peer groups are few and large (by default all reports of a year), so nothing here runs a window
 over a whole peer group of rows:
 
-* statistics are aggregates that combine on the map side; the mean is exact (scores summed as
-  integer hundredths) and the sample deviation comes from exact integer moments, so neither
-  depends on row order or partitioning;
+* statistics are aggregates that combine on the map side; scores are summed as integers, so the
+  result doesn't depend on row order or partitioning, and the sums of disjoint parts of a group
+  can be kept and added up later;
 * top-k boards filter on ``rank()``, which Spark plans as a map-side ``WindowGroupLimit`` that
   keeps only k rows (plus ties) per group and partition before the shuffle;
 * full ranks are a distributed prefix sum over the distinct (group, score) pairs, joined back.
@@ -24,8 +24,10 @@ from ledgerlens.functions import round_half_up_ratio
 from ledgerlens.schema import LEADERBOARD_FIELDS
 from ledgerlens.workspace import ensure_checkpoint_dir
 
-# Scores up to this size are summed exactly; no group of ordinary scores can overflow.
-EXACT_SCORE = 1e8
+# Scores are summed exactly in two parts: whole multiples of UNIT, and what is left in hundredths.
+UNIT = 2.0**40
+SUMMED_SCORE = 1e45  # both sums of smaller scores fit a decimal
+SQUARED_SCORE = 1e8  # sums of squares of scores up to this size fit a decimal
 
 
 def _cents(score: Column) -> Column:
@@ -33,37 +35,80 @@ def _cents(score: Column) -> Column:
     return F.round(score * F.lit(100.0)).cast("decimal(38,0)")
 
 
-def peer_stats(
-    scored: DataFrame,
+def _quotient(a: Column, b: Column) -> Column:
+    """The integer quotient of two decimals, rounded towards zero."""
+    return ((a - a % b) / b).cast("decimal(38,0)")
+
+
+def peer_moments(scored: DataFrame, by: Sequence[str] = ("year",), score: str = "Z_Score") -> DataFrame:
+    """The sums behind the statistics of each group: one row that ``merge_moments`` can add to others."""
+    x = F.when(F.abs(score) < SUMMED_SCORE, F.col(score))
+    low = x % F.lit(UNIT)
+    cents = _cents(F.when(F.abs(score) <= SQUARED_SCORE, F.col(score)))
+    return scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(score).alias("scored"),
+        F.sum(((x - low) / F.lit(UNIT)).cast("decimal(38,0)")).alias("high"),
+        F.sum(_cents(low)).alias("low"),
+        F.sum(cents * cents).alias("squares"),
+        F.max(F.abs(score)).alias("largest"),
+        F.avg(score).alias("mean"),
+        (F.var_pop(score) * F.count(score)).alias("spread"),
+    )
+
+
+def merge_moments(moments: DataFrame, by: Sequence[str] = ("year",)) -> DataFrame:
+    """Combine the moments of disjoint parts, such as buckets of companies, into those of ``by``.
+
+    A group has one row for each part, so the list of its means is short.
+    """
+    part = F.struct("mean", "spread", F.col("scored").cast("double").alias("n"))
+    sums = moments.groupBy(*by).agg(
+        *[F.sum(x).alias(x) for x in ("reports", "scored", "high", "low", "squares")],
+        F.max("largest").alias("largest"),
+        F.array_sort(F.collect_list(F.when(F.col("scored") > 0, part))).alias("parts"),
+    )
+
+    def add(a: Column, b: Column) -> Column:
+        n, step = a["n"] + b["n"], b["mean"] - a["mean"]
+        return F.struct(
+            (a["mean"] + step * b["n"] / n).alias("mean"),
+            (a["spread"] + b["spread"] + step * step * a["n"] * b["n"] / n).alias("spread"),
+            n.alias("n"),
+        )
+
+    none = F.struct(F.lit(0.0).alias("mean"), F.lit(0.0).alias("spread"), F.lit(0.0).alias("n"))
+    return sums.withColumn("whole", F.aggregate("parts", none, add)).select(
+        *by, "reports", "scored", "high", "low", "squares", "largest", "whole.mean", "whole.spread"
+    )
+
+
+def stats_of_moments(
+    moments: DataFrame,
     by: Sequence[str] = ("year",),
-    score: str = "Z_Score",
     avg_name: str = "Yearly_Avg_Z",
     std_name: str = "Yearly_StdDev",
 ) -> DataFrame:
-    """Per peer group: ``reports``, ``scored``, the mean of non-NULL scores and their sample
-    deviation, both rounded half up to two places. The mean is NULL with no score; the deviation
-    is 0.0 with fewer than two. A group with a score beyond ``EXACT_SCORE`` gets both from floating
-    point sums, which can't overflow."""
-    huge = F.abs(score) > EXACT_SCORE
-    c = _cents(F.when(~huge, F.col(score)))
-    sums = scored.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count(score).alias("scored"),
-        F.sum(c).alias("_s"),
-        F.sum(c * c).alias("_q"),
-        F.max(huge).alias("_huge"),
-        F.avg(score).alias("_mean"),
-        F.stddev_samp(score).alias("_std"),
-    )
+    """The statistics of each group of ``peer_moments``, as ``peer_stats`` describes them."""
     n = F.col("scored").cast("decimal(38,0)")
-    s = F.col("_s")
+    total = F.col("high") * F.lit(int(UNIT) * 100).cast("decimal(15,0)") + F.col("low")
     # Sample variance in hundredths squared: (n * sum(c^2) - sum(c)^2) / (n * (n - 1)).
-    num = n * F.col("_q") - s * s
+    num = n * F.col("squares") - total * total
     den = n * (n - F.lit(1))
-    exact_std = F.round(F.sqrt(num.cast("double") / den.cast("double")) / F.lit(100.0), 2)
-    std = F.when(F.col("_huge"), F.round("_std", 2)).otherwise(exact_std)
-    mean = F.when(F.col("_huge"), F.round("_mean", 2)).otherwise(round_half_up_ratio(s, F.col("scored")))
-    return sums.select(
+    exact_std = F.sqrt(num.cast("double") / den.cast("double")) / F.lit(100.0)
+    # Twelve digits, for the last ones of a floating point sum depend on the order of its rows.
+    wide_std = F.format_string("%.11e", F.sqrt(F.col("spread") / (F.col("scored") - 1))).cast("double")
+    std = F.round(F.when(F.col("largest") <= SQUARED_SCORE, exact_std).otherwise(wide_std), 2)
+
+    # The mean of the high parts in whole units, with its remainder carried into the low parts.
+    unit = F.lit(int(UNIT) * 100).cast("decimal(15,0)")
+    whole = _quotient(F.col("high"), n)
+    rest = (F.col("high") - whole * n) * unit + F.col("low")
+    borrow = F.when((whole > 0) & (rest < 0), 1).when((whole < 0) & (rest > 0), -1).otherwise(0)
+    rest = rest + borrow * (n * unit)
+    exact_mean = (whole - borrow).cast("double") * F.lit(UNIT) + round_half_up_ratio(rest, F.col("scored"))
+    mean = F.when(F.col("largest") < SUMMED_SCORE, exact_mean).otherwise(F.round("mean", 2))
+    return moments.select(
         *by,
         "reports",
         "scored",
@@ -72,6 +117,20 @@ def peer_stats(
     )
 
 
+def peer_stats(
+    scored: DataFrame,
+    by: Sequence[str] = ("year",),
+    score: str = "Z_Score",
+    avg_name: str = "Yearly_Avg_Z",
+    std_name: str = "Yearly_StdDev",
+) -> DataFrame:
+    """Per peer group: ``reports``, ``scored``, the mean of non-NULL scores and their sample
+    deviation, both rounded half up to two places. The mean is NULL with no score; the deviation
+    is 0.0 with fewer than two. The mean is exact for scores up to 1e45 in size, the deviation for
+    scores up to 1e8; beyond that, it has twelve digits."""
+    return stats_of_moments(peer_moments(scored, by, score), by, avg_name, std_name)
+
+
 def performance_expr(score: Column, mean: Column) -> Column:
     """``Outperforming`` strictly above the rounded mean, else ``Underperforming``."""
     return F.when(score > mean, F.lit("Outperforming")).otherwise(F.lit("Underperforming"))

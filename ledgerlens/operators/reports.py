@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerlens.functions.dates import iso_date_or_null
 from ledgerlens.schema import LOG_POSITION, REPORT_FIELDS
 from ledgerlens.sources.messages import decode_reports, is_json_object
 
@@ -164,10 +165,7 @@ def report_latency(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION) -
             ),
         )
     )
-    period_end = F.when(
-        F.col("report_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.col("report_date").try_cast("date"),
-    )
+    period_end = iso_date_or_null(F.col("report_date"))
     return agg.select(
         "ticker",
         "year",

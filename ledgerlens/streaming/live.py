@@ -5,30 +5,34 @@ position, with no watermark, because an old year can be restated at any time. Sp
 the checkpointed state store. In update mode each micro-batch hands over only the keys that
 changed, already resolved against everything seen before.
 
-Publishing: ``foreachBatch`` merges those rows into a report store partitioned by year, then
-recomputes the board and statistics of the touched years only, over every company of those years
-(a restatement can move the mean and flags of the whole year, and promote a sixth company).
-Outputs are written with dynamic partition overwrite, so replaying a micro-batch after a failure
-rewrites the same partitions with the same content. Lineage is cut with ``checkpoint()`` before a
-partition that was read is overwritten.
+Publishing: ``foreachBatch`` merges those rows into a report store partitioned by year and ticker
+bucket, so a restated report rewrites one bucket and not its whole year. Beside the store lie two
+small tables with the same partitions: the sums behind each bucket's statistics, and its leading
+reports. Refreshing a year's board and statistics reads only these.
+
+Every table is written with dynamic partition overwrite from what the store holds, so replaying a
+micro-batch after a failure rewrites the same partitions with the same content. Lineage is cut with
+``checkpoint()`` before a partition that was read is overwritten.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import peers, scoring
 from ledgerlens.operators.reports import keyed_reports
-from ledgerlens.schema import LOG_POSITION, REPORT_FIELDS
+from ledgerlens.schema import LEADERBOARD_FIELDS, LOG_POSITION, REPORT_FIELDS
 from ledgerlens.sources.messages import decode_reports
 from ledgerlens.workspace import ensure_checkpoint_dir, has_table
 
 KEYS = ["ticker", "year"]
-FILES_PER_YEAR = 4
+PLACE = ["year", "bucket"]
+BUCKETS = 8
 
 
 def newest_report_state(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITION) -> DataFrame:
@@ -44,54 +48,53 @@ def newest_report_state(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITI
     return newest.select(*KEYS, *[F.col(f"r.{f}").alias(f) for f in fields])
 
 
-def _touched_years(batch: DataFrame) -> list[int]:
-    """Distinct years of a micro-batch; years are a small calendar domain, so the list is short."""
-    return [r[0] for r in batch.select("year").distinct().collect()]
+def _touched(batch: DataFrame) -> dict[int, list[int]]:
+    """The buckets of each year that a micro-batch reaches: calendar years times buckets at most."""
+    places: dict[int, list[int]] = {}
+    for year, bucket in batch.select(*PLACE).distinct().collect():
+        places.setdefault(year, []).append(bucket)
+    return places
 
 
-def merge_into_store(batch: DataFrame, store_path: str, years: list[int]) -> DataFrame:
-    """Replace the stored rows of the batch's keys with the batch rows; returns the new rows of
-    the touched years (lineage already cut)."""
+def _within(places: dict[int, list[int]]) -> Column:
+    """A filter on partitions, which keeps Spark from reading any others."""
+    parts = [(F.col("year") == y) & F.col("bucket").isin(b) for y, b in places.items()]
+    return functools.reduce(Column.__or__, parts)
+
+
+def merge_into_store(batch: DataFrame, store_path: str, buckets: int = BUCKETS) -> DataFrame:
+    """Replace the stored rows of the batch's keys with the batch rows; returns the new rows of the
+    touched buckets (lineage already cut). ``buckets`` must stay the same for the life of a store."""
     spark = batch.sparkSession
+    merged = batch.withColumn("bucket", F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int"))
     if has_table(spark, store_path):
-        old = spark.read.parquet(store_path).where(F.col("year").isin(years))
+        old = spark.read.parquet(store_path).where(_within(_touched(merged)))
         kept = old.join(batch.select(*KEYS), KEYS, "left_anti")
-        merged = kept.unionByName(batch.select(*old.columns))
-    else:
-        merged = batch
+        merged = kept.unionByName(merged.select(*old.columns))
     merged = merged.checkpoint(eager=True)
-    _overwrite_years(merged, store_path)
+    _overwrite(merged, store_path, PLACE)
     return merged
 
 
-def _overwrite_years(df: DataFrame, path: str) -> None:
-    """Replace the years in ``df``, each written as at most ``FILES_PER_YEAR`` files."""
-    part = F.pmod(F.xxhash64("ticker"), F.lit(FILES_PER_YEAR)) if "ticker" in df.columns else F.lit(0)
+def _overwrite(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows of, each written as one file."""
     (
-        df.repartition("year", part).write.mode("overwrite")
+        df.repartition(*partitions).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
 
-def board_of(reports: DataFrame, k: int = 5) -> DataFrame:
-    """The leaderboard of the given reports."""
-    return peers.leaderboard(scoring.z_scores(reports), k, ordered=False)
-
-
-def stats_of(reports: DataFrame) -> DataFrame:
-    """The yearly peer statistics of the given reports."""
-    return peers.peer_stats(scoring.z_scores(reports))
-
-
 class LiveOutputs:
     """The ``foreachBatch`` handler: merges a micro-batch into the store and refreshes outputs.
 
     ``board`` and ``stats`` are year-partitioned tables of the current board and statistics;
     ``snapshots`` receives the whole board after every micro-batch, one folder per batch id;
     ``console`` also prints the whole board, untruncated, after every micro-batch (the board
-    holds k rows plus ties per year, so it is small).
+    holds k rows plus ties per year, so it is small). The sums and leading reports of each bucket
+    are kept in ``{store}_moments`` and ``{store}_leaders``. ``buckets`` is how many parts each year of
+    the store has, which are written in parallel; neither it nor ``k`` may change for the life of a store.
     """
 
     def __init__(
@@ -102,23 +105,21 @@ class LiveOutputs:
         snapshots: str | None = None,
         k: int = 5,
         console: bool = False,
+        buckets: int = BUCKETS,
     ):
         self.store, self.board, self.stats, self.snapshots, self.k = store, board, stats, snapshots, k
-        self.console = console
+        self.console, self.buckets = console, buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(batch.sparkSession)
         # The changed keys are read several times; a reliable checkpoint evaluates the stateful
         # micro-batch once and survives the loss of an executor.
         batch = batch.checkpoint(eager=True)
-        years = _touched_years(batch)
-        if not years:
+        if batch.isEmpty():
             return
-        merged = merge_into_store(batch, self.store, years)
-        if self.board:
-            _overwrite_years(board_of(merged, self.k), self.board)
-        if self.stats:
-            _overwrite_years(stats_of(merged), self.stats)
+        merged = merge_into_store(batch, self.store, self.buckets)
+        if self.board or self.stats:
+            self.refresh(merged, [r.year for r in batch.select("year").distinct().collect()])
         if self.board and (self.snapshots or self.console):
             whole = batch.sparkSession.read.parquet(self.board)
             if self.snapshots:
@@ -127,6 +128,21 @@ class LiveOutputs:
                 rows = whole.count()
                 whole.orderBy("year", "Rank", "ticker").show(rows, truncate=False)
 
+    def refresh(self, merged: DataFrame, years: list[int]) -> None:
+        """Sum up the rewritten buckets, then publish the board and statistics of their years."""
+        scored = scoring.z_scores(merged, keep=["bucket"])
+        of_years = lambda path: merged.sparkSession.read.parquet(path).where(F.col("year").isin(years))
+        _overwrite(peers.peer_moments(scored, PLACE), f"{self.store}_moments", PLACE)
+        stats = peers.stats_of_moments(peers.merge_moments(of_years(f"{self.store}_moments")))
+        if self.stats:
+            _overwrite(stats, self.stats, ["year"])
+        if self.board:
+            leaders = peers.top_k(scored, self.k, PLACE).drop("Rank")
+            _overwrite(leaders, f"{self.store}_leaders", PLACE)
+            board = peers.top_k(of_years(f"{self.store}_leaders"), self.k)
+            board = peers.peer_comparison(board, stats=stats).select(*LEADERBOARD_FIELDS)
+            _overwrite(board, self.board, ["year"])
+
 
 def start_live(
     messages: DataFrame,

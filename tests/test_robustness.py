@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import iso_date_or_null
 from ledgerlens.operators import peers
 from ledgerlens.operators.reports import bad_messages
 from ledgerlens.plans import assembly, training
@@ -55,6 +58,23 @@ def test_an_extreme_score_leaves_other_years_exact(spark):
     assert stats[2020].Yearly_Avg_Z == pytest.approx(5e29)
 
 
+def test_extreme_scores_give_the_same_exact_mean_in_any_order(spark):
+    scores = [3e16, 1.05, -3e16, 1.05, 7e40, -7e40]
+    rows = [(i, score, i % 2) for i, order in enumerate(itertools.permutations(scores, 6)) if i % 50 == 0 for score in order]
+    scored = spark.createDataFrame(rows, "year int, Z_Score double, part int").repartition(3)
+    stats = peers.peer_stats(scored)
+    assert {x.Yearly_Avg_Z for x in stats.collect()} == {0.35}
+    assert stats.select("Yearly_StdDev").distinct().count() == 1
+    by_part = peers.merge_moments(peers.peer_moments(scored, ["year", "part"]))
+    assert sorted(peers.stats_of_moments(by_part).collect()) == sorted(stats.collect())
+
+
+def test_dates_end_with_their_last_digit(spark):
+    rows = spark.createDataFrame([("2020-12-31",), ("2020-12-31\n",), ("2020-02-30",), (None,)], "text string")
+    found = rows.select(iso_date_or_null(F.col("text")).alias("date")).collect()
+    assert [x.date is not None for x in found] == [True, False, False, False]
+
+
 def test_many_missing_scores_share_the_rank_after_the_last(spark):
     rows = [(f"N{i}", 2020, None) for i in range(500)] + [("A", 2020, 3.0), ("B", 2020, 1.0), ("C", 2020, 3.0), ("D", 2021, None)]
     scored = spark.createDataFrame(rows, "ticker string, year int, Z_Score double")
@@ -68,7 +88,7 @@ def test_a_failed_read_stops_the_batch_and_a_restart_completes_the_store(spark,
     ensure_checkpoint_dir(spark)
     make = lambda *tickers: spark.createDataFrame([(t, 2020, 1.0) for t in tickers], "ticker string, year int, ebit double")
     store = run_dir(spark, "test_store")
-    live.merge_into_store(make("A", "B", "C"), store, [2020])
+    live.merge_into_store(make("A", "B", "C"), store)
 
     def broken(*_):
         raise OSError("made-up storage failure")
@@ -76,11 +96,11 @@ def test_a_failed_read_stops_the_batch_and_a_restart_completes_the_store(spark,
     with monkeypatch.context() as patch:
         patch.setattr(live, "has_table", broken)
         with pytest.raises(OSError):
-            live.merge_into_store(make("D"), store, [2020])
-    live.merge_into_store(make("D"), store, [2020])
+            live.merge_into_store(make("D"), store)
+    live.merge_into_store(make("D"), store)
     stored = spark.read.parquet(store)
     assert sorted(x.ticker for x in stored.collect()) == ["A", "B", "C", "D"]
-    assert len(stored.inputFiles()) <= live.FILES_PER_YEAR
+    assert len(stored.inputFiles()) <= live.BUCKETS
 
 
 def test_prints_of_other_companies_are_left_out_before_any_aggregation(spark, sf0001):

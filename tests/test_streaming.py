@@ -163,6 +163,25 @@ def test_hand_computed_board_and_restatement(spark, tmp_path):
     assert {r.Yearly_Avg_Z for r in rows} == {1.93}
 
 
+def test_a_restated_report_rewrites_one_bucket(spark, tmp_path):
+    """Made-up scores of many companies; after each restatement the board is that of all reports."""
+    position = {"timestamp": F.lit("2024-01-01").cast("timestamp"), "partition": F.lit(0), "offset": F.lit(0)}
+    rows = {(f"T{i}", 2020 + i % 2): _report(f"T{i}", 2020 + i % 2, i / 4) for i in range(60)}
+    base = str(tmp_path)
+    live = LiveOutputs(store=f"{base}/store", board=f"{base}/board", stats=f"{base}/stats", buckets=4)
+    live(spark.createDataFrame(list(rows.values()), REPORT_SCHEMA).withColumns(position), 0)
+    for step, change in enumerate([("T58", 2020, -3.0), ("T0", 2020, 99.0), ("T0", 2020, None), ("T0", 2020, None)]):
+        before = set(spark.read.parquet(f"{base}/store").inputFiles())
+        rows[change[:2]] = _report(*change)
+        live(spark.createDataFrame([_report(*change)], REPORT_SCHEMA).withColumns(position), step + 1)
+        after = set(spark.read.parquet(f"{base}/store").inputFiles())
+        assert len(before - after) == len(after - before) == 1
+        scored = scoring.z_scores(spark.createDataFrame(list(rows.values()), REPORT_SCHEMA))
+        for name, expected in (("board", peers.leaderboard(scored)), ("stats", peers.peer_stats(scored))):
+            published = spark.read.parquet(f"{base}/{name}")
+            assert _rows(published, expected.columns) == _rows(expected, expected.columns)
+
+
 def test_earlier_create_time_does_not_replace(spark, tmp_path):
     source = tmp_path / "log"
     _write_messages(spark, [("A", 2021, 3.0)], str(source), 0, "2024-03-01 00:00:00")
