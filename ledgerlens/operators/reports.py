@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.functions.dates import iso_date_or_null
-from ledgerlens.schema import LOG_POSITION, REPORT_FIELDS
+from ledgerlens.schema import AMOUNT_FIELDS, LOG_POSITION, REPORT_FIELDS
 from ledgerlens.sources.messages import decode_reports, is_json_object
 
 
@@ -42,6 +43,32 @@ def latest_reports(
     return newest.select(*cols)
 
 
+def changed_reports(reports: DataFrame, logged: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The reports that ``logged`` lacks or has with other values, with ``change``: new or changed.
+
+    ``logged`` has one row per ticker and year. Of several reports of a ticker in one year, that with the
+    latest report_date counts. Numbers differ beyond ``tolerance``, relative to the larger one; NULL
+    equals only NULL, and NaN only NaN.
+    """
+    fields = [f for f in REPORT_FIELDS if f not in ("ticker", "year")]
+    newest = reports.groupBy("ticker", "year").agg(F.max_by(F.struct(*fields), "report_date").alias("own"))
+    known = logged.select("ticker", "year", F.struct(*fields).alias("known"))
+
+    def same(name: str) -> Column:
+        a, b = F.col(f"own.{name}"), F.col(f"known.{name}")
+        if name not in AMOUNT_FIELDS:
+            return a.eqNullSafe(b)
+        near = ~F.isnan(a) & ~F.isnan(b) & (F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)))
+        finite = (F.abs(a) < float("inf")) & (F.abs(b) < float("inf"))
+        return a.eqNullSafe(b) | F.coalesce(near & finite, F.lit(False))
+
+    unchanged = functools.reduce(Column.__and__, map(same, fields))
+    change = F.when(F.col("known").isNull(), "new").when(~unchanged, "changed")
+    return newest.join(known, ["ticker", "year"], "left").select(
+        "ticker", "year", "own.*", change.alias("change")
+    ).where("change IS NOT NULL")
+
+
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot become a report, with ``reason``: ``unparsable`` (not a JSON object),
     ``no_ticker`` or ``no_year``. Position and raw value are kept for inspection."""

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import assembly, prices, statements
+from ledgerlens.operators.reports import changed_reports, latest_reports
 from ledgerlens.sources.filings import filing_line_items as parse_filings
 from ledgerlens.sources.messages import (
     DEFAULT_TOPIC,
+    decode_reports,
     encode_reports,
+    read_message_table,
     write_message_folder,
     write_topic,
 )
@@ -120,10 +123,35 @@ def report_publish(
     published reports.
     """
     reports = stored(assembled_reports(spark, folder), "published_reports")
+    _publish(reports, target, servers, topic)
+    return reports
+
+
+def _publish(reports: DataFrame, target: str | None, servers: str | None, topic: str) -> None:
     if servers:
         write_topic(encode_reports(reports), servers, topic)
     else:
-        write_message_folder(encode_reports(reports), target or run_dir(spark, "report_log"))
+        write_message_folder(encode_reports(reports), target or run_dir(reports.sparkSession, "report_log"))
+
+
+def changed_report_publish(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    servers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+    log: DataFrame | None = None,
+) -> DataFrame:
+    """Assemble every report, but publish only those that the log lacks or holds with other values.
+
+    ``log`` has the messages published so far, such as ``read_topic`` gives; by default it is the
+    folder's. The other arguments are those of ``report_publish``. Returns the published reports with
+    ``change``, which is new or changed.
+    """
+    log = log if log is not None else read_message_table(spark, folder)
+    logged = latest_reports(decode_reports(log))
+    reports = stored(changed_reports(assembled_reports(spark, folder), logged), "changed_reports")
+    _publish(reports, target, servers, topic)
     return reports
 
 

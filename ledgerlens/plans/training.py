@@ -10,7 +10,7 @@ from ledgerlens.operators import ml, scoring, training
 from ledgerlens.plans.reports import current_reports
 from ledgerlens.schema import RATIO_FIELDS
 from ledgerlens.sources.report_files import read_training_set, write_training_set
-from ledgerlens.workspace import ensure_checkpoint_dir, run_dir
+from ledgerlens.workspace import ensure_checkpoint_dir, run_dir, stored
 
 def financial_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Six ratios of every current report, missing amounts as zero."""
@@ -141,6 +141,29 @@ def forest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return ml.predict(model, test)
 
 
+def growth_forecast(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Forecast from each company's newest report whether its share price will grow by the next.
+
+    The model learns from all labelled reports and is saved in ``target`` (a fresh folder under the
+    shared folder when not given). The forecast comes from the saved model.
+    """
+    target = target or run_dir(spark, "growth_model")
+    reports = current_reports(spark, folder)
+    ml.GrowthModel.fit(training.build_training_set(reports)).save(target)
+    forecast = ml.GrowthModel.load(spark, target).predict(ml.newest_features(reports))
+    return forecast.select("ticker", "year", "growth_probability", "prediction")
+
+
+def forest_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the growth model for each year, had it been fitted on what was known by then."""
+    rows = training.split_training_rows(training.labelled_reports(current_reports(spark, folder)))
+    rows = rows.where("reject_reason IS NULL").select("ticker", "year", "next_year", "label", *RATIO_FIELDS)
+    return spark.createDataFrame(
+        ml.backtest(stored(rows, "labelled_reports")),
+        "year int, train_rows long, test_rows long, accuracy double, baseline double",
+    )
+
+
 def predictions_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first five held-out predictions by ticker and year."""
     return ml.first_predictions(forest_predictions(spark, folder))

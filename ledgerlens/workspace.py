@@ -34,6 +34,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on any storage that Spark reaches."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a committed Parquet file, on any storage that Spark reaches.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import reports as report_ops
 from ledgerlens.plans import assembly, reports, training
 from ledgerlens.schema import RATIO_FIELDS, REPORT_FIELDS
-from ledgerlens.sources.messages import decode_reports
+from ledgerlens.sources.messages import decode_reports, read_message_table
 
 
 def _norm(row):
@@ -36,6 +36,31 @@ def test_published_messages_decode_to_the_reports(spark, sf001, tmp_path):
     assert again.select("topic", "partition", "offset").distinct().count() == again.count()
 
 
+def test_a_second_run_publishes_nothing(spark, sf001, tmp_path):
+    target = str(tmp_path / "log")
+    log = read_message_table(spark, sf001)
+    first = assembly.changed_report_publish(spark, sf001, target=target)
+    known = {(r.ticker, r.year): r for r in reports.latest_reports(spark, sf001).collect()}
+    newest = {}
+    for r in assembly.assembled_reports(spark, sf001).collect():
+        newest[r.ticker, r.year] = max(newest.get((r.ticker, r.year), r), r, key=lambda x: x.report_date)
+
+    def equal(a, b):
+        if not isinstance(a, float) or not isinstance(b, float) or math.isnan(a) or math.isnan(b):
+            return a == b or a != a and b != b
+        return math.isclose(a, b, rel_tol=1e-9)
+
+    expected = {
+        key: "changed" if key in known else "new" for key, r in newest.items()
+        if key not in known or not all(equal(r[f], known[key][f]) for f in REPORT_FIELDS)
+    }
+    assert {(r.ticker, r.year): r.change for r in first.collect()} == expected
+    published = spark.read.parquet(target)
+    assert published.count() == len(expected)
+    again = assembly.changed_report_publish(spark, sf001, target=str(tmp_path / "more"), log=log.union(published))
+    assert again.count() == 0
+
+
 def test_encoded_reports_decode_to_latest_reports(spark, sf001):
     encoded = reports.encoded_reports(spark, sf001)
     latest = reports.latest_reports(spark, sf001)
