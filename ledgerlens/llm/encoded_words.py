@@ -13,8 +13,8 @@ import numpy as np
 
 from ledgerlens.llm.spans import WHITE_SPACE, Texts, pieces, span_hashes
 
-MAX_KEPT = 500_000
-PIECE_BYTES = 4 * 1024 * 1024  # of text handled at a time
+MAX_KEPT = 1_000_000
+PIECE_BYTES = 8 * 1024 * 1024  # of text handled at a time
 PART = 1 << 16
 
 # Last bytes of the white space characters beyond ASCII. After 0xC3 they end a letter.

@@ -28,10 +28,12 @@ from ledgerlens.sources.tables import read_table
 from ledgerlens.workspace import stored
 
 ORDER = 7
+SCORED_BYTES = 2 * 1024 * 1024  # of text scored at a time
 SHORT = 2  # the longest contexts whose nodes every task knows
 BLOCK_BYTES = 10 * 1024 * 1024  # of text
 SLICE_NODES = 700_000  # distinct trie nodes that one task totals
-PROBED = 4096  # one in so many distinct nodes is counted to learn their number
+PROBED = 4096  # one in so many distinct nodes is counted to learn about how many there are
+PROBE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 TEXT_END, TEXT_START = 0xFE, 0xFF  # bytes that UTF-8 never has
 SYMBOLS = 255  # all but TEXT_START can follow a context
 END_TOKEN = np.uint64(0x5EED)  # stands for the end of a text among the hashes of words
@@ -63,24 +65,37 @@ def distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
 
 
+def sorted_nodes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the texts' trie nodes in sorted order, the distinct nodes, and how often each stands."""
+    nodes = trie_nodes(texts)
+    order = np.argsort(nodes)
+    nodes = nodes[order]
+    first = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1])[: len(nodes)])
+    return order.astype(np.uint32), nodes[first], np.diff(first, append=len(nodes)).astype(np.uint32)
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys and the sum of the counts of each."""
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    keys, counts = keys[order], counts[order]
+    del order
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64) if len(first) else counts[:0]
 
 
 def node_counts(texts: Texts, train: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct trie nodes of all texts, and how often each stands in the training texts."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for first, last, part in pieces(texts):
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+    for first, last, part in pieces(texts, SCORED_BYTES):
         nodes, learnt = trie_nodes(part, order), np.repeat(train[first:last], np.diff(part.offsets) + 1)
-        seen, n = np.unique(nodes[learnt], return_counts=True)
-        others = distinct(nodes[~learnt])
-        keys += [seen, others]
-        counts += [n, np.zeros(len(others), np.int64)]
-    return summed(np.concatenate(keys), np.concatenate(counts))
+        for own, weight in ((nodes[learnt], 1), (nodes[~learnt], 0)):
+            own.sort()
+            heads = np.flatnonzero(np.append(True, own[1:] != own[:-1])[: len(own)])
+            keys.append(own[heads])
+            counts.append(np.diff(heads, append=len(own)).astype(np.int32) * np.int32(weight))
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    keys, counts = summed(keys, counts)
+    return keys, counts.astype(np.int64)
 
 
 def node_probabilities(keys: np.ndarray, counts: np.ndarray, order: int,
@@ -158,8 +173,9 @@ def survey_nodes(documents: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], i
             found = node_counts(texts, batch["train"].to_numpy(zero_copy_only=False), SHORT)
             keys, counts = summed(np.append(keys, found[0]), np.append(counts, found[1]))
             for _, _, part in pieces(texts):
-                nodes = trie_nodes(part)
-                probes = distinct(np.append(probes, nodes[mix(nodes) % np.uint64(PROBED) == 0]))
+                # Any eight bytes in a row make up a node, whatever their order.
+                found = np.ndarray(max(len(part.data) - ORDER, 0), "<u8", np.ascontiguousarray(part.data), strides=(1,))
+                probes = distinct(np.append(probes, found[found * PROBE_FACTOR < np.uint64(2**64 // PROBED)]))
         yield pa.record_batch({"probe": np.zeros(len(keys), bool), "key": keys.astype(np.int64), "n": counts})
         yield pa.record_batch({"probe": np.ones(len(probes), bool), "key": signed(probes), "n": np.zeros(len(probes), np.int64)})
 
@@ -272,13 +288,12 @@ def text_scores(documents: DataFrame, train: Column) -> DataFrame:
         count = in_key_order(of_words, tokens.keys, True, slices)
         base = np.log10((count + 1) / (n + v + 1))
         sums = lambda values: sums_by_text(values[tokens.places], tokens.bounds)
-        nodes = distinct(np.concatenate([distinct(trie_nodes(x)) for _, _, x in pieces(texts)]))
+        sorted_pieces = [(part, *sorted_nodes(part)) for _, _, part in pieces(texts, SCORED_BYTES)]
+        nodes = distinct(np.concatenate([np.zeros(0, np.uint64), *[x[2] for x in sorted_pieces]]))
         logs, scores = in_key_order(of_nodes, nodes, False, slices), []
-        for _, _, part in pieces(texts):
-            reached = trie_nodes(part)
-            order = np.argsort(reached)
-            values = np.empty(len(reached))
-            values[order] = logs[np.searchsorted(nodes, reached[order])]
+        for part, order, own, times in sorted_pieces:
+            values = np.empty(len(order))
+            values[order] = np.repeat(logs[np.searchsorted(nodes, own)], times)
             scores.append(sums_by_text(values, part.offsets + np.arange(len(part.offsets))))
         return pa.table({
             "doc_id": group["doc_id"], "n_tokens": np.diff(tokens.bounds) + 1,
