@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.schema import REPORT_FIELDS, REPORT_SCHEMA
 
@@ -16,13 +18,19 @@ def read_training_set(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+BAD_RECORD = "bad_record"
+# Quotes inside fields are doubled, and white space around fields belongs to them.
+_CSV_FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_reports_csv(reports: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Persist cleaned reports as CSV files with a header row. NaN is written as ``NaN`` and
-    NULL as an empty field, so reading back with the report schema gives the same rows."""
+    NULL as an empty field, so reading back with the report schema gives the same rows: spaces,
+    quotes and line breaks stay, and only empty text becomes NULL."""
     (
         reports.select(*REPORT_FIELDS)
         .write.mode(mode)
-        .option("header", "true")
+        .options(**_CSV_FORMAT)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
@@ -30,28 +38,45 @@ def write_reports_csv(reports: DataFrame, path: str, mode: str = "overwrite") ->
 
 
 def _csv_reader(reader):
+    # Records may hold line breaks, so each file is read by one task; write many files, not large ones.
+    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField(BAD_RECORD, T.StringType())])
     return (
-        reader.schema(REPORT_SCHEMA)
-        .option("header", "true")
+        reader.schema(schema)
+        .options(**_CSV_FORMAT)
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", BAD_RECORD)
         .option("nullValue", "")
         .option("nanValue", "NaN")
     )
 
 
-def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Cleaned report CSV files as a table, with the fixed fifteen-field report schema."""
-    return _csv_reader(spark.read).csv(path)
+def _only_whole(rows: DataFrame) -> DataFrame:
+    """Blank every field of the records that didn't parse, of which Spark may have read a part."""
+    good = F.col(BAD_RECORD).isNull()
+    return rows.select(*[F.when(good, F.col(f)).alias(f) for f in REPORT_FIELDS], BAD_RECORD)
+
+
+def read_reports_csv(spark: SparkSession, path: str, bad_records: bool = False) -> DataFrame:
+    """Cleaned report CSV files as a table, with the fixed fifteen-field report schema.
+
+    Records that don't parse, such as those with another number of fields or a year that isn't a
+    number, are left out. With ``bad_records`` they are rows of their own, which have the record's text
+    in a column of that name, ``bad_record``, and NULL in all others.
+    """
+    rows = _only_whole(_csv_reader(spark.read).csv(path))
+    return rows if bad_records else rows.where(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD)
 
 
 def stream_reports_csv(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, bad_records: bool = False
 ) -> DataFrame:
-    """Cleaned report CSV files arriving in a folder, as a stream with the fixed schema."""
+    """Cleaned report CSV files arriving in a folder, as a stream of the rows of ``read_reports_csv``."""
     reader = _csv_reader(spark.readStream)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path)
+    rows = _only_whole(reader.csv(path))
+    return rows if bad_records else rows.where(F.col(BAD_RECORD).isNull()).drop(BAD_RECORD)
 
 
 def publish_board(board: DataFrame, path: str | None = None) -> None:

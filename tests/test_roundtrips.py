@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports as report_ops
 from ledgerlens.plans import assembly, reports, training
-from ledgerlens.schema import RATIO_FIELDS, REPORT_FIELDS
+from ledgerlens.schema import RATIO_FIELDS, REPORT_FIELDS, REPORT_SCHEMA
 from ledgerlens.sources.messages import decode_reports, read_message_table
+from ledgerlens.sources.report_files import read_reports_csv, stream_reports_csv, write_reports_csv
 
 
 def _norm(row):
@@ -120,3 +121,30 @@ def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
     main(["leaderboard_batch", sf0001, "--output", out])
     written = spark.read.parquet(out)
     assert written.count() == reports.leaderboard_batch(spark, sf0001).count()
+
+
+def test_csv_reports_come_back_unchanged_and_bad_records_are_set_aside(spark, tmp_path):
+    """Made-up tickers that look like CSV syntax, and records of the wrong shape beside them."""
+    tickers = [" AAA ", 'B"B', "C,C", "D\nD", "E\r\nE", '"', '""', "\\", '\\"', "F\\", "NaN", "null", "#G", "\tH\t", "é", "AAA", "AAA"]
+    amounts = [None, math.nan, 0.1, -1e300, 1 / 3, math.inf, 5e-324, 0.0, 1e15, None, 2.0, 3.5]
+    rows = [(t, 2000 + i if i else None, None if i % 2 else "x\ny", *amounts) for i, t in enumerate(tickers)]
+    target = str(tmp_path / "csv")
+    write_reports_csv(spark.createDataFrame(rows, REPORT_SCHEMA).repartition(3), target)
+    bad = ["oops", "A,q,2020-12-31" + ",1.0" * 12, "A,2020", "A,2020,2020-12-31" + ",1.0" * 13]
+    header = ",".join(REPORT_FIELDS)
+    (tmp_path / "csv" / "other.csv").write_text("\n".join([header, *bad, "Z,2021," + "," * 12]) + "\n")
+    rows.append(("Z", 2021, *[None] * 13))
+
+    expected = sorted((_norm(x) for x in rows), key=str)
+    assert _rows(read_reports_csv(spark, target)) == expected
+    with_bad = read_reports_csv(spark, target, bad_records=True)
+    aside = with_bad.where("bad_record IS NOT NULL")
+    assert sorted(x.bad_record for x in aside.collect()) == sorted(bad)
+    assert all(x[name] is None for x in aside.collect() for name in REPORT_FIELDS)
+    query = stream_reports_csv(spark, target, bad_records=True).writeStream.trigger(availableNow=True).option(
+        "checkpointLocation", str(tmp_path / "checkpoint")
+    ).start(str(tmp_path / "streamed"))
+    query.awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "streamed"))
+    assert _rows(streamed.where("bad_record IS NULL")) == expected
+    assert sorted(x.bad_record for x in streamed.where("bad_record IS NOT NULL").collect()) == sorted(bad)
