@@ -6,6 +6,7 @@ nanoseconds per byte. A word of a text is a maximal run of bytes that are not se
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -65,8 +66,20 @@ def text_bytes(column: pa.Array) -> Texts:
     return Texts(data, offsets.astype(np.int64) - int(offsets[0]))
 
 
+def release_memory() -> None:
+    """Give the system back what freed arrays held: Python workers stay when their tasks have ended,
+    and the stages after them need the memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def pieces(texts: Texts, size: int = 4 * BLOCK) -> Iterator[tuple[int, int, Texts]]:
-    """Runs of whole texts of about ``size`` bytes, each with its first and last row."""
+    """Runs of whole texts of about ``size`` bytes, each with its first and last row.
+
+    After the last one, unused memory is released.
+    """
     first, n = 0, len(texts.offsets) - 1
     while first < n:
         last = int(np.searchsorted(texts.offsets, texts.offsets[first] + size, "right")) - 1
@@ -76,6 +89,7 @@ def pieces(texts: Texts, size: int = 4 * BLOCK) -> Iterator[tuple[int, int, Text
             texts.data[start : texts.offsets[last]], texts.offsets[first : last + 1] - start
         )
         first = last
+    release_memory()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
