@@ -178,12 +178,15 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     members = stored(keys.join(shared, "bucket"), "members")
     candidates = members.select("doc_id").distinct()
     sets = stored(sets_of(documents.join(candidates, "doc_id", "left_semi"), words_per_shingle), "shingles")
-    marks = signed_docs.select("doc_id", "signature")
+    marks = signed_docs.select("doc_id", "signature", F.col("n_shingles").alias("size"))
 
     # Five standard deviations of the estimate below the threshold.
     share = percent / 100 + (1 - percent / 100) / 2**BITS
     spread = math.sqrt(share * (1 - share) / (BANDS * ROWS)) / (1 - 2.0**-BITS)
     alike = estimated_similarity(F.col("x.signature"), F.col("y.signature")) >= percent / 100 - 5 * spread
+    # A union has at least the size of the larger set, an intersection at most that of the smaller one.
+    sizes = F.col("x.size"), F.col("y.size")
+    alike &= 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     groups, links = candidates.select("doc_id", F.col("doc_id").alias("component")), []
     for turn in range(HUB_ROUNDS):
         placed = members.join(groups, "doc_id") if turn else members.withColumn("component", F.col("doc_id"))
