@@ -1,7 +1,9 @@
-"""Document quality: a factorisation machine over words, the structure of the text and its length."""
+"""Document quality: a factorisation machine over words, the structure of the text and metadata."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,14 +58,21 @@ def quality_features(texts: Texts) -> Features:
     )
 
 
-def train_quality(documents: DataFrame, labels: DataFrame) -> Machine:
-    """A model of column label (1: good) of ``labels``, fitted on a bounded sample of its rows."""
-    return Machine().fit(*labelled_features(documents, labels, quality_features))
+def train_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = ()) -> Machine:
+    """A model of column label (1: good) of ``labels``, fitted on a bounded sample of its rows.
+
+    ``metadata`` names columns of ``documents``, such as the site or the type of a page, whose values
+    are features too. Without labels, the model gives every document 0.5.
+    """
+    return Machine().fit(*labelled_features(documents, labels, quality_features, metadata))
+
 
+def quality_scores(documents: DataFrame, model: Machine, metadata: Sequence[str] = ()) -> DataFrame:
+    """doc_id and score (0 to 1, higher is better) of every document, null and empty texts too.
 
-def quality_scores(documents: DataFrame, model: Machine) -> DataFrame:
-    """doc_id and score (0 to 1, higher is better) of every document, null and empty texts too."""
-    return scored(documents, model, quality_features)
+    ``metadata`` must be as it was in ``train_quality``.
+    """
+    return scored(documents, model, quality_features, metadata)
 
 
 def held_out(divisor: int, remainder: int):

@@ -35,7 +35,10 @@ def toxicity_features(texts: Texts) -> Features:
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> Machine:
-    """A model of column label (1: toxic) of ``labels``, fitted on a bounded sample of its rows."""
+    """A model of column label (1: toxic) of ``labels``, fitted on a bounded sample of its rows.
+
+    Without labels, the model gives every document 0.5.
+    """
     return Machine(EVIDENCE).fit(*labelled_features(documents, labels, toxicity_features))
 
 

@@ -105,3 +105,37 @@ def test_held_out_labels_are_predicted(spark, train, score):
     right = [(found[i] >= 0.5) == bool(label) for i, _, label in rows if label is not None and i >= 400]
     assert np.mean(right) > 0.97
     assert score(table.where(F.lit(False)), model).count() == 0
+
+
+@pytest.mark.parametrize("train, score", [
+    (quality.train_quality, quality.quality_scores), (toxicity.train_toxicity, toxicity.toxicity_scores),
+])
+def test_pairs_tell_what_single_words_do_not(spark, train, score):
+    """Made-up documents whose label depends on two words together; each alone is equally common in both labels."""
+    draw, rows = random.Random(4), []
+    for i in range(3000):
+        first, second = draw.random() < 0.5, draw.random() < 0.5
+        words = [f"filler{chr(97 + draw.randrange(26))}" for _ in range(20)]
+        words += ["grumbo" if first else "plainy", "zelkin" if second else "wurtal"]
+        draw.shuffle(words)
+        rows.append((i, " ".join(words), int(first == second)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = train(table, table.where("doc_id < 2000").select("doc_id", "label"))
+    right = (F.col("score") >= 0.5).cast("int") == F.col("label")
+    held_out = score(table.where("doc_id >= 2000"), model).join(table, "doc_id")
+    assert held_out.agg(F.avg(right.cast("int"))).first()[0] >= 0.9
+
+
+def test_metadata_and_missing_labels(spark):
+    """Made-up documents of equal texts, which only their site tells apart; repeated rows are scored each."""
+    rows = [(i, "same words", ("good", "bad", None)[i % 3], int(i % 3 != 1)) for i in range(300)] * 2
+    table = spark.createDataFrame(rows, "doc_id long, text string, site string, label int")
+    labels = table.where("doc_id < 200").select("doc_id", "label").distinct()
+    model = quality.train_quality(table, labels, ["site"])
+    found = quality.quality_scores(table, model, ["site"]).collect()
+    assert len(found) == len(rows) and all((x.score >= 0.5) == (x.doc_id % 3 != 1) for x in found)
+    for none in (labels.where(F.lit(False)), labels.withColumn("label", F.lit(None).cast("int"))):
+        for train, score in (
+            (quality.train_quality, quality.quality_scores), (toxicity.train_toxicity, toxicity.toxicity_scores),
+        ):
+            assert {x.score for x in score(table, train(table, none)).collect()} == {0.5}
