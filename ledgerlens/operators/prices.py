@@ -55,6 +55,21 @@ def daily_close_price(prints: DataFrame) -> DataFrame:
     return _good_prints(prints).groupBy("ticker", "trade_date").agg(_last_price())
 
 
+def last_prints(prints: DataFrame) -> DataFrame:
+    """The last print of each (ticker, trade_date): its price as ``close``, trade time and print id.
+
+    The trade time and id tell which of two such rows is the later one, so results over parts of the
+    prints can be merged by ``later_prints``.
+    """
+    return later_prints(_good_prints(prints).withColumnRenamed("price", "close"))
+
+
+def later_prints(prints: DataFrame) -> DataFrame:
+    """Of several last prints of a (ticker, trade_date), the one with the greatest time and id."""
+    last = F.max_by(F.struct("close", "trade_ts", "print_id"), F.struct("trade_ts", "print_id"))
+    return prints.groupBy("ticker", "trade_date").agg(last.alias("last")).select("ticker", "trade_date", "last.*")
+
+
 def yearly_mean_price(closes: DataFrame) -> DataFrame:
     """Mean daily close per (ticker, calendar year), each trading day once, and the day count."""
     return closes.groupBy("ticker", F.year("trade_date").alias("year")).agg(

@@ -73,3 +73,28 @@ def z_scores(reports: DataFrame, keep: list[str] | None = None) -> DataFrame:
     cols = ["ticker", "year", "working_capital", "X1", "X2", "X3", "X4", "X5", "Z_Score",
             "Health_Zone"]
     return scored.select(*cols, *(keep or []))
+
+
+def delisting_by_zone(
+    scored: DataFrame, companies: DataFrame, known_until: int, horizon: int = 5
+) -> DataFrame:
+    """How many reports of each health zone were followed by a delisting within 1 to ``horizon`` years.
+
+    ``known_until`` is the last calendar year whose delistings are known. A report counts for
+    ``years_ahead`` only when that many years after its own are known, and not at all when its company had left the
+    exchange by the end of its year. Of several companies with one ticker, that with the greatest id counts.
+    """
+    left = companies.groupBy("ticker").agg(
+        F.max_by(F.struct(F.year("delisted_on").alias("left_in")), "company_id").alias("c")
+    ).select("ticker", "c.left_in")
+    known_years = F.lit(known_until) - F.col("year").cast("long")
+    ahead = F.explode(F.sequence(F.lit(1), F.least(F.lit(horizon), known_years).cast("int")))
+    reports = (
+        scored.where(F.col("Z_Score").isNotNull() & (F.col("year") < known_until)).join(left, "ticker")
+        .where("left_in IS NULL OR left_in > year")
+        .select("year", "Health_Zone", "left_in", ahead.alias("years_ahead"))
+    )
+    gone = F.count(F.when(F.col("left_in") <= F.col("year") + F.col("years_ahead"), 1))
+    return reports.groupBy("years_ahead", "Health_Zone").agg(
+        F.count(F.lit(1)).alias("reports"), gone.alias("delisted"), (gone / F.count(F.lit(1))).alias("delisted_share")
+    )

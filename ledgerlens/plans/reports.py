@@ -64,6 +64,12 @@ def z_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored_reports(spark, folder)
 
 
+def delisting_by_zone(spark: SparkSession, folder: str, known_until: int = 2024) -> DataFrame:
+    """Per health zone, the share of reports whose company left the exchange one to five years later."""
+    companies = read_table(spark, folder, "companies")
+    return scoring.delisting_by_zone(scored_reports(spark, folder), companies, known_until)
+
+
 def peer_stats_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly count, mean and sample deviation of Z-scores."""
     return peers.peer_stats(scored_reports(spark, folder))

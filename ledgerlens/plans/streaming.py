@@ -15,7 +15,9 @@ from ledgerlens.plans.assembly import filings_to_csv
 from ledgerlens.schema import LEADERBOARD_FIELDS, REPORT_FIELDS
 from ledgerlens.sources.messages import stream_message_table
 from ledgerlens.sources.report_files import stream_reports_csv
+from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.streaming.live import LiveOutputs, start_live, start_scored_stream
+from ledgerlens.streaming.prices import LivePrices, start_live_prices
 from ledgerlens.workspace import ensure_checkpoint_dir, run_dir
 
 DRAIN = {"availableNow": True}
@@ -86,6 +88,15 @@ def leaderboard_snapshots(
     return spark.read.parquet(f"{base}/snapshots").select("batch_id", *LEADERBOARD_FIELDS)
 
 
+def live_close_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly mean prices from daily closes that follow the trade prints, late ones included."""
+    base = run_dir(spark, "live_close_prices")
+    prints = stream_table(spark, folder, "trade_prints", read_table(spark, folder, "trade_prints").schema)
+    outputs = LivePrices(closes=f"{base}/closes", yearly=f"{base}/yearly")
+    _drain(start_live_prices(prints, f"{base}/checkpoint", outputs, DRAIN))
+    return spark.read.parquet(outputs.yearly).select("ticker", "year", "mean_close", "days")
+
+
 def csv_live_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly top-five board over report CSV files read as a stream."""
     ensure_checkpoint_dir(spark)

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over the report log and report files."""
+"""Structured Streaming jobs over the report log, report files and trade prints."""
 
 from ledgerlens.streaming.live import (
     LiveOutputs,
@@ -6,5 +6,8 @@ from ledgerlens.streaming.live import (
     start_live,
     start_scored_stream,
 )
+from ledgerlens.streaming.prices import LivePrices, start_live_prices
 
-__all__ = ["LiveOutputs", "newest_report_state", "start_live", "start_scored_stream"]
+__all__ = [
+    "LiveOutputs", "LivePrices", "newest_report_state", "start_live", "start_live_prices", "start_scored_stream",
+]

@@ -48,7 +48,7 @@ def newest_report_state(decoded: DataFrame, order_by: Sequence[str] = LOG_POSITI
     return newest.select(*KEYS, *[F.col(f"r.{f}").alias(f) for f in fields])
 
 
-def _touched(batch: DataFrame) -> dict[int, list[int]]:
+def touched(batch: DataFrame) -> dict[int, list[int]]:
     """The buckets of each year that a micro-batch reaches: calendar years times buckets at most."""
     places: dict[int, list[int]] = {}
     for year, bucket in batch.select(*PLACE).distinct().collect():
@@ -56,7 +56,7 @@ def _touched(batch: DataFrame) -> dict[int, list[int]]:
     return places
 
 
-def _within(places: dict[int, list[int]]) -> Column:
+def within(places: dict[int, list[int]]) -> Column:
     """A filter on partitions, which keeps Spark from reading any others."""
     parts = [(F.col("year") == y) & F.col("bucket").isin(b) for y, b in places.items()]
     return functools.reduce(Column.__or__, parts)
@@ -68,15 +68,15 @@ def merge_into_store(batch: DataFrame, store_path: str, buckets: int = BUCKETS)
     spark = batch.sparkSession
     merged = batch.withColumn("bucket", F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int"))
     if has_table(spark, store_path):
-        old = spark.read.parquet(store_path).where(_within(_touched(merged)))
+        old = spark.read.parquet(store_path).where(within(touched(merged)))
         kept = old.join(batch.select(*KEYS), KEYS, "left_anti")
         merged = kept.unionByName(merged.select(*old.columns))
     merged = merged.checkpoint(eager=True)
-    _overwrite(merged, store_path, PLACE)
+    overwrite(merged, store_path, PLACE)
     return merged
 
 
-def _overwrite(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
+def overwrite(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
     """Replace the partitions that ``df`` has rows of, each written as one file."""
     (
         df.repartition(*partitions).write.mode("overwrite")
@@ -132,16 +132,16 @@ class LiveOutputs:
         """Sum up the rewritten buckets, then publish the board and statistics of their years."""
         scored = scoring.z_scores(merged, keep=["bucket"])
         of_years = lambda path: merged.sparkSession.read.parquet(path).where(F.col("year").isin(years))
-        _overwrite(peers.peer_moments(scored, PLACE), f"{self.store}_moments", PLACE)
+        overwrite(peers.peer_moments(scored, PLACE), f"{self.store}_moments", PLACE)
         stats = peers.stats_of_moments(peers.merge_moments(of_years(f"{self.store}_moments")))
         if self.stats:
-            _overwrite(stats, self.stats, ["year"])
+            overwrite(stats, self.stats, ["year"])
         if self.board:
             leaders = peers.top_k(scored, self.k, PLACE).drop("Rank")
-            _overwrite(leaders, f"{self.store}_leaders", PLACE)
+            overwrite(leaders, f"{self.store}_leaders", PLACE)
             board = peers.top_k(of_years(f"{self.store}_leaders"), self.k)
             board = peers.peer_comparison(board, stats=stats).select(*LEADERBOARD_FIELDS)
-            _overwrite(board, self.board, ["year"])
+            overwrite(board, self.board, ["year"])
 
 
 def start_live(

@@ -60,10 +60,12 @@ KEYS = {
     "period_outcomes": ["ticker", "period_end"],
     "price_source_by_year": ["year"],
     "report_latency": ["ticker", "year"],
+    "live_close_prices": ["ticker", "year"],
+    "delisting_by_zone": ["years_ahead", "Health_Zone"],
 }
 
 # Means are floating-point averages in both engines; everything else is exact.
-TOLERANCE = {"yearly_mean_price": 1e-9, "resolved_close_price": 1e-9, "assembled_reports": 1e-9}
+TOLERANCE = {"yearly_mean_price": 1e-9, "live_close_prices": 1e-9, "resolved_close_price": 1e-9, "assembled_reports": 1e-9}
 
 ORDERED = {"leaderboard_batch", "watchlist_leaderboard", "training_preview"}
 

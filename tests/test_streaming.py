@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import peers, reports, scoring
+from ledgerlens.operators import peers, prices, reports, scoring
 from ledgerlens.schema import LEADERBOARD_FIELDS, REPORT_SCHEMA
 from ledgerlens.sources.messages import (
     decode_reports,
@@ -15,7 +16,9 @@ from ledgerlens.sources.messages import (
     read_message_table,
     stream_message_folder,
 )
+from ledgerlens.sources.tables import read_table
 from ledgerlens.streaming.live import LiveOutputs, start_live, start_scored_stream
+from ledgerlens.streaming.prices import LivePrices, start_live_prices
 
 DRAIN = {"availableNow": True}
 
@@ -216,3 +219,48 @@ def test_board_size_is_k_plus_ties(spark, sf001, k):
     latest = reports.latest_reports(decode_reports(read_message_table(spark, sf001)))
     board = peers.leaderboard(scoring.z_scores(latest), k)
     assert board.where(F.col("Rank") > k).count() == 0
+
+
+def test_late_prints_correct_past_closes(spark, sf001, tmp_path):
+    """After each micro-batch, in any order and after a restart, means equal those of all prints so far."""
+    prints = read_table(spark, sf001, "trade_prints").where("ticker < 'E'")
+    source, outputs = tmp_path / "prints", LivePrices(f"{tmp_path}/closes", f"{tmp_path}/yearly", buckets=2)
+    yearly = lambda rows: {
+        (r.ticker, r.year): (r.days, pytest.approx(r.mean_close, rel=1e-12)) for r in rows.collect()
+    }
+    # The last prints of each day come first, so that most later ones must not replace a close.
+    parts = [F.hour("trade_ts") >= 15, F.hour("trade_ts") < 12, F.hour("trade_ts").between(12, 14)]
+    so_far = None
+    for i, part in enumerate(parts):
+        rows = prints.where(part)
+        so_far = rows if so_far is None else so_far.unionByName(rows)
+        rows.coalesce(1).write.parquet(f"{tmp_path}/staged-{i}")
+        _publish(_single_file(f"{tmp_path}/staged-{i}", f"prints-{i}.parquet"), source)
+        stream = spark.readStream.schema(prints.schema).parquet(str(source))
+        query = start_live_prices(stream, f"{tmp_path}/checkpoint", outputs, DRAIN)
+        query.awaitTermination()
+        assert query.exception() is None
+        expected = yearly(prices.yearly_mean_price(prices.daily_close_price(so_far)))
+        assert expected and yearly(spark.read.parquet(outputs.yearly)) == expected
+    outputs(prints.where(parts[0]), 0)  # a replayed micro-batch
+    assert yearly(spark.read.parquet(outputs.yearly)) == expected
+
+
+def test_a_late_print_reads_and_writes_its_own_bucket(spark, tmp_path):
+    """Made-up prints: a later trade replaces the close of a past day, an earlier one doesn't."""
+    columns = "print_id long, ticker string, trade_ts timestamp_ntz, price double"
+    at = lambda text: datetime.fromisoformat(text)
+    outputs = LivePrices(f"{tmp_path}/closes", f"{tmp_path}/yearly")
+    outputs(spark.createDataFrame([
+        (1, "A", at("2020-01-02 10:00:00"), 5.0), (2, "B", at("2020-01-02 10:00:00"), 7.0),
+        (3, "A", at("2021-01-04 10:00:00"), 9.0), (4, "A", at("2021-01-04 11:00:00"), float("nan")),
+    ], columns), 0)
+    files = lambda: {str(p) for p in (tmp_path / "closes").rglob("*.parquet")}
+    before = files()
+    outputs(spark.createDataFrame([
+        (5, "A", at("2020-01-02 10:00:00"), 6.0), (6, "A", at("2020-01-02 09:00:00"), 1.0),
+    ], columns), 1)
+    assert len(before - files()) == 1  # only the bucket of A in 2020 was written anew
+    found = {(r.ticker, r.year): r.mean_close for r in spark.read.parquet(outputs.yearly).collect()}
+    assert found == {("A", 2020): 6.0, ("B", 2020): 7.0, ("A", 2021): 9.0}
+    outputs(spark.createDataFrame([], columns), 2)
