@@ -4,12 +4,14 @@ The vectors of a label are dealt into blocks, and each pair of blocks is one tas
 each block gets nested levels of nodes: centres whose covering radius halves from level to level.
 Both trees are walked down together. By the triangle inequality, two nodes are set aside when
 their centres are further apart than the threshold plus both radii, and all their pairs are links
-when the centres are closer than the threshold less both radii. Single vectors are compared last.
+when the centres are closer than the threshold less both radii. What is left open is compared last,
+vector by vector. Vectors that lie far apart from all others give the trees nothing to leave out.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,62 +24,101 @@ from ledgerlens.workspace import ensure_checkpoint_dir
 
 BLOCK = 2_000
 LEVELS = 6  # radii 1, 1/2, ... for vectors of length 1
-MARGIN = 1e-9  # keeps rounding from deciding a bound
+LEAF = 8  # vectors of a node that isn't split any more
+FANOUT = 64  # centres at most that a node is split by at once
+COVERED = 0.1  # least share of a node that its centres must cover for the rest to be split further
+MARGIN = 1e-7  # keeps rounding from deciding a bound
 
 
-def distances(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+class Level(NamedTuple):
+    """Nodes of one level: centres, covering radii and nodes above, and the node of each vector."""
 
+    centres: np.ndarray
+    reach: np.ndarray
+    above: np.ndarray
+    node: np.ndarray
 
-def cover_levels(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Nested levels: the centre of each node, the node of each vector, and each node's radius.
 
-    The centres of a level stay centres below it. The last level has a node for each vector.
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a @ b.T
+
+
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines(a, b), 0))
+
+
+def split(vectors: np.ndarray, own: np.ndarray, radius: float) -> list[tuple[np.ndarray, bool]]:
+    """Split a node, whose centre comes first, into nodes of the given radius, centres first again.
+
+    The centres are further apart than the radius. Vectors that none of them covers stay together in a
+    node of their own, so scattered vectors cost FANOUT distances each and not one to every other. With
+    each node stands whether to split it further.
     """
-    apart = distances(vectors @ vectors.T)
-    n, radius = len(vectors), 1.0
-    parent, centres, levels = np.zeros(n, np.int64), np.zeros(1, np.int64), []
+    apart = distances(vectors[own[:FANOUT]], vectors[own])
+    chosen = [0]
+    for i in range(1, len(apart)):
+        if apart[chosen, i].min() > radius:
+            chosen.append(i)
+    near = apart[chosen]
+    part = np.where(near.min(axis=0) <= radius, near.argmin(axis=0), len(chosen))
+    part[chosen] = np.arange(len(chosen))
+    behind = np.ones(len(own), bool)
+    behind[chosen] = False
+    order = np.lexsort((behind, part))
+    scattered = np.mean(part < len(chosen)) < COVERED
+    starts = np.searchsorted(part[order], np.arange(1, part.max() + 1))
+    return [
+        (some, len(some) > LEAF and not (i == len(chosen) and scattered))
+        for i, some in enumerate(np.split(own[order], starts))
+    ]
+
+
+def cover_levels(vectors: np.ndarray) -> list[Level]:
+    """Nested levels of nodes, whose radii halve; the centres of a level stay centres below it."""
+    nodes, radius, levels = [(np.arange(len(vectors)), len(vectors) > LEAF)], 1.0, []
     for _ in range(LEVELS):
-        node, chosen = np.full(n, -1), []
-        inherited = np.zeros(n, bool)
-        inherited[centres] = True
-        for start in [*centres, *np.flatnonzero(~inherited)]:
-            if node[start] < 0 or inherited[start]:
-                free = (node < 0) & (parent == parent[start]) & (apart[start] <= radius)
-                free[start] = True
-                node[free] = len(chosen)
-                chosen.append(start)
-        centres = np.array(chosen)
-        reach = np.zeros(len(centres))
-        np.maximum.at(reach, node, apart[centres[node], np.arange(n)])
-        levels.append((centres, node, reach))
-        parent, radius = node, radius / 2
-    levels.append((np.arange(n), np.arange(n), np.zeros(n)))
+        parts = [split(vectors, own, radius) if further else [(own, False)] for own, further in nodes]
+        above = np.repeat(np.arange(len(nodes)), [len(x) for x in parts])
+        nodes = [x for some in parts for x in some]
+        node = np.empty(len(vectors), np.int64)
+        node[np.concatenate([own for own, _ in nodes])] = np.repeat(np.arange(len(nodes)), [len(own) for own, _ in nodes])
+        centres, reach = np.array([own[0] for own, _ in nodes]), np.zeros(len(nodes))
+        to_centre = np.einsum("ij,ij->i", vectors, vectors[centres[node]])
+        np.maximum.at(reach, node, np.sqrt(np.maximum(2 - 2 * to_centre, 0)))
+        levels.append(Level(centres, reach, above, node))
+        radius /= 2
     return levels
 
 
 def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
-    """Which vectors of ``a`` and ``b``, all of length 1, have a cosine of ``threshold`` or more."""
+    """Which vectors of ``a`` and ``b``, all of length 1, have a cosine of ``threshold`` or more.
+
+    Where ``b`` is ``a`` itself, each pair of nodes is compared once.
+    """
     limit = math.sqrt(2 - 2 * threshold)
     links = np.zeros((len(a), len(b)), bool)
-    trees = cover_levels(a), cover_levels(b) if b is not a else None
+    one = cover_levels(a)
+    two = one if b is a else cover_levels(b)
     open_pairs = np.ones((1, 1), bool)
-    above = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-    for (p, of_p, reach_p), (q, of_q, reach_q) in zip(trees[0], trees[1] or trees[0]):
-        open_pairs = open_pairs[np.ix_(above[0][p], above[1][q])]
-        if not open_pairs.any():
-            break
-        cosines = a[p] @ b[q].T
-        if len(p) == len(a) and len(q) == len(b) and not reach_p.any() and not reach_q.any():
-            links[np.ix_(p, q)] |= open_pairs & (cosines >= threshold)
+    for p, q in zip(one, two):
+        open_pairs = open_pairs[np.ix_(p.above, q.above)]
+        if b is a:
+            open_pairs = np.triu(open_pairs)
+        rows, columns = np.flatnonzero(open_pairs.any(axis=1)), np.flatnonzero(open_pairs.any(axis=0))
+        if not len(rows):
             break
-        apart, radii = distances(cosines), reach_p[:, None] + reach_q
-        whole = open_pairs & (apart + radii < limit - MARGIN)
+        apart = distances(a[p.centres[rows]], b[q.centres[columns]])
+        radii = p.reach[rows, None] + q.reach[columns]
+        here = np.ix_(rows, columns)
+        whole = np.zeros_like(open_pairs)
+        whole[here] = open_pairs[here] & (apart + radii < limit - MARGIN)
         if whole.any():
-            links |= whole[np.ix_(of_p, of_q)]
-        open_pairs &= ~whole & (apart - radii <= limit + MARGIN)
-        above = of_p, of_q
-    return links
+            links |= whole[np.ix_(p.node, q.node)]
+        open_pairs[here] &= ~whole[here] & (apart - radii <= limit + MARGIN)
+    for node in np.flatnonzero(open_pairs.any(axis=1)):
+        mine, others = np.flatnonzero(p.node == node), np.flatnonzero(open_pairs[node][q.node])
+        links[np.ix_(mine, others)] |= cosines(a[mine], b[others]) >= threshold
+    return links | links.T if b is a else links
 
 
 def group_links(ids: np.ndarray, vectors: np.ndarray, second: np.ndarray, threshold: float) -> tuple:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import quality, toxicity, warc
+from ledgerlens.llm import embedding_links, quality, toxicity, warc
 from ledgerlens.llm.embedding_links import linked, similar_vectors
 from ledgerlens.workspace import run_dir
 
@@ -73,6 +73,32 @@ def test_tree_traversal_finds_all_pairs():
         assert (linked(a, b, 0.93) == (a @ b.T >= 0.93)).all()
 
 
+def test_trees_save_comparisons_of_clustered_vectors(monkeypatch):
+    random_, compared = np.random.default_rng(2), []
+    centres = random_.normal(size=(60, 32))
+    vectors = np.repeat(centres, 25, axis=0) + random_.normal(size=(1500, 32)) * 0.1
+    vectors = random_.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    expected, plain = vectors @ vectors.T >= 0.93, embedding_links.cosines
+    monkeypatch.setattr(embedding_links, "cosines", lambda a, b: (compared.append(len(a) * len(b)), plain(a, b))[1])
+    assert (linked(vectors, vectors, 0.93) == expected).all()
+    assert sum(compared) < 0.25 * len(vectors) ** 2
+
+
+def test_links_across_blocks(spark, monkeypatch):
+    """Made-up vectors of one label that need many blocks, against a comparison of all pairs."""
+    monkeypatch.setattr(embedding_links, "BLOCK", 40)
+    random_ = np.random.default_rng(3)
+    vectors = random_.normal(size=(60, 6))[random_.integers(0, 60, 300)] + random_.normal(size=(300, 6)) * 0.15
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.93
+    least = np.arange(300)
+    for _ in range(300):
+        least = np.where(links, least, 300).min(axis=1)
+    table = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {x.vec_id: (x.n_links, x.component_id) for x in similar_vectors(table).collect()}
+    assert found == {i: (links[i].sum() - 1, least[i]) for i in range(300)}
+
+
 def test_odd_vectors_are_linked_with_nothing(spark):
     rows = [
         (1, [1.0, 0.0], 0), (2, [2.0, 0.1], 0), (3, [1.0, 0.0], 1), (4, [1.0, 0.0], None), (5, None, 0), (6, [], 0),
