@@ -9,6 +9,9 @@
    that later rounds only compare members of different components. The last round compares all of
    these: the members outside a bucket's largest component with each other and with that component.
    So no link between components is lost, and a large group of copies needs few pairs.
+4. Signatures alone leave many pairs just below the threshold, in a large group as many as its square.
+   So each set also has the parities of its shingles in ``CELLS`` cells. Two sets differ in at least as
+   many shingles as cells, which rules out nearly all of these pairs and never a link.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ ROWS = 5  # a pair with similarity 0.8 shares no band once in 8 million times
 BITS = 4
 PLANE_LONGS = -(-BANDS * ROWS // 64)
 HUB_ROUNDS = 2
+CELLS = 2048  # a power of two; sets that differ in many more shingles are told apart by signatures alone
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 2**63, (BANDS * ROWS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,6 +86,12 @@ def pack(least: np.ndarray) -> np.ndarray:
     return signed(np.bitwise_or.reduce(shifted, axis=1))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of the shingles, packed into 64-bit integers."""
+    cells = (shingles >> np.uint64(65 - CELLS.bit_length())).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=CELLS) & 1).astype(bool)).view(np.int64)
+
+
 def signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
     """doc_id, n_shingles, digest of the set, packed signature and band keys of each document."""
 
@@ -110,17 +120,21 @@ def signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
 
 
 def sets_of(documents: DataFrame, words_per_shingle: int) -> DataFrame:
-    """doc_id and the full shingle set of each document."""
+    """doc_id, the full shingle set of each document, and its parities."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, part in pieces(text_bytes(batch.column(1))):
-                sets = [signed(x) for x in shingle_sets(words(part), words_per_shingle)]
+                sets = list(shingle_sets(words(part), words_per_shingle))
+                lists = [[signed(x) for x in sets], [parities(x) for x in sets]]
                 yield pa.record_batch(
-                    [batch.column(0)[first:last], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"]
+                    [batch.column(0)[first:last], *(pa.array(x, pa.list_(pa.int64())) for x in lists)],
+                    ["doc_id", "shingles", "parities"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(build, "doc_id long, shingles array<long>")
+    return documents.select("doc_id", "text").mapInArrow(
+        build, "doc_id long, shingles array<long>, parities array<long>"
+    )
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -133,6 +147,11 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 - unequal / (1 - 2.0**-BITS)
 
 
+def least_difference(a: Column, b: Column) -> Column:
+    """The number of cells with different parities: so many shingles at least are in one of two sets only."""
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(CELLS // 64)), F.lit(0))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -178,7 +197,11 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     members = stored(keys.join(shared, "bucket"), "members")
     candidates = members.select("doc_id").distinct()
     sets = stored(sets_of(documents.join(candidates, "doc_id", "left_semi"), words_per_shingle), "shingles")
-    marks = signed_docs.select("doc_id", "signature", F.col("n_shingles").alias("size"))
+    marks = stored(
+        signed_docs.select("doc_id", "signature", F.col("n_shingles").alias("size")).join(
+            sets.select("doc_id", "parities"), "doc_id"
+        ), "marks",
+    )
 
     # Five standard deviations of the estimate below the threshold.
     share = percent / 100 + (1 - percent / 100) / 2**BITS
@@ -187,6 +210,8 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     # A union has at least the size of the larger set, an intersection at most that of the smaller one.
     sizes = F.col("x.size"), F.col("y.size")
     alike &= 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    difference = least_difference(F.col("x.parities"), F.col("y.parities"))
+    alike &= (100 + percent) * difference <= (100 - percent) * (sizes[0] + sizes[1])
     groups, links = candidates.select("doc_id", F.col("doc_id").alias("component")), []
     for turn in range(HUB_ROUNDS):
         placed = members.join(groups, "doc_id") if turn else members.withColumn("component", F.col("doc_id"))

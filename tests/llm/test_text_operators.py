@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import byte_bpe, language_model, token_files
+from ledgerlens.llm import byte_bpe, language_model, near_duplicates, token_files
 from ledgerlens.llm.contamination import benchmark_matches, contamination_report
 from ledgerlens.llm.language_model import SYMBOLS, node_probabilities, text_scores
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
@@ -107,6 +107,25 @@ def test_near_duplicates_are_those_of_all_pairs(documents, texts, size):
     }
 
 
+def test_pairs_just_below_the_threshold_need_no_full_sets(spark, monkeypatch):
+    """Made-up variants of one text: each pair has about 0.7 of its words in common, too few for a link."""
+    draw, confirmed, compared = random.Random(6), near_duplicates.confirmed, []
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for n in range(60):
+        own = set(draw.sample(range(300), 13))
+        texts.append(" ".join(f"own{n}x{i}" if i in own else w for i, w in enumerate(base)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    assert near_duplicate_groups(table, words_per_shingle=2).where("kept").count() == len(texts)
+    assert sum(compared) < len(texts)
+
+
 def test_later_copies_of_three_lines_go(spark):
     rows = [
         (1, "a\nb\nc\nd"), (2, "x\n b \n\nc\nd\ny"), (3, "a\nb\nq"), (4, None), (5, ""), (6, "\n \n\t"),
