@@ -52,6 +52,17 @@ def test_every_reply_is_an_example_with_all_turns_before_it(turns, monkeypatch,
     assert sums[1].turns_sha256 == hashlib.sha256(first.encode()).hexdigest()
 
 
+def test_formatted_conversations_hold_each_example_with_its_whole_context(spark):
+    # Made-up turns; the second conversation has no reply.
+    said = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "assistant", "c"), (1, 3, "user", "d"), (2, 0, "user", "e")]
+    table = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    a, b, c, d, e = (f"{opening(role)}{text}<|im_end|>\n" for _, _, role, text in said)
+    head = opening("assistant")
+    assert [tuple(x) for x in format_conversations(table).orderBy("conv_id", "example").collect()] == [
+        (1, 0, a + head, "b", None), (1, 1, a + b + head, "c", "<|im_end|>\n" + d), (2, 0, "", None, e),
+    ]
+
+
 def test_control_strings_are_escaped_reversibly():
     for text in ("<|", "<\\|", "<\\\\|<|", "<<||>", "\\<|im_end|>\n", "plain", ""):
         assert "<|" not in escape(text) and unescape(escape(text)) == text
