@@ -5,7 +5,7 @@
    minimum are kept, packed into 64-bit integers by their place in the minimum.
 2. Equal shingle sets are one class from then on.
 3. Within each bucket of candidates, members are compared with one of them, and those with a high
-   estimated similarity are confirmed on their full sets. What is linked joins one component, so
+   estimated similarity are confirmed on their full sets. All that links reach joins one component, so
    that later rounds only compare members of different components. The last round compares all of
    these: the members outside a bucket's largest component with each other and with that component.
    So no link between components is lost, and a large group of copies needs few pairs.
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components, contraction, distinct_links, moved_links, rank
+from ledgerlens.llm.components import connected_components, moved_links, rank
 from ledgerlens.llm.spans import Words, mix, pieces, signed, text_bytes, words
 from ledgerlens.sources.tables import read_table
 from ledgerlens.workspace import stored
@@ -180,6 +180,14 @@ def pairs_between(placed: DataFrame, marks: DataFrame, alike: Column) -> DataFra
     ).distinct()
 
 
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (doc_id, component) after all that ``links`` reach are joined, by their smallest ids."""
+    found = connected_components(moved_links(links, groups.toDF("id", "to"))).toDF("component", "smallest")
+    return groups.join(found, "component", "left").select(
+        "doc_id", F.coalesce("smallest", "component").alias("component")
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles are similar to at least ``percent`` per cent (Jaccard).
 
@@ -212,7 +220,7 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
     alike &= 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     difference = least_difference(F.col("x.parities"), F.col("y.parities"))
     alike &= (100 + percent) * difference <= (100 - percent) * (sizes[0] + sizes[1])
-    groups, links = candidates.select("doc_id", F.col("doc_id").alias("component")), []
+    groups = candidates.select("doc_id", F.col("doc_id").alias("component"))
     for turn in range(HUB_ROUNDS):
         placed = members.join(groups, "doc_id") if turn else members.withColumn("component", F.col("doc_id"))
         # The first hub is the same in most buckets of a group, so few pairs are confirmed twice.
@@ -223,19 +231,9 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = 5, perc
         ).distinct()
         x, y = (marks.withColumnRenamed("doc_id", name) for name in "ab")
         pairs = pairs.join(x.alias("x"), "a").join(y.alias("y"), "b").where(alike).select("a", "b")
-        links.append(stored(confirmed(pairs, sets, percent), "links"))
-        between = moved_links(links[-1], groups.toDF("id", "to")) if turn else distinct_links(links[-1])
-        moves = contraction(between, turn).withColumnRenamed("id", "component")
-        groups = stored(
-            groups.join(moves, "component", "left").select("doc_id", F.coalesce("to", "component").alias("component")),
-            "groups",
-        )
-    links.append(stored(confirmed(pairs_between(members.join(groups, "doc_id"), marks, alike), sets, percent), "links"))
-    between = moved_links(functools.reduce(DataFrame.union, links), groups.toDF("id", "to"))
-    merged = connected_components(between).toDF("component", "merged")
-    groups = groups.join(merged, "component", "left").select("doc_id", F.coalesce("merged", "component").alias("place"))
-    least = groups.groupBy("place").agg(F.min("doc_id").alias("component"))
-    places = groups.join(least, "place").select(F.col("doc_id").alias("doc_class"), "component")
+        groups = stored(merged(groups, confirmed(pairs, sets, percent)), "groups")
+    pairs = pairs_between(members.join(groups, "doc_id"), marks, alike)
+    places = merged(groups, confirmed(pairs, sets, percent)).withColumnRenamed("doc_id", "doc_class")
     places = classes.join(places, "doc_class", "left").select(
         "digest", F.coalesce("component", "doc_class").alias("component")
     )

@@ -126,6 +126,25 @@ def test_pairs_just_below_the_threshold_need_no_full_sets(spark, monkeypatch):
     assert sum(compared) < len(texts)
 
 
+def test_the_last_round_only_compares_what_no_link_has_joined(spark, monkeypatch):
+    """Made-up variants of one text, more or less changed: links join most of them, but only half of all pairs."""
+    draw, confirmed, compared = random.Random(19), near_duplicates.confirmed, []
+    texts = []
+    for n in range(100):
+        own = set(draw.sample(range(300), draw.randint(4, 14)))
+        texts.append(" ".join(f"own{n}x{i}" if i in own else f"w{i}" for i in range(300)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    groups = near_duplicate_groups(table, words_per_shingle=2).groupBy("component_id").count()
+    assert groups.agg(F.max("count")).first()[0] > 90
+    assert compared[-1] < len(texts)
+
+
 def test_later_copies_of_three_lines_go(spark):
     rows = [
         (1, "a\nb\nc\nd"), (2, "x\n b \n\nc\nd\ny"), (3, "a\nb\nq"), (4, None), (5, ""), (6, "\n \n\t"),
