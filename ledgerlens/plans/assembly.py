@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import assembly, prices, statements
-from ledgerlens.operators.reports import changed_reports, latest_reports
+from ledgerlens.operators.reports import changed_reports, latest_reports as newest_reports
 from ledgerlens.sources.filings import filing_line_items as parse_filings
 from ledgerlens.sources.messages import (
     DEFAULT_TOPIC,
@@ -149,7 +149,7 @@ def changed_report_publish(
     ``change``, which is new or changed.
     """
     log = log if log is not None else read_message_table(spark, folder)
-    logged = latest_reports(decode_reports(log))
+    logged = newest_reports(decode_reports(log))
     reports = stored(changed_reports(assembled_reports(spark, folder), logged), "changed_reports")
     _publish(reports, target, servers, topic)
     return reports

@@ -53,7 +53,9 @@ def _csv_reader(reader):
 
 def _only_whole(rows: DataFrame) -> DataFrame:
     """Blank every field of the records that didn't parse, of which Spark may have read a part."""
-    good = F.col(BAD_RECORD).isNull()
+    # Spark only parses the fields that a query uses. The hash, always in this range, uses all of them.
+    checked = F.when(F.xxhash64(*REPORT_FIELDS) >= -(2**63), F.col(BAD_RECORD))
+    rows, good = rows.withColumn(BAD_RECORD, checked), F.col(BAD_RECORD).isNull()
     return rows.select(*[F.when(good, F.col(f)).alias(f) for f in REPORT_FIELDS], BAD_RECORD)
 
 

@@ -137,6 +137,7 @@ def test_csv_reports_come_back_unchanged_and_bad_records_are_set_aside(spark, tm
 
     expected = sorted((_norm(x) for x in rows), key=str)
     assert _rows(read_reports_csv(spark, target)) == expected
+    assert read_reports_csv(spark, target).count() == len(expected)
     with_bad = read_reports_csv(spark, target, bad_records=True)
     aside = with_bad.where("bad_record IS NOT NULL")
     assert sorted(x.bad_record for x in aside.collect()) == sorted(bad)
